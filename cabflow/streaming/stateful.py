@@ -1,0 +1,186 @@
+"""Per-key state machines for ``applyInPandasWithState``.
+
+Each function receives one key's new records of a micro-batch (pandas
+frames) and its ``GroupState``.  Records are not acted on when they arrive
+but when the arrival clock passes them: the watermark is taken on
+``ingest_time`` with no delay, the feeds arrive in that order, and Spark
+keeps the minimum over all inputs, so once the watermark reaches a record's
+arrival time every record of any feed that arrived earlier has been seen.
+Held records wait in state with an event-time timeout, and a key's records
+are always applied in arrival order.  The result is therefore independent
+of how the feeds were cut into micro-batches.
+
+Times travel as epoch microseconds (``ingest_us``); the timestamp column
+``clock`` only carries the watermark into the operator and is dropped.  State is kept small: a
+key's held records (those not yet passed by the clock) plus the machine's
+own variables, and it is removed as soon as it is empty.
+"""
+
+from __future__ import annotations
+
+import json
+from typing import Iterator
+
+import pandas as pd
+
+RIDE_FIELDS = ["ride_id", "is_start", "event_time", "start_lon", "start_lat", "end_lon", "end_lat",
+               "passenger_cnt", "taxi_id", "driver_id", "ingest_time"]
+FARE_FIELDS = ["fare_taxi_id", "fare_driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare",
+               "fare_ingest_time"]
+
+# Column layout of the tagged union fed to the pairing machine.
+# Float fields travel as their exact text so that null and NaN stay distinct
+# (pandas would turn both into NaN); timestamps travel as epoch microseconds.
+PAIR_OUTPUT_SCHEMA = (
+    "ride_id long, is_start boolean, event_time long, start_lon string, start_lat string, end_lon string, "
+    "end_lat string, passenger_cnt int, taxi_id long, driver_id long, ingest_time long, "
+    "fare_taxi_id long, fare_driver_id long, start_time long, payment_type string, tip string, tolls string, "
+    "total_fare string, fare_ingest_time long")
+HELD_STATE_SCHEMA = "held string, extra string"
+
+
+def _clock_us(state) -> int:
+    wm = state.getCurrentWatermarkMs()
+    return (wm if wm is not None and wm > 0 else 0) * 1000
+
+
+def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    parts = [f for f in frames if len(f)]
+    return pd.concat(parts, ignore_index=True) if parts else None
+
+
+def _records(df: pd.DataFrame | None) -> list[dict]:
+    """Plain Python records; pandas' NaN placeholders for missing values
+    become None (float fields arrive as text, so no real NaN is lost)."""
+    if df is None:
+        return []
+    cols = [c for c in df.columns if c != "clock"]
+    values = [[None if (v is None or v != v) else v for v in df[c].tolist()] for c in cols]
+    return [dict(zip(cols, row)) for row in zip(*values)]
+
+
+def _dump(records: list[dict]) -> str:
+    return json.dumps(records)
+
+
+def _load(text: str | None) -> list[dict]:
+    return json.loads(text) if text else []
+
+
+def _hold(state, held: list[dict], extra) -> None:
+    """Store held records and machine variables, arm the clock for the
+    earliest held record, or drop the state when there is nothing left."""
+    if not held and extra is None:
+        state.remove()
+        return
+    state.update((_dump(held), None if extra is None else json.dumps(extra)))
+    if held:
+        earliest = min(r["ingest_us"] for r in held)
+        state.setTimeoutTimestamp(earliest // 1000)
+
+
+def _split_ready(state, new_records: list[dict]):
+    held, extra = [], None
+    if state.exists:
+        held_text, extra_text = state.get
+        held = _load(held_text)
+        extra = json.loads(extra_text) if extra_text else None
+    pending = held + new_records
+    clock = _clock_us(state)
+    ready = [r for r in pending if r["ingest_us"] <= clock]
+    waiting = [r for r in pending if r["ingest_us"] > clock]
+    return ready, waiting, extra
+
+
+def pair_machine(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """One waiting record per ride: a START meets a waiting fare (or a fare a
+    waiting START) and both leave as a pair; a record meeting one of its own
+    side replaces it.  Records are applied in arrival order, START first on
+    a tie.  Emits the pairs; the key's state is removed once it is empty.
+    """
+    ready, waiting, slot = _split_ready(state, _records(_concat(frames)))
+    ready.sort(key=lambda r: (r["ingest_us"], r["side"]))
+    out = []
+    for rec in ready:
+        if slot is None or slot["side"] == rec["side"]:
+            slot = rec
+            continue
+        ride, fare = (slot, rec) if slot["side"] == 0 else (rec, slot)
+        out.append({**{k: ride[k] for k in RIDE_FIELDS}, **{k: fare[k] for k in FARE_FIELDS}})
+        slot = None
+    _hold(state, waiting, slot)
+    if out:
+        yield pd.DataFrame(out, columns=RIDE_FIELDS + FARE_FIELDS)
+
+
+SUPPRESS_INPUT_SCHEMA = "value string, ingest_us long, is_control boolean, seq long"
+SUPPRESS_OUTPUT_SCHEMA = "seq long, value string, ingest_us long"
+
+
+def suppress_machine(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Drop a data record when a control record of the same key arrived at or
+    before it.  The state remembers the earliest control arrival (the key is
+    blocked from then on) and the data records the clock has not passed.
+    """
+    ready, waiting, blocked = _split_ready(state, _records(_concat(frames)))
+    out = []
+    for rec in sorted(ready, key=lambda r: (r["ingest_us"], not r["is_control"])):
+        if rec["is_control"]:
+            blocked = rec["ingest_us"] if blocked is None else min(blocked, rec["ingest_us"])
+        elif blocked is None or rec["ingest_us"] < blocked:
+            out.append({"seq": rec["seq"], "value": rec["value"], "ingest_us": rec["ingest_us"]})
+    # Held controls only matter once the clock passes them; keep them held.
+    _hold(state, waiting, blocked)
+    if out:
+        yield pd.DataFrame(out, columns=["seq", "value", "ingest_us"])
+
+
+LONG_OUTPUT_SCHEMA = "ride_id long, start_us long, end_us long"
+
+
+def long_ride_machine(limit_us: int, open_us: int, retention_us: int):
+    """State machine for long-ride alerts.
+
+    Per ride the state keeps the latest-arriving START and END (by arrival
+    time).  Once both are known the ride is decided: it alerts when the END
+    is more than ``limit_us`` after the START.  A ride with a START and no
+    END alerts (without an end time) when the arrival clock passes its
+    start plus ``open_us``, or at the end of input.  A decided ride is
+    remembered until the clock passes its start plus ``retention_us`` so a
+    re-sent event cannot alert it twice.  Rides with no START never alert.
+    """
+    columns = ["ride_id", "start_us", "end_us"]
+
+    def machine(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        ready, waiting, st = _split_ready(state, _records(_concat(frames)))
+        st = st or {"s": None, "s_in": None, "e": None, "e_in": None, "done": False}
+        for rec in sorted(ready, key=lambda r: r["ingest_us"]):
+            side = "s" if rec["is_start"] else "e"
+            if st[side + "_in"] is None or rec["ingest_us"] >= st[side + "_in"]:
+                st[side], st[side + "_in"] = rec["event_us"], rec["ingest_us"]
+        clock = _clock_us(state)
+        out = []
+        if not st["done"] and st["s"] is not None:
+            if st["e"] is not None:
+                if st["e"] - st["s"] > limit_us:
+                    out.append({"ride_id": key[0], "start_us": st["s"], "end_us": st["e"]})
+                st["done"] = True
+            elif clock >= st["s"] + open_us:
+                out.append({"ride_id": key[0], "start_us": st["s"], "end_us": None})
+                st["done"] = True
+        anchor = st["s"] if st["s"] is not None else st["e"]
+        if not waiting and anchor is not None and clock >= anchor + retention_us:
+            state.remove()
+        else:
+            state.update((_dump(waiting), json.dumps(st)))
+            wakeups = [r["ingest_us"] for r in waiting]
+            if anchor is not None:
+                wakeups.append(anchor + retention_us)
+            if not st["done"] and st["s"] is not None:
+                wakeups.append(st["s"] + open_us)
+            due = [w for w in wakeups if w > clock]
+            if due:
+                state.setTimeoutTimestamp(min(due) // 1000)
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+    return machine
