@@ -187,33 +187,31 @@ def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str
                                control_folder: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously pass data keys unless a control record of the same key
-    arrived at or before them; blocked keys live in checkpointed state.
-
-    Data records with a null key never meet state: they pass straight
-    through.  Decisions wait for the arrival clock, so the survivors do not
-    depend on how the two feeds interleave in micro-batches.
+    arrived at or before them; the blocking control records live in the
+    checkpointed join state.
+
+    A stream-stream left outer join of data to control on the key with
+    ``control.ingest_time <= data.ingest_time``.  A data record that meets a
+    blocking control is dropped; one that never does is emitted (with a null
+    control side) once the control feed's arrival clock has passed it, which
+    is exactly when no earlier control can still arrive.  Null keys never
+    match and pass.  Everything stays in the JVM: no Python worker, and the
+    join state holds only control records plus data records newer than the
+    control clock.
     """
     out = out_dir or run_dir(spark, "control_suppression_stream")
     data = _source(spark, data_dir, "data_words", data_folder, max_files_per_trigger)
     control = _source(spark, data_dir, "control_words", control_folder, max_files_per_trigger)
-    data = _arrival_clock(_marked(spark, data, out, "data", "ingest_time", close))
-    control = _arrival_clock(_marked(spark, control, out, "control", "ingest_time", close))
-    keyed = markers.keep(data, "ingest_time", F.col("value").isNotNull())
-    control = markers.keep(control, "ingest_time", F.col("value").isNotNull())
-    tagged = keyed.select(
-        "value", F.unix_micros("ingest_time").alias("ingest_us"), F.lit(False).alias("is_control"), "seq",
-        F.col("ingest_time").alias("clock")
-    ).unionByName(control.select(
-        "value", F.unix_micros("ingest_time").alias("ingest_us"), F.lit(True).alias("is_control"), "seq",
-        F.col("ingest_time").alias("clock")))
-    kept = tagged.groupBy("value").applyInPandasWithState(
-        stateful.suppress_machine, stateful.SUPPRESS_OUTPUT_SCHEMA, stateful.HELD_STATE_SCHEMA,
-        "append", "EventTimeTimeout").select(
-        "seq", "value", F.timestamp_micros("ingest_us").alias("ingest_time"))
-    nulls = markers.keep(data, "ingest_time", F.col("value").isNull()).select("seq", "value", "ingest_time")
-    survivors = kept.unionByName(nulls)
-    q_rows = _file_sink(survivors, f"{out}/survivors", f"{out}/checkpoints/survivors")
-    _await(q_rows)
+    data = markers.keep(_arrival_clock(_marked(spark, data, out, "data", "ingest_time", close)), "ingest_time")
+    control = markers.keep(_arrival_clock(_marked(spark, control, out, "control", "ingest_time", close)),
+                           "ingest_time", F.col("value").isNotNull())
+    blocks = control.select(F.col("value").alias("c_value"), F.col("ingest_time").alias("c_ingest_time"))
+    joined = data.join(
+        blocks,
+        (data["value"] == blocks["c_value"]) & (blocks["c_ingest_time"] <= data["ingest_time"]),
+        "left_outer")
+    survivors = joined.where(F.col("c_value").isNull()).select("seq", "value", "ingest_time")
+    _await(_file_sink(survivors, f"{out}/survivors", f"{out}/checkpoints/survivors"))
     return spark.read.schema(survivors.schema).parquet(f"{out}/survivors")
 
 

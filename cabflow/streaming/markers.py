@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabflow.sources.tables import stream_files
 
@@ -42,12 +43,26 @@ def create_marker_folder(spark: SparkSession, folder: str, schema) -> None:
     spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(folder)
 
 
+_PLACEHOLDERS = {
+    T.StringType: "", T.BooleanType: False, T.ByteType: 0, T.ShortType: 0, T.IntegerType: 0,
+    T.LongType: 0, T.FloatType: 0.0, T.DoubleType: 0.0,
+}
+
+
 def write_end_marker(spark: SparkSession, folder: str, schema, time_col: str) -> None:
-    """Append the end-of-input marker row (only ``time_col`` set)."""
-    row = {f.name: None for f in schema.fields}
-    row[time_col] = END_OF_INPUT
-    spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema) \
-        .coalesce(1).write.mode("append").parquet(folder)
+    """Append the end-of-input marker row.
+
+    ``time_col`` holds ``END_OF_INPUT``; every other column holds a non-null
+    placeholder, so null tests the optimiser infers (from join keys, say)
+    and pushes below the watermark never remove the marker.
+    """
+    values = []
+    for f in schema.fields:
+        if f.name == time_col or isinstance(f.dataType, T.TimestampType):
+            values.append(END_OF_INPUT)
+        else:
+            values.append(_PLACEHOLDERS.get(type(f.dataType)))
+    spark.createDataFrame([tuple(values)], schema).coalesce(1).write.mode("append").parquet(folder)
 
 
 def with_marker(spark: SparkSession, stream: DataFrame, folder: str, schema) -> DataFrame:
