@@ -5,5 +5,5 @@ WITH fare AS (
          arg_max_null(start_time, ingest_time) AS start_time, arg_max_null(payment_type, ingest_time) AS payment_type
   FROM taxi_fares GROUP BY ride_id
 )
-SELECT driver_id, to_timestamp(floor(epoch(start_time) / 3600) * 3600) AS hour_start, count(*) AS fares, sum(CAST(tip AS DOUBLE)) AS total_tips
+SELECT driver_id, to_timestamp(floor(epoch_us(start_time) / 3600000000) * 3600) AS hour_start, count(*) AS fares, sum(CAST(tip AS DOUBLE)) AS total_tips
 FROM fare GROUP BY 1, 2

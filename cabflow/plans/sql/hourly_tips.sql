@@ -5,7 +5,7 @@ WITH fare AS (
          arg_max_null(start_time, ingest_time) AS start_time, arg_max_null(payment_type, ingest_time) AS payment_type
   FROM taxi_fares GROUP BY ride_id
 ), dh AS (
-  SELECT to_timestamp(floor(epoch(start_time) / 3600) * 3600) AS hour_start, driver_id, sum(CAST(tip AS DOUBLE)) AS total_tips
+  SELECT to_timestamp(floor(epoch_us(start_time) / 3600000000) * 3600) AS hour_start, driver_id, sum(CAST(tip AS DOUBLE)) AS total_tips
   FROM fare GROUP BY 1, 2
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY total_tips DESC, driver_id) AS rn

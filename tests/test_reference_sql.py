@@ -7,7 +7,7 @@ from cabflow.plans.reference_sql import available, reference_sql
 from compare import assert_same_rows
 
 
-@pytest.mark.parametrize("name", available())
+@pytest.mark.parametrize("name", [n for n in available() if hasattr(batch, n)])
 def test_job_matches_reference_sql(spark, sf_small, name):
     df = getattr(batch, name)(spark, sf_small)
     assert_same_rows(df, sf_small, reference_sql(name))
@@ -21,3 +21,12 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
         name = "trip_heading"
     df = getattr(batch, name)(spark, odd_dir)
     assert_same_rows(df, odd_dir, reference_sql(name))
+
+
+@pytest.mark.parametrize("job,sql_name", [("cell_activity_windows", "cell_activity_windows"),
+                                          ("fraud_alert_stream", "fraud_alert_stream"),
+                                          ("long_ride_alerts_stream", "long_ride_alerts")])
+def test_stream_matches_reference_sql(spark, sf_small, job, sql_name):
+    from cabflow.streaming import jobs
+    df = getattr(jobs, job)(spark, sf_small)
+    assert_same_rows(df, sf_small, reference_sql(sql_name))
