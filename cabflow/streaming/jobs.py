@@ -125,13 +125,15 @@ def _arrival_clock(df: DataFrame) -> DataFrame:
 
 def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            close: bool = True, rides_folder: str | None = None,
-                           fares_folder: str | None = None,
+                           fares_folder: str | None = None, buckets: int | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Pair START events with fares as a stateful stream, one waiting record
     per ride, freeing a ride's state as soon as it pairs.
 
     Records are applied per ride in arrival order once the arrival clock has
-    passed them, so the pairs do not depend on micro-batch boundaries.
+    passed them, so the pairs do not depend on micro-batch boundaries.  Rides
+    are grouped into ``buckets`` hash buckets so each Python call pairs many
+    rides at once.
     """
     out = out_dir or run_dir(spark, "rides_and_fares_stream")
     rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
@@ -165,9 +167,10 @@ def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         F.unix_micros("start_time").alias("start_time"), "payment_type", fl("tip").alias("tip"),
         fl("tolls").alias("tolls"), fl("total_fare").alias("total_fare"),
         F.unix_micros("ingest_time").alias("fare_ingest_time"), F.col("ingest_time").alias("clock"))
-    tagged = ride_rows.unionByName(fare_rows)
-    pairs = tagged.groupBy("key").applyInPandasWithState(
-        stateful.pair_machine, stateful.PAIR_OUTPUT_SCHEMA, stateful.HELD_STATE_SCHEMA,
+    n = buckets or stateful.bucket_count_default(spark)
+    tagged = ride_rows.unionByName(fare_rows).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(n)))
+    pairs = tagged.groupBy("bucket").applyInPandasWithState(
+        stateful.pair_bucket, stateful.PAIR_OUTPUT_SCHEMA, stateful.STATE_SCHEMA,
         "append", "EventTimeTimeout")
     ts = F.timestamp_micros
     result = pairs.select(
@@ -218,7 +221,7 @@ def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str
 def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             close: bool = True, limit_minutes: int = 120, open_hours: int = 48,
                             retention_days: int = 7, rides_folder: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            buckets: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously alert on rides longer than ``limit_minutes`` or with no END.
 
     A ride with both events is decided as soon as both have arrived; a ride
@@ -231,10 +234,12 @@ def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     events = markers.keep(rides, "ingest_time", F.col("ride_id").isNotNull()).select(
         "ride_id", F.unix_micros("ingest_time").alias("ingest_us"), "is_start",
         F.unix_micros("event_time").alias("event_us"), F.col("ingest_time").alias("clock"))
-    machine = stateful.long_ride_machine(limit_minutes * 60_000_000, open_hours * HOUR_US,
-                                         retention_days * 24 * HOUR_US)
-    alerts = events.groupBy("ride_id").applyInPandasWithState(
-        machine, stateful.LONG_OUTPUT_SCHEMA, stateful.HELD_STATE_SCHEMA, "append", "EventTimeTimeout"
+    machine = stateful.long_ride_bucket(limit_minutes * 60_000_000, open_hours * HOUR_US,
+                                        retention_days * 24 * HOUR_US)
+    n = buckets or stateful.bucket_count_default(spark)
+    alerts = events.withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(n))).groupBy(
+        "bucket").applyInPandasWithState(
+        machine, stateful.LONG_OUTPUT_SCHEMA, stateful.STATE_SCHEMA, "append", "EventTimeTimeout"
     ).select("ride_id", F.timestamp_micros("start_us").alias("start_time"),
              F.timestamp_micros("end_us").alias("end_time"))
     _await(_file_sink(alerts, f"{out}/alerts", f"{out}/checkpoints/alerts"))

@@ -1,42 +1,49 @@
-"""Per-key state machines for ``applyInPandasWithState``.
-
-Each function receives one key's new records of a micro-batch (pandas
-frames) and its ``GroupState``.  Records are not acted on when they arrive
-but when the arrival clock passes them: the watermark is taken on
-``ingest_time`` with no delay, the feeds arrive in that order, and Spark
-keeps the minimum over all inputs, so once the watermark reaches a record's
-arrival time every record of any feed that arrived earlier has been seen.
-Held records wait in state with an event-time timeout, and a key's records
-are always applied in arrival order.  The result is therefore independent
-of how the feeds were cut into micro-batches.
-
-Times travel as epoch microseconds (``ingest_us``); the timestamp column
-``clock`` only carries the watermark into the operator and is dropped.  State is kept small: a
-key's held records (those not yet passed by the clock) plus the machine's
-own variables, and it is removed as soon as it is empty.
+"""Per-bucket state machines for ``applyInPandasWithState``.
+
+Keys (ride ids) are spread over a fixed number of hash buckets and the
+stream is grouped by bucket, so one Python call handles every key of a
+bucket at once with vectorised pandas operations instead of paying the
+per-call cost once per key.  A bucket's state is one Arrow IPC blob holding
+its keys' open records; it is rewritten only when the bucket sees data or a
+timer, and removed when empty.
+
+Records are not acted on when they arrive but when the arrival clock passes
+them: the watermark is taken on ``ingest_time`` with no delay, each feed
+arrives in that order, and Spark keeps the minimum over the inputs, so once
+the watermark reaches a record's arrival time every earlier record of every
+feed has been seen.  Held records wait in state behind an event-time
+timeout, and a key's records are always applied in arrival order, so the
+output does not depend on how the feeds were cut into micro-batches.
+
+Times travel as epoch microseconds.  Float fields travel as their exact text
+so that null and NaN stay distinct (pandas would turn both into NaN).  The
+timestamp column ``clock`` only carries the watermark into the operator.
 """
 
 from __future__ import annotations
 
-import json
 from typing import Iterator
 
 import pandas as pd
+import pyarrow as pa
+
+STATE_SCHEMA = "blob binary"
 
 RIDE_FIELDS = ["ride_id", "is_start", "event_time", "start_lon", "start_lat", "end_lon", "end_lat",
                "passenger_cnt", "taxi_id", "driver_id", "ingest_time"]
 FARE_FIELDS = ["fare_taxi_id", "fare_driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare",
                "fare_ingest_time"]
-
-# Column layout of the tagged union fed to the pairing machine.
-# Float fields travel as their exact text so that null and NaN stay distinct
-# (pandas would turn both into NaN); timestamps travel as epoch microseconds.
 PAIR_OUTPUT_SCHEMA = (
     "ride_id long, is_start boolean, event_time long, start_lon string, start_lat string, end_lon string, "
     "end_lat string, passenger_cnt int, taxi_id long, driver_id long, ingest_time long, "
     "fare_taxi_id long, fare_driver_id long, start_time long, payment_type string, tip string, tolls string, "
     "total_fare string, fare_ingest_time long")
-HELD_STATE_SCHEMA = "held string, extra string"
+LONG_OUTPUT_SCHEMA = "ride_id long, start_us long, end_us long"
+
+
+def bucket_count_default(spark) -> int:
+    """Default number of hash buckets: a few per shuffle partition."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _clock_us(state) -> int:
@@ -44,143 +51,181 @@ def _clock_us(state) -> int:
     return (wm if wm is not None and wm > 0 else 0) * 1000
 
 
-def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    parts = [f for f in frames if len(f)]
+def _new_rows(frames: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    parts = [f.drop(columns=["clock"], errors="ignore") for f in frames if len(f)]
     return pd.concat(parts, ignore_index=True) if parts else None
 
 
-def _records(df: pd.DataFrame | None) -> list[dict]:
-    """Plain Python records; pandas' NaN placeholders for missing values
-    become None (float fields arrive as text, so no real NaN is lost)."""
-    if df is None:
-        return []
-    cols = [c for c in df.columns if c != "clock"]
-    values = [[None if (v is None or v != v) else v for v in df[c].tolist()] for c in cols]
-    return [dict(zip(cols, row)) for row in zip(*values)]
+def _concat(*frames) -> pd.DataFrame | None:
+    parts = [f for f in frames if f is not None and len(f)]
+    return pd.concat(parts, ignore_index=True) if parts else None
 
 
-def _dump(records: list[dict]) -> str:
-    return json.dumps(records)
+def _encode(df: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(df, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
-def _load(text: str | None) -> list[dict]:
-    return json.loads(text) if text else []
+def _decode(blob: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(pa.py_buffer(blob)).read_all().to_pandas()
 
 
-def _hold(state, held: list[dict], extra) -> None:
-    """Store held records and machine variables, arm the clock for the
-    earliest held record, or drop the state when there is nothing left."""
-    if not held and extra is None:
+def _load(state) -> dict[str, pd.DataFrame]:
+    """The bucket's stored frames, by name."""
+    if not state.exists:
+        return {}
+    frames = _decode(state.get[0])
+    return {name: part.drop(columns=["_part"]).reset_index(drop=True)
+            for name, part in frames.groupby("_part", sort=False)}
+
+
+def _save(state, parts: dict[str, pd.DataFrame | None], timeout_us) -> None:
+    """Store the bucket's frames and arm its timer, or drop empty state."""
+    tagged = [df.assign(_part=name) for name, df in parts.items() if df is not None and len(df)]
+    if not tagged:
         state.remove()
         return
-    state.update((_dump(held), None if extra is None else json.dumps(extra)))
-    if held:
-        earliest = min(r["ingest_us"] for r in held)
-        state.setTimeoutTimestamp(earliest // 1000)
-
-
-def _split_ready(state, new_records: list[dict]):
-    held, extra = [], None
-    if state.exists:
-        held_text, extra_text = state.get
-        held = _load(held_text)
-        extra = json.loads(extra_text) if extra_text else None
-    pending = held + new_records
-    clock = _clock_us(state)
-    ready = [r for r in pending if r["ingest_us"] <= clock]
-    waiting = [r for r in pending if r["ingest_us"] > clock]
-    return ready, waiting, extra
+    state.update((_encode(pd.concat(tagged, ignore_index=True)),))
+    if timeout_us is not None:
+        state.setTimeoutTimestamp(int(timeout_us) // 1000)
 
 
-def pair_machine(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """One waiting record per ride: a START meets a waiting fare (or a fare a
-    waiting START) and both leave as a pair; a record meeting one of its own
-    side replaces it.  Records are applied in arrival order, START first on
-    a tie.  Emits the pairs; the key's state is removed once it is empty.
-    """
-    ready, waiting, slot = _split_ready(state, _records(_concat(frames)))
-    ready.sort(key=lambda r: (r["ingest_us"], r["side"]))
-    out = []
-    for rec in ready:
-        if slot is None or slot["side"] == rec["side"]:
-            slot = rec
-            continue
-        ride, fare = (slot, rec) if slot["side"] == 0 else (rec, slot)
-        out.append({**{k: ride[k] for k in RIDE_FIELDS}, **{k: fare[k] for k in FARE_FIELDS}})
-        slot = None
-    _hold(state, waiting, slot)
-    if out:
-        yield pd.DataFrame(out, columns=RIDE_FIELDS + FARE_FIELDS)
-
-
-SUPPRESS_INPUT_SCHEMA = "value string, ingest_us long, is_control boolean, seq long"
-SUPPRESS_OUTPUT_SCHEMA = "seq long, value string, ingest_us long"
-
-
-def suppress_machine(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Drop a data record when a control record of the same key arrived at or
-    before it.  The state remembers the earliest control arrival (the key is
-    blocked from then on) and the data records the clock has not passed.
-    """
-    ready, waiting, blocked = _split_ready(state, _records(_concat(frames)))
-    out = []
-    for rec in sorted(ready, key=lambda r: (r["ingest_us"], not r["is_control"])):
-        if rec["is_control"]:
-            blocked = rec["ingest_us"] if blocked is None else min(blocked, rec["ingest_us"])
-        elif blocked is None or rec["ingest_us"] < blocked:
-            out.append({"seq": rec["seq"], "value": rec["value"], "ingest_us": rec["ingest_us"]})
-    # Held controls only matter once the clock passes them; keep them held.
-    _hold(state, waiting, blocked)
-    if out:
-        yield pd.DataFrame(out, columns=["seq", "value", "ingest_us"])
+_INT_FIELDS = {"ride_id", "event_time", "passenger_cnt", "taxi_id", "driver_id", "ingest_time", "fare_taxi_id",
+               "fare_driver_id", "start_time", "fare_ingest_time", "start_us", "end_us"}
 
 
-LONG_OUTPUT_SCHEMA = "ride_id long, start_us long, end_us long"
+def _nullable(df: pd.DataFrame) -> pd.DataFrame:
+    """Integer columns as nullable integers, other missing values as None,
+    so Arrow writes proper nulls for every column type."""
+    df = df.copy()
+    for c in df.columns:
+        if c in _INT_FIELDS:
+            df[c] = df[c].astype("Int64")
+        elif c == "is_start":
+            df[c] = df[c].astype("boolean")
+        else:
+            df[c] = df[c].astype(object).where(df[c].notna(), None)
+    return df
 
 
-def long_ride_machine(limit_us: int, open_us: int, retention_us: int):
-    """State machine for long-ride alerts.
+def pair_bucket(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """One waiting record per ride, for all rides of a bucket.
+
+    Per ride, the waiting record and the records the clock has passed are
+    ordered by arrival, START before fare on a tie.  A run starts wherever a
+    record has the same side as the one before it; inside a run sides
+    alternate and rows 0-1, 2-3, ... pair up.  A ride whose last record is
+    unpaired keeps it as its waiting record; other rides leave the state.
+    """
+    stored = _load(state)
+    pending = _concat(stored.get("held"), stored.get("slot"), _new_rows(frames))
+    if pending is None:
+        state.remove()
+        return
+    clock = _clock_us(state)
+    ready = pending[pending["ingest_us"] <= clock]
+    held = pending[pending["ingest_us"] > clock]
+    out, slots = None, None
+    if len(ready):
+        r = ready.sort_values(["key", "ingest_us", "side"], kind="mergesort").reset_index(drop=True)
+        new_key = ~r["key"].eq(r["key"].shift())
+        run = (new_key | r["side"].eq(r["side"].shift())).cumsum()
+        pos = r.groupby(run).cumcount()
+        with_next = ((pos % 2 == 0) & run.eq(run.shift(-1))).to_numpy()
+        first = r[with_next].reset_index(drop=True)
+        second = r.shift(-1)[with_next].reset_index(drop=True)
+        if len(first):
+            first_is_ride = first["side"].eq(0).to_numpy()
+            ride = first[RIDE_FIELDS].where(pd.Series(first_is_ride), second[RIDE_FIELDS], axis=0)
+            fare = first[FARE_FIELDS].where(pd.Series(~first_is_ride), second[FARE_FIELDS], axis=0)
+            out = pd.concat([ride, fare], axis=1)
+        last_of_key = ~r["key"].eq(r["key"].shift(-1))
+        slots = r[(last_of_key & (pos % 2 == 0)).to_numpy()]
+    timeout = held["ingest_us"].min() if len(held) else None
+    _save(state, {"held": held, "slot": slots}, timeout)
+    if out is not None and len(out):
+        yield _nullable(out)
+
+
+def long_ride_bucket(limit_us: int, open_us: int, retention_us: int):
+    """Long-ride alerts for all rides of a bucket.
 
     Per ride the state keeps the latest-arriving START and END (by arrival
     time).  Once both are known the ride is decided: it alerts when the END
     is more than ``limit_us`` after the START.  A ride with a START and no
     END alerts (without an end time) when the arrival clock passes its
     start plus ``open_us``, or at the end of input.  A decided ride is
-    remembered until the clock passes its start plus ``retention_us`` so a
-    re-sent event cannot alert it twice.  Rides with no START never alert.
+    remembered until the clock passes its first time plus ``retention_us``,
+    so a re-sent event cannot alert it twice.  Rides with no START never
+    alert.
     """
-    columns = ["ride_id", "start_us", "end_us"]
-
     def machine(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        ready, waiting, st = _split_ready(state, _records(_concat(frames)))
-        st = st or {"s": None, "s_in": None, "e": None, "e_in": None, "done": False}
-        for rec in sorted(ready, key=lambda r: r["ingest_us"]):
-            side = "s" if rec["is_start"] else "e"
-            if st[side + "_in"] is None or rec["ingest_us"] >= st[side + "_in"]:
-                st[side], st[side + "_in"] = rec["event_us"], rec["ingest_us"]
+        stored = _load(state)
+        pending = _concat(stored.get("held"), _new_rows(frames))
+        rides = stored.get("rides")
         clock = _clock_us(state)
-        out = []
-        if not st["done"] and st["s"] is not None:
-            if st["e"] is not None:
-                if st["e"] - st["s"] > limit_us:
-                    out.append({"ride_id": key[0], "start_us": st["s"], "end_us": st["e"]})
-                st["done"] = True
-            elif clock >= st["s"] + open_us:
-                out.append({"ride_id": key[0], "start_us": st["s"], "end_us": None})
-                st["done"] = True
-        anchor = st["s"] if st["s"] is not None else st["e"]
-        if not waiting and anchor is not None and clock >= anchor + retention_us:
-            state.remove()
-        else:
-            state.update((_dump(waiting), json.dumps(st)))
-            wakeups = [r["ingest_us"] for r in waiting]
-            if anchor is not None:
-                wakeups.append(anchor + retention_us)
-            if not st["done"] and st["s"] is not None:
-                wakeups.append(st["s"] + open_us)
-            due = [w for w in wakeups if w > clock]
-            if due:
-                state.setTimeoutTimestamp(min(due) // 1000)
-        if out:
-            yield pd.DataFrame(out, columns=columns)
+        held = None
+        if pending is not None:
+            ready = pending[pending["ingest_us"] <= clock]
+            held = pending[pending["ingest_us"] > clock]
+            if len(ready):
+                rides = _merge_events(rides, ready)
+        out = None
+        if rides is not None and len(rides):
+            s, e = rides["s"], rides["e"]
+            undecided = ~rides["done"].astype(bool) & s.notna()
+            complete = undecided & e.notna()
+            long_complete = complete & ((e - s) > limit_us)
+            no_end = undecided & e.isna() & (s + open_us <= clock)
+            alert = long_complete | no_end
+            if alert.any():
+                out = pd.DataFrame({
+                    "ride_id": rides.loc[alert, "ride_id"].astype("int64"),
+                    "start_us": rides.loc[alert, "s"].astype("int64"),
+                    "end_us": rides.loc[alert, "e"].where(long_complete[alert]),
+                })
+            rides = rides.assign(done=rides["done"].astype(bool) | complete | no_end)
+            anchor = rides["s"].fillna(rides["e"])
+            keep = anchor + retention_us > clock
+            if held is not None and len(held):
+                keep = keep | rides["ride_id"].isin(held["ride_id"])
+            rides = rides[keep.to_numpy()]
+        wakeups = []
+        if held is not None and len(held):
+            wakeups.append(held["ingest_us"].min())
+        if rides is not None and len(rides):
+            wakeups.append((rides["s"].fillna(rides["e"]) + retention_us).min())
+            waiting = rides[~rides["done"].astype(bool) & rides["s"].notna() & rides["e"].isna()]
+            if len(waiting):
+                wakeups.append((waiting["s"] + open_us).min())
+        due = [w for w in wakeups if w == w and w > clock]
+        _save(state, {"held": held, "rides": rides}, min(due) if due else None)
+        if out is not None and len(out):
+            yield _nullable(out)
     return machine
+
+
+def _merge_events(rides: pd.DataFrame | None, ready: pd.DataFrame) -> pd.DataFrame:
+    """Fold newly passed events into per-ride latest START/END times."""
+    r = ready.sort_values("ingest_us", kind="mergesort")
+    is_start = r["is_start"].astype(bool)
+    s = r[is_start].groupby("ride_id").last()[["event_us", "ingest_us"]]
+    e = r[~is_start].groupby("ride_id").last()[["event_us", "ingest_us"]]
+    fresh = pd.DataFrame(index=pd.Index(r["ride_id"].unique(), name="ride_id"))
+    fresh["s"], fresh["s_in"] = s["event_us"], s["ingest_us"]
+    fresh["e"], fresh["e_in"] = e["event_us"], e["ingest_us"]
+    fresh["done"] = False
+    if rides is None or not len(rides):
+        return fresh.reset_index()
+    old = rides.set_index("ride_id")
+    both = old.reindex(old.index.union(fresh.index))
+    new = fresh.reindex(both.index)
+    for side in ("s", "e"):
+        newer = (new[side + "_in"].notna() & ~(new[side + "_in"] < both[side + "_in"])).to_numpy()
+        both.loc[newer, side] = new.loc[newer, side]
+        both.loc[newer, side + "_in"] = new.loc[newer, side + "_in"]
+    both["done"] = both["done"].astype("boolean").fillna(False).astype(bool)
+    return both.reset_index()

@@ -25,7 +25,10 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 
 @pytest.mark.parametrize("job,sql_name", [("cell_activity_windows", "cell_activity_windows"),
                                           ("fraud_alert_stream", "fraud_alert_stream"),
-                                          ("long_ride_alerts_stream", "long_ride_alerts")])
+                                          ("long_ride_alerts_stream", "long_ride_alerts"),
+                                          ("rides_and_fares_stream", "rides_and_fares_job"),
+                                          ("control_suppression_stream", "control_suppression_job"),
+                                          ("hourly_tips_stream", "hourly_tips")])
 def test_stream_matches_reference_sql(spark, sf_small, job, sql_name):
     from cabflow.streaming import jobs
     df = getattr(jobs, job)(spark, sf_small)
