@@ -9,7 +9,8 @@ lost executor never forces a replay of the iteration history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import geo
@@ -28,41 +29,55 @@ def cell_flow_edges(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500) -> DataFrame:
+             max_iter: int = 1000, partitions: int | None = None) -> DataFrame:
     """PageRank of a weighted directed graph given as ``src, dst, w``.
 
     ``rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N)``,
     iterated from the uniform vector until the L1 change is below ``tol``.
     Nodes without out-edges spread their rank evenly.  Returns ``node, rank``.
+
+    The transition table is built once, partitioned by destination and kept
+    in memory.  Each iteration is one job: the rank vector (one row per
+    node; for the cell network at most the grid's size) is broadcast, joined
+    map-side to the transitions, summed per destination without a shuffle,
+    and joined to the node table.  The new vector is checkpointed to the
+    shared folder, which keeps plans small and makes a lost executor cost
+    one iteration at most; its L1 change and dangling mass are gathered with
+    ``observe`` in the same job.
     """
     shared_dir(spark)  # checkpoints below go to the shared folder
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.checkpoint(eager=True)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     trans = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-             .checkpoint(eager=True).persist())
-    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct())
+             .repartition(parts, "dst").persist(StorageLevel.MEMORY_AND_DISK))
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True)
+    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
+             .distinct().join(has_out, "node", "left")
+             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+             .checkpoint(eager=True))
     n = nodes.count()
     if n == 0:
+        trans.unpersist()
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = nodes.where(~F.col("has_out")).count() / n
     for _ in range(max_iter):
-        # The rank vector has one row per cell, bounded by the grid size.
-        contrib = (trans.join(F.broadcast(ranks.select(F.col("node").alias("src"), "rank")), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
+        vector = F.broadcast(ranks.select(F.col("node").alias("src"), F.col("rank").alias("r")))
+        contrib = (trans.join(vector, "src")
+                   .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
         new_rank = F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
-        new = (ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
-               .select("node", "has_out", new_rank.alias("rank"),
-                       F.abs(new_rank - F.col("rank")).alias("change"))
-               .checkpoint(eager=True))
-        stats = new.agg(F.sum("change"), F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
-        ranks = new.select("node", "has_out", "rank")
-        dangling = stats[1] or 0.0
-        if stats[0] is not None and stats[0] < tol:
+        stats = Observation()
+        ranks = (ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
+                 .select("node", "has_out", new_rank.alias("rank"), F.col("rank").alias("old"))
+                 .observe(stats, F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
+                          F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"))
+                 .select("node", "has_out", "rank")
+                 .checkpoint(eager=True))
+        measured = stats.get
+        dangling = measured.get("dangling") or 0.0
+        if measured.get("change") is not None and measured["change"] < tol:
             break
     trans.unpersist()
     return ranks.select("node", "rank")
