@@ -67,19 +67,26 @@ def usable_point(lon, lat) -> Column:
     return F.coalesce(_usable(_col(lon), _col(lat)), F.lit(False))
 
 
+def box_predicate(lon, lat, grid: Grid = CITY) -> Column:
+    """Filter form of ``in_box``: a plain conjunction, null for null input.
+
+    Use it in ``where``, where null already drops a row: the range tests
+    reach the Parquet scan as pushed filters (Spark rewrites the widened
+    comparison into an exact float range), so row groups outside the box
+    are skipped.
+    """
+    lon_d, lat_d = _col(lon).cast("double"), _col(lat).cast("double")
+    return (lon_d.between(grid.lon_west, grid.lon_east) & lat_d.between(grid.lat_south, grid.lat_north)
+            & ~F.isnan(lon_d) & ~F.isnan(lat_d))
+
+
 def in_box(lon, lat, grid: Grid = CITY) -> Column:
     """True when the point lies in the box, edges included.
 
     Floats are widened to double first, so the floats nearest the longitude
     edges fall outside.  Null and NaN coordinates give False, never null.
     """
-    lon_d, lat_d = _col(lon).cast("double"), _col(lat).cast("double")
-    inside = (
-        _usable(lon_d, lat_d)
-        & lon_d.between(grid.lon_west, grid.lon_east)
-        & lat_d.between(grid.lat_south, grid.lat_north)
-    )
-    return F.coalesce(inside, F.lit(False))
+    return F.coalesce(box_predicate(lon, lat, grid), F.lit(False))
 
 
 def _java_int(c: Column) -> Column:

@@ -17,7 +17,7 @@ from cabflow.session import shared_dir
 
 
 def both_ends_in_box(grid: Grid = CITY):
-    """Predicate: a ride's start and end points both lie in the box."""
+    """Predicate: a ride's start and end points both lie in the box (never null)."""
     return geo.in_box("start_lon", "start_lat", grid) & geo.in_box("end_lon", "end_lat", grid)
 
 
@@ -27,7 +27,8 @@ def cleanse(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     The longitude and latitude ranges reach the Parquet scan as pushed
     filters, so row groups wholly outside the box are skipped.
     """
-    return rides.where(both_ends_in_box(grid))
+    return rides.where(geo.box_predicate("start_lon", "start_lat", grid)
+                       & geo.box_predicate("end_lon", "end_lat", grid))
 
 
 def with_ride_line(rides: DataFrame) -> DataFrame:
@@ -44,7 +45,9 @@ def own_point_in_box(grid: Grid = CITY):
 
 def geofence(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     """Keep events whose own location lies in the box; the other end is free."""
-    return rides.where(F.coalesce(own_point_in_box(grid), F.lit(False)))
+    start = F.col("is_start") & geo.box_predicate("start_lon", "start_lat", grid)
+    end = ~F.col("is_start") & geo.box_predicate("end_lon", "end_lat", grid)
+    return rides.where(start | end)
 
 
 def start_events(rides: DataFrame) -> DataFrame:

@@ -209,6 +209,11 @@ def _starts(spark, data_dir):
     return ride_ops.start_events(read_rides(spark, data_dir))
 
 
+def start_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The START events of the ride feed, repeats kept."""
+    return _starts(spark, data_dir)
+
+
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Established planar distance of each START's trip (degree-valued cosine)."""
     return _starts(spark, data_dir).select(
