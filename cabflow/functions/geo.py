@@ -206,7 +206,7 @@ def heading_corrected(start_lon, start_lat, end_lon, end_lat) -> Column:
     return F.when(_usable(slon, slat, elon, elat) & moving, result)
 
 
-def _walk_ends(lon1, lat1, lon2, lat2, grid: Grid):
+def walk_ends(lon1, lat1, lon2, lat2, grid: Grid):
     """Grid ends of a route, west end first (start point on a tie)."""
     x1, y1 = grid_x(lon1, grid), grid_y(lat1, grid)
     x2, y2 = grid_x(lon2, grid), grid_y(lat2, grid)
@@ -229,7 +229,7 @@ def route_cells_corrected(lon1, lat1, lon2, lat2, grid: Grid = CITY) -> Column:
     coordinates.  Built from ``sequence``/``transform``/``flatten`` so it
     stays in the JVM.
     """
-    sx, sy, ex, ey = _walk_ends(lon1, lat1, lon2, lat2, grid)
+    sx, sy, ex, ey = walk_ends(lon1, lat1, lon2, lat2, grid)
     dx = ex - sx
     dy = ey - sy
     ady = F.abs(dy)

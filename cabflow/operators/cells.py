@@ -3,13 +3,14 @@
 Cell ids are bounded by the grid (about 100,000 cells in the city box), so
 every per-cell result is small no matter how many rides feed it.  Counting
 uses map-side combining; routes are expanded with built-in array functions
-and ``posexplode``, never Python.
+and ``explode``; only the established step-by-step walk runs in Python.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cabflow.functions import geo
 from cabflow.functions.geo import CITY, Grid
@@ -32,7 +33,7 @@ def pickups_per_cell(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     return pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("pickups"))
 
 
-def distinct_drivers_per_cell(rides: DataFrame, rsd: float = 0.01, grid: Grid = CITY) -> DataFrame:
+def distinct_drivers_per_cell(rides: DataFrame, rsd: float = 0.02, grid: Grid = CITY) -> DataFrame:
     """HyperLogLog++ estimate of distinct drivers picking up in each cell."""
     return (cleansed_starts(rides, grid).groupBy(F.col("start_cell").alias("cell"))
             .agg(F.approx_count_distinct("driver_id", rsd).alias("drivers")))
@@ -55,10 +56,49 @@ def _explode_route(trips: DataFrame, route) -> DataFrame:
         "ride_id", F.col("step").cast("int").alias("step"), "cell")
 
 
+def _route_columns(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
+    """One row per grid column crossed by each cleansed trip's corrected
+    route: ``ride_id, sx, sy, dy, i, lo, hi``.
+
+    The chain runs west to east from the endpoint with the smaller column.
+    Column ``i`` (0..dx) covers rows ``lo..hi`` of the walk, with
+    ``m = |dy| / (dx + 1e-8)``, ``lo = ceil((i - 0.5) m - 0.45)`` (0 for the
+    first column) and ``hi = max(lo, floor((i + 0.5) m - 0.55) + 1)`` (``|dy|``
+    for the last).  Plain expressions and ``explode``, all in generated code.
+    """
+    sx, sy, ex, ey = geo.walk_ends("start_lon", "start_lat", "end_lon", "end_lat", grid)
+    t = route_trips(rides, grid).select("ride_id", sx.alias("sx"), sy.alias("sy"), (ex - sx).alias("dx"),
+                                        (ey - sy).alias("dy"))
+    m = F.abs("dy").cast("double") / (F.col("dx").cast("double") + F.lit(1e-8))
+    cols = t.select("*", m.alias("m"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("dx").cast("long")))
+                    .alias("i"))
+    lo = F.when(F.col("i") == 0, F.lit(0)).otherwise(F.ceil((F.col("i") - 0.5) * F.col("m") - 0.45)).cast("long")
+    cols = cols.withColumn("lo", lo)
+    hi = F.when(F.col("i") == F.col("dx"), F.abs("dy")).otherwise(
+        F.greatest(F.col("lo"), F.floor((F.col("i") + 0.5) * F.col("m") - 0.55).cast("long") + 1)).cast("long")
+    return cols.withColumn("hi", hi).select("ride_id", "sx", "sy", "dy", "i", "lo", "hi")
+
+
+def _cell(grid: Grid):
+    return ((F.col("sx") + F.col("i")) + F.lit(grid.columns) * (F.col("sy") + F.signum("dy").cast("long")
+                                                              * F.col("k"))).cast("int")
+
+
 def route_cells_corrected(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
-    """Each cleansed trip expanded into its connected west-to-east chain of cells."""
-    route = geo.route_cells_corrected("start_lon", "start_lat", "end_lon", "end_lat", grid)
-    return _explode_route(route_trips(rides, grid), route)
+    """Each cleansed trip expanded into its connected west-to-east chain of cells.
+
+    Rows ``ride_id, step, cell``.  A step's number is the cell count of the
+    earlier columns (a running sum per ride, computed on the partitioning the
+    per-ride aggregation already produced, so no extra shuffle) plus its
+    offset inside its column.
+    """
+    cols = _route_columns(rides, grid)
+    before = Window.partitionBy("ride_id").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    cols = cols.withColumn("offset", F.coalesce(F.sum(F.col("hi") - F.col("lo") + 1).over(before), F.lit(0)))
+    cells = cols.select("ride_id", "sx", "sy", "dy", "i", "lo", "offset",
+                        F.explode(F.sequence("lo", "hi")).alias("k"))
+    return cells.select("ride_id", (F.col("offset") + F.col("k") - F.col("lo")).cast("int").alias("step"),
+                        _cell(grid).alias("cell"))
 
 
 def route_cells(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
@@ -75,5 +115,5 @@ def route_cell_traffic(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     so a plain count per cell is the distinct-ride count; it combines
     map-side, which matters because central cells are crossed by most trips.
     """
-    return (route_cells_corrected(rides, grid).groupBy("cell")
-            .agg(F.count(F.lit(1)).alias("rides")))
+    cells = _route_columns(rides, grid).select("sx", "sy", "dy", "i", F.explode(F.sequence("lo", "hi")).alias("k"))
+    return cells.groupBy(_cell(grid).alias("cell")).agg(F.count(F.lit(1)).alias("rides"))

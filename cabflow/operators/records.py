@@ -55,7 +55,7 @@ def alerts_per_account(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("account_id").agg(F.count(F.lit(1)).alias("alerts"))
 
 
-def distinct_accounts_per_hour(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_accounts_per_hour(transactions: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC hour: exact transaction count and a HyperLogLog++ estimate of
     distinct accounts (relative standard deviation ``rsd``)."""
     return (transactions.groupBy(hour_start("txn_time").alias("hour_start"))
