@@ -78,7 +78,16 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
         "ride_id", "ingest_time", F.lit(1).alias("side"),
         F.lit(None).cast(ride_struct_type(rides)).alias("r"), fare_struct.alias("f"))
     tagged = starts.unionByName(fare_rows).where(F.col("ride_id").isNotNull())
-    w = Window.partitionBy("ride_id").orderBy("ingest_time", "side")
+    # Exact copies arrive together (same arrival time and side).  However
+    # many copies arrive in a row, they act like two: the first may pair,
+    # the second then waits and the rest only replace it.  Collapsing them
+    # map-side to at most two keeps a heavily copied record out of a single
+    # task.
+    copies = tagged.groupBy("ride_id", "ingest_time", "side", "r", "f").agg(F.count(F.lit(1)).alias("n"))
+    tagged = copies.select("ride_id", "ingest_time", "side", "r", "f",
+                           F.explode(F.sequence(F.lit(1), F.least(F.col("n"), F.lit(2)).cast("int")))
+                           .alias("copy"))
+    w = Window.partitionBy("ride_id").orderBy("ingest_time", "side", "copy")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seq = (tagged
            .withColumn("rn", F.row_number().over(w))

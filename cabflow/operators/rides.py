@@ -102,10 +102,14 @@ def order_events(spark: SparkSession, rides: DataFrame, num_partitions: int | No
     ever holds the whole table.  The sorted data is checkpointed to the
     shared folder first so both passes see identical partitions.
     """
+    # Rows equal in all four keys may come in either order; a per-row salt
+    # as the last key lets the range partitioner split a large group of
+    # such rows (exact copies, say) across partitions.
+    salted = rides.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id(), F.spark_partition_id()))
     order = [F.col("event_time").asc(), F.col("is_start").desc(), F.col("ride_id").asc(),
-             F.col("ingest_time").asc()]
-    ranged = (rides.repartitionByRange(num_partitions, *order) if num_partitions
-              else rides.repartitionByRange(*order))
+             F.col("ingest_time").asc(), F.col("_salt").asc()]
+    ranged = (salted.repartitionByRange(num_partitions, *order) if num_partitions
+              else salted.repartitionByRange(*order))
     sorted_df = ranged.sortWithinPartitions(*order)
     shared_dir(spark)  # checkpoint() below needs the shared folder
     tagged = sorted_df.withColumns({

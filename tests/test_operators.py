@@ -194,3 +194,24 @@ def test_sessions_split_on_long_gaps_across_bucket_borders(spark):
                  for r in sessions.driver_sessions(rs, bucket_hours=1).collect())
     assert got == [(dt.datetime(2020, 1, 1, 23, 30), 3), (dt.datetime(2020, 1, 2, 2, 50), 2),
                    (dt.datetime(2020, 1, 2, 6, 10), 1)]
+
+
+def test_exact_copies_count_as_separate_arrivals(spark):
+    t = [EPOCH + dt.timedelta(seconds=i) for i in range(4)]
+    r1, r2 = ride(4, pc=1, ingest=t[0]), ride(4, pc=2, ingest=t[2])
+    f1 = fare(4, tip=1.0, ingest=t[1])
+    # R F F' R2: the copy of F waits and meets R2.
+    got = joins.pair_once(rides_df(spark, [r1, r2]), fares_df(spark, [f1, f1]))
+    assert sorted((r["passenger_cnt"], int(r["tip"])) for r in got.collect()) == [(1, 1), (2, 1)]
+    # R F F F R2: still two pairs; the third copy only replaces the second.
+    got = joins.pair_once(rides_df(spark, [r1, r2]), fares_df(spark, [f1, f1, f1]))
+    assert got.count() == 2
+    # Many copies of a START before one fare: one pair.
+    got = joins.pair_once(rides_df(spark, [r1] * 50), fares_df(spark, [f1]))
+    assert got.count() == 1
+    # F, then two START copies, then F2: the first copy pairs with F, the
+    # second waits and pairs with F2.
+    f2 = fare(4, tip=2.0, ingest=t[3])
+    r0 = ride(4, pc=3, ingest=t[1])
+    got = joins.pair_once(rides_df(spark, [r0, r0]), fares_df(spark, [fare(4, tip=1.0, ingest=t[0]), f2]))
+    assert sorted((r["passenger_cnt"], int(r["tip"])) for r in got.collect()) == [(3, 1), (3, 2)]
