@@ -19,9 +19,15 @@ from cabflow.schemas import FARE_COLUMNS
 
 
 def latest_fares(fares: DataFrame) -> DataFrame:
-    """One fare per ride: the row with the greatest ``ingest_time``."""
-    row = F.struct(*[F.col(c) for c in FARE_COLUMNS])
-    return fares.groupBy("ride_id").agg(F.max_by(row, F.col("ingest_time")).alias("f")).select("f.*")
+    """One fare per ride: the row with the greatest ``ingest_time``.
+
+    Keeps the grouping column as ``ride_id``, so later joins on the ride
+    reuse this aggregation's partitioning instead of shuffling again.
+    """
+    rest = [c for c in FARE_COLUMNS if c != "ride_id"]
+    row = F.struct(*[F.col(c) for c in rest])
+    return (fares.groupBy("ride_id").agg(F.max_by(row, F.col("ingest_time")).alias("f"))
+            .select("ride_id", *[F.col(f"f.{c}").alias(c) for c in rest]))
 
 
 def merge_latest_fares(current: DataFrame | None, fares: DataFrame) -> DataFrame:

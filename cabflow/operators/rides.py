@@ -144,11 +144,16 @@ def latest_events(rides: DataFrame) -> DataFrame:
 
 
 def latest_starts(rides: DataFrame) -> DataFrame:
-    """The latest-arriving START row of each ride (flat columns)."""
-    row = F.struct(*[F.col(c) for c in RIDE_COLUMNS])
+    """The latest-arriving START row of each ride (flat columns).
+
+    The grouping column itself is kept as ``ride_id`` so the result stays
+    known to be hash-partitioned by ride: joins on ``ride_id`` that follow
+    need no further shuffle.
+    """
+    row = F.struct(*[F.col(c) for c in RIDE_COLUMNS if c != "ride_id"])
     return (start_events(rides).groupBy("ride_id")
             .agg(F.max_by(row, F.col("ingest_time")).alias("s"))
-            .select("s.*"))
+            .select("ride_id", *[F.col(f"s.{c}").alias(c) for c in RIDE_COLUMNS if c != "ride_id"]))
 
 
 def sample_locations(starts: DataFrame, seed: int, grid: Grid = CITY) -> DataFrame:
