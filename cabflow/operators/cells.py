@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from cabflow.functions import geo
 from cabflow.functions.geo import CITY, Grid
 from cabflow.operators.rides import cleanse, latest_starts, start_events
+from cabflow.session import ship_package
 
 
 def cleansed_starts(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
@@ -104,6 +105,7 @@ def route_cells_corrected(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
 def route_cells(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     """Each cleansed trip expanded into the cells of the established
     step-by-step walk, including its cell-skipping fault on falling rows."""
+    ship_package(rides.sparkSession)  # the walk runs in Python workers
     route = geo.route_cells_walk("start_lon", "start_lat", "end_lon", "end_lat", grid)
     return _explode_route(route_trips(rides, grid), route)
 

@@ -28,7 +28,7 @@ from cabflow import schemas
 from cabflow.functions import geo
 from cabflow.functions.text import ride_line
 from cabflow.operators import rides as ride_ops
-from cabflow.session import run_dir
+from cabflow.session import run_dir, ship_package
 from cabflow.sources.tables import stream_files, stream_table
 from cabflow.streaming import markers, stateful
 
@@ -136,6 +136,7 @@ def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     rides at once.
     """
     out = out_dir or run_dir(spark, "rides_and_fares_stream")
+    ship_package(spark)  # the state machine runs in Python workers
     rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
     fares = _source(spark, data_dir, "taxi_fares", fares_folder, max_files_per_trigger)
     rides = _arrival_clock(_marked(spark, rides, out, "rides", "ingest_time", close))
@@ -229,6 +230,7 @@ def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     start, or at the end of input (``close=True``).
     """
     out = out_dir or run_dir(spark, "long_ride_alerts_stream")
+    ship_package(spark)  # the state machine runs in Python workers
     rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
     rides = _arrival_clock(_marked(spark, rides, out, "rides", "ingest_time", close))
     events = markers.keep(rides, "ingest_time", F.col("ride_id").isNotNull()).select(
