@@ -9,7 +9,8 @@ split by time as well as by driver:
 2. Fragments are few (a handful per driver and bucket), so merging them per
    driver across bucket borders is a cheap window over a small table.
 3. Each event learns its session through its fragment, and sessions are
-   counted with one aggregation.
+   counted with one aggregation.  The windowed events are checkpointed once
+   to the shared folder, since steps 2 and 3 both read them.
 
 No task ever sees more than one driver's events of one time bucket.
 """
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cabflow.session import shared_dir
+
 
 def driver_sessions(rides: DataFrame, gap_minutes: int = 60, bucket_hours: int = 24) -> DataFrame:
     """Per driver, sessions of events with no gap longer than ``gap_minutes``.
@@ -38,8 +41,13 @@ def driver_sessions(rides: DataFrame, gap_minutes: int = 60, bucket_hours: int =
     # 1. Sessions inside each (driver, bucket).
     wb = Window.partitionBy("driver_id", "bucket").orderBy("t")
     starts_new = F.coalesce((F.col("t") - F.lag("t").over(wb)) > F.lit(gap_us), F.lit(True))
+    # Both the fragment table and the join back read these rows, so they are
+    # written once to the shared folder instead of being recomputed.
+    shared_dir(rides.sparkSession)
     local = (events.withColumn("_new", starts_new.cast("int"))
-             .withColumn("frag", F.sum("_new").over(wb.rowsBetween(Window.unboundedPreceding, 0))))
+             .withColumn("frag", F.sum("_new").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+             .select("driver_id", "bucket", "frag", "ride_id", "t")
+             .checkpoint(eager=True))
     fragments = local.groupBy("driver_id", "bucket", "frag").agg(
         F.min("t").alias("lo"), F.max("t").alias("hi"))
 
