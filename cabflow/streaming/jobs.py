@@ -59,9 +59,10 @@ def _marked(spark: SparkSession, stream: DataFrame, out: str, name: str, time_co
     """``stream`` plus its end-of-input marker source (marker written when closing)."""
     folder = f"{out}/markers/{name}"
     schema = stream.schema
-    markers.create_marker_folder(spark, folder, schema)
     if close:
         markers.write_end_marker(spark, folder, schema, time_col)
+    else:
+        markers.create_marker_folder(spark, folder, schema)
     return markers.with_marker(spark, stream, folder, schema)
 
 

@@ -215,3 +215,44 @@ def test_exact_copies_count_as_separate_arrivals(spark):
     r0 = ride(4, pc=3, ingest=t[1])
     got = joins.pair_once(rides_df(spark, [r0, r0]), fares_df(spark, [fare(4, tip=1.0, ingest=t[0]), f2]))
     assert sorted((r["passenger_cnt"], int(r["tip"])) for r in got.collect()) == [(3, 1), (3, 2)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "B", "", None]), st.integers(0, 20), st.booleans()),
+                max_size=30))
+def test_suppression_matches_a_plain_model(spark, raw):
+    data, control = [], []
+    for i, (key, t, is_control) in enumerate(raw):
+        row = (i, key, EPOCH + dt.timedelta(seconds=t))
+        (control if is_control else data).append(row)
+    d = _words(spark, data) if data else _words(spark, [(0, "x", EPOCH)]).limit(0)
+    c = _words(spark, control) if control else _words(spark, [(0, "x", EPOCH)]).limit(0)
+    got = sorted(r["seq"] for r in joins.suppress_blocked(d.repartition(3), c).collect())
+    expected = sorted(s for s, k, t in data
+                      if k is None or not any(ck == k and ct <= t for _, ck, ct in control))
+    assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 3000)), min_size=1, max_size=40),
+       st.sampled_from([1, 6, 24]))
+def test_sessions_match_a_plain_model(spark, raw, bucket_hours):
+    base = dt.datetime(2020, 1, 1, tzinfo=UTC)
+    rows = [ride(i, t=base + dt.timedelta(minutes=m), driver=d) for i, (d, m) in enumerate(raw)]
+    got = sorted((r["driver_id"], r["session_start"].replace(tzinfo=None), r["session_end"].replace(tzinfo=None),
+                  r["rides"]) for r in sessions.driver_sessions(rides_df(spark, rows), bucket_hours=bucket_hours)
+                 .collect())
+    expected = []
+    for d in sorted({d for d, _ in raw}):
+        times = sorted((m, i) for i, (dd, m) in enumerate(raw) if dd == d)
+        cur = [times[0]]
+        for m, i in times[1:]:
+            if m - cur[-1][0] > 60:
+                expected.append((d, cur))
+                cur = []
+            cur.append((m, i))
+        expected.append((d, cur))
+    want = sorted((d, (base + dt.timedelta(minutes=s[0][0])).replace(tzinfo=None),
+                   (base + dt.timedelta(minutes=s[-1][0])).replace(tzinfo=None), len({i for _, i in s}))
+                  for d, s in expected)
+    assert got == want
