@@ -5,7 +5,7 @@ from the north-west corner.  Every function here returns a ``Column``; all
 but the step-by-step route walk are built-in expressions, so they run inside
 whole-stage code generation and work the same in batch and streaming plans.
 
-Two families of measures exist.  The *reference* ones reproduce the
+Two families of measures exist.  The *established* ones reproduce the
 established results bit for bit, including a cosine taken of a latitude's
 degree value as if it were radians; the *corrected* ones use sound geometry.
 Callers pick one explicitly.

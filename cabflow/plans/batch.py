@@ -25,7 +25,7 @@ from cabflow.sources.tables import (read_control_words, read_data_words, read_fa
                                     read_rides, read_text_lines, read_transactions)
 
 # The fixed point used by the distance-to-point report (lon, lat).
-REFERENCE_POINT = (-73.9947, 40.750626)
+FIXED_POINT = (-73.9947, 40.750626)
 # Default origin and span of the bounded fare read.
 FARES_ORIGIN = dt.datetime(2020, 1, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 FARES_SPAN = dt.timedelta(hours=24)
@@ -226,7 +226,7 @@ def trip_distance_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
         "ride_id", distance_km("start_lon", "start_lat", "end_lon", "end_lat", corrected=True).alias("distance"))
 
 
-def distance_to_point(spark: SparkSession, data_dir: str, point: tuple = REFERENCE_POINT) -> DataFrame:
+def distance_to_point(spark: SparkSession, data_dir: str, point: tuple = FIXED_POINT) -> DataFrame:
     """Each event's established distance to a fixed point: from the pick-up
     for START, from the drop-off for END."""
     rides = read_rides(spark, data_dir)

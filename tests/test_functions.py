@@ -58,7 +58,7 @@ def test_distances(spark):
     assert ref[2] is None and cor[2] is None
 
 
-def test_reference_headings_including_signed_zero(spark):
+def test_established_headings_including_signed_zero(spark):
     lat = 40.75
     rows = [(-74.0, lat, -73.9, lat), (-74.0, lat, -74.0, lat - 0.1), (-74.0, lat, -74.1, lat),
             (-74.0, lat, -74.0, lat + 0.1), (-74.0, lat, -74.0, lat)]

@@ -78,7 +78,7 @@ def test_end_events_never_pair_and_a_tie_puts_the_start_first(spark):
     assert [r["ride_id"] for r in joins.rides_with_fares(rs, fs).collect()] == [6]
 
 
-def _pairing_reference(events):
+def _pairing_model(events):
     """Plain-Python pairing: events are (ride, arrival, side, label)."""
     out, slot = [], {}
     for key, _, side, label in sorted(events, key=lambda e: (e[0], e[1], e[2])):
@@ -107,7 +107,7 @@ def test_pairing_matches_a_plain_state_machine(spark, raw):
     f_df = fares_df(spark, fs) if fs else fares_df(spark, [fare(0)]).limit(0)
     got = sorted((r["ride_id"], r["passenger_cnt"], int(r["tip"]))
                  for r in joins.pair_once(r_df.repartition(3), f_df.repartition(2)).collect())
-    assert got == _pairing_reference(events)
+    assert got == _pairing_model(events)
 
 
 def _words(spark, rows):
@@ -130,9 +130,9 @@ def test_suppression_follows_arrival_order(spark):
 def test_suppression_demo_when_control_comes_first(spark):
     keys = ["DROP", "IGNORE"] + [str(i) for i in range(1, 17)]
     control = _words(spark, [(i, k, EPOCH) for i, k in enumerate(keys)])
-    data_keys = [str(i) for i in range(1, 17)] + ["Apache", "DROP", "Flink", "IGNORE"]
+    data_keys = [str(i) for i in range(1, 17)] + ["Alpha", "DROP", "Omega", "IGNORE"]
     data = _words(spark, [(i, k, EPOCH + dt.timedelta(seconds=1)) for i, k in enumerate(data_keys)])
-    assert sorted(r["value"] for r in joins.suppress_blocked(data, control).collect()) == ["Apache", "Flink"]
+    assert sorted(r["value"] for r in joins.suppress_blocked(data, control).collect()) == ["Alpha", "Omega"]
 
 
 def test_adults_and_tokens_from_the_demo_inputs(spark):
