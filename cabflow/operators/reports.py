@@ -41,3 +41,16 @@ def duration_quantiles(rides: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return (d.groupBy("hour").agg(F.count(F.lit(1)).alias("rides"), q.alias("q"))
             .select("hour", "rides", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def shared_cabs(rides: DataFrame) -> DataFrame:
+    """Cabs driven by more than one driver: per ``taxi_id`` the number of
+    distinct drivers and of rides, over each ride's latest START.
+
+    Distinct drivers per cab is a two-level aggregation that combines
+    map-side, so the cab of a very busy driver costs no more than another.
+    """
+    starts = latest_starts(rides).where(F.col("taxi_id").isNotNull())
+    return (starts.groupBy("taxi_id")
+            .agg(F.countDistinct("driver_id").alias("drivers"), F.count(F.lit(1)).alias("rides"))
+            .where(F.col("drivers") >= 2))

@@ -316,6 +316,11 @@ def driver_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.driver_daily_summary(read_rides(spark, data_dir), read_fares(spark, data_dir))
 
 
+def shared_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cabs driven by more than one driver, with driver and ride counts."""
+    return reports.shared_cabs(read_rides(spark, data_dir))
+
+
 def tips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare counts and tipping by payment type."""
     return fare_ops.tips_by_payment_type(read_fares(spark, data_dir))
