@@ -36,13 +36,6 @@ def with_ride_line(rides: DataFrame) -> DataFrame:
     return rides.withColumn("line", ride_line())
 
 
-def own_point_in_box(grid: Grid = CITY):
-    """Predicate: the event's own point (pick-up for START, drop-off for END)
-    lies in the box."""
-    return F.when(F.col("is_start"), geo.in_box("start_lon", "start_lat", grid)).otherwise(
-        geo.in_box("end_lon", "end_lat", grid))
-
-
 def geofence(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     """Keep events whose own location lies in the box; the other end is free."""
     start = F.col("is_start") & geo.box_predicate("start_lon", "start_lat", grid)
@@ -87,11 +80,6 @@ def dedupe(rides: DataFrame) -> DataFrame:
     return rides.dropDuplicates()
 
 
-def with_epoch_millis(rides: DataFrame) -> DataFrame:
-    """Add ``time_ms``: event time in milliseconds since the epoch."""
-    return rides.withColumn("time_ms", F.unix_millis("event_time"))
-
-
 def order_events(spark: SparkSession, rides: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Sort events by time, START before END on a tie, then ride id and
     arrival; add the 1-based position ``pos``.

@@ -31,19 +31,3 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def stream_to_table(df: DataFrame, path: str, checkpoint: str, query_name: str | None = None,
-                    output_mode: str = "append", fmt: str = "parquet", available_now: bool = True):
-    """Start a streaming write of ``df`` into ``path`` with a checkpoint.
-
-    With ``available_now`` the query processes everything present and stops,
-    so the same job serves scheduled catch-up runs and continuous runs.
-    """
-    writer = (df.writeStream.format(fmt).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).option("path", path))
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cabflow import schemas
 from cabflow.functions import geo
 from cabflow.functions.text import ride_line
-from cabflow.operators import rides as ride_ops
+from cabflow.operators import records, rides as ride_ops
 from cabflow.session import run_dir, ship_package
 from cabflow.sources.tables import stream_files, stream_table
 from cabflow.streaming import markers, stateful
@@ -88,7 +88,7 @@ def fraud_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Append one alert (the account id) per transaction to the alerts table."""
     out = out_dir or run_dir(spark, "fraud_alert_stream")
     txns = _source(spark, data_dir, "account_transactions", transactions_folder, max_files_per_trigger)
-    alerts = txns.select(F.col("account_id").alias("id"))
+    alerts = records.account_alerts(txns)
     _await(_file_sink(alerts, f"{out}/alerts", f"{out}/checkpoints/alerts"))
     return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
 
