@@ -1,27 +1,28 @@
-"""Models over rides: pick-up clusters, tip and duration regressors.
-
-All training runs on Spark MLlib (distributed k-means and gradient-boosted
-trees), fed by the same trip tables the reports use.  Examples are complete
-rides: latest START and END of a ride plus its latest fare.  Models train
-on rides that start before a cut-off time and predict the rest, so the
-evaluation is a held-out, later period.
+"""Models over rides: pick-up clusters, tip and duration predictors.
+
+Clustering runs on Spark MLlib's distributed k-means.  Tips and durations
+are predicted by binned medians: the training median of the most specific
+feature bin with enough rides, which is the constant that minimises mean
+absolute error within a bin.  Examples are complete rides: latest START and
+END of a ride plus its latest fare.  Models learn from rides that start
+before a cut-off time and predict the rest, so evaluation is on a held-out,
+later period.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions import geo
-from cabflow.functions.time import seconds_between, utc_hour_of_day
+from cabflow.functions.time import seconds_between
 from cabflow.operators.cells import route_trips
 from cabflow.operators.fares import latest_fares, normalized_payment_type
+from cabflow.operators.joins import checked_broadcast
 from cabflow.operators.rides import latest_events
 
 SPLIT_TIME = dt.datetime(2020, 1, 22, tzinfo=dt.timezone.utc)
@@ -50,78 +51,89 @@ def pickup_clusters(rides: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
 
 
 def complete_rides(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """Complete rides with their latest fare and model features.
+    """Complete rides with their latest fare and model inputs.
 
-    Columns: ride_id, start_time, minutes (label for durations), tip (label
-    for tips), coordinates, passenger count, start hour, pick-up grid row and
-    column, planar distance, payment type and tolls.  Null or NaN inputs are
-    flagged rather than dropped so every ride can be scored.
+    Columns: ride_id, start_time, minutes (duration label), tip (tip label),
+    ``usable`` (all four coordinates present and not NaN), ``f_distance``
+    (planar km between the endpoints, -1 when unusable) and ``f_payment``
+    (normalised payment type, ``NULL`` when missing).
     """
     ev = latest_events(rides).where(F.col("s").isNotNull() & F.col("e").isNotNull())
     ev = ev.select(
         "ride_id",
         F.col("s.event_time").alias("start_time"),
         (seconds_between(F.col("s.event_time"), F.col("e.event_time")) / 60.0).alias("minutes"),
-        *[F.col(f"s.{c}").alias(c) for c in ("start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt")],
+        *[F.col(f"s.{c}").alias(c) for c in ("start_lon", "start_lat", "end_lon", "end_lat")],
     )
-    f = latest_fares(fares).select("ride_id", "tip", "tolls", "payment_type")
+    f = latest_fares(fares).select("ride_id", "tip", "payment_type")
     j = ev.join(f, "ride_id", "inner")
     usable = geo.usable_point("start_lon", "start_lat") & geo.usable_point("end_lon", "end_lat")
-
-    def num(c, default=-1.0):
-        col = F.col(c).cast("double")
-        return F.when(col.isNull() | F.isnan(col), F.lit(default)).otherwise(col)
-
     return j.select(
         "ride_id", "start_time", "minutes", F.col("tip").cast("double").alias("tip"),
         usable.alias("usable"),
-        num("start_lon", 0.0).alias("f_start_lon"), num("start_lat", 0.0).alias("f_start_lat"),
-        num("end_lon", 0.0).alias("f_end_lon"), num("end_lat", 0.0).alias("f_end_lat"),
-        num("passenger_cnt").alias("f_passengers"),
-        utc_hour_of_day("start_time").cast("double").alias("f_hour"),
-        F.coalesce(geo.grid_x("start_lon").cast("double"), F.lit(-1.0)).alias("f_cell_x"),
-        F.coalesce(geo.grid_y("start_lat").cast("double"), F.lit(-1.0)).alias("f_cell_y"),
         F.coalesce(geo.distance_km("start_lon", "start_lat", "end_lon", "end_lat", corrected=True),
                    F.lit(-1.0)).alias("f_distance"),
-        num("tolls").alias("f_tolls"),
         F.coalesce(normalized_payment_type(), F.lit("NULL")).alias("f_payment"),
     )
 
 
-def _fit_predict(examples: DataFrame, label: str, features: list[str], categorical: list[str],
-                 out_col: str, split_time: dt.datetime, seed: int) -> DataFrame:
+def binned_median_model(train: DataFrame, score: DataFrame, label: str, levels: list[list[str]],
+                        out_col: str, min_count: int = 20, accuracy: int = 10_000) -> DataFrame:
+    """Predict the median label of the most specific bin with enough data.
+
+    ``levels`` lists bin key sets from the most to the least specific; each
+    scored row takes the training median of the first level whose bin holds
+    at least ``min_count`` training rows, else the overall training median.
+    The median minimises mean absolute error, so within a bin no other
+    constant does better.  Medians come from ``percentile_approx`` sketches
+    that combine map-side; the per-bin tables are small (one row per bin of
+    a fixed grid) and are joined after a size check.
+    """
+    overall = train.agg(F.percentile_approx(label, 0.5, accuracy)).first()[0]
+    scored = score
+    picks = []
+    for i, keys in enumerate(levels):
+        stats = (train.groupBy(*keys)
+                 .agg(F.percentile_approx(label, 0.5, accuracy).alias(f"_m{i}"), F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") >= min_count).drop("_n"))
+        scored = scored.join(checked_broadcast(stats), keys, "left")
+        picks.append(F.col(f"_m{i}"))
+    fallback = F.lit(float(overall) if overall is not None else 0.0)
+    return scored.select("ride_id", F.coalesce(*picks, fallback).cast("double").alias(out_col))
+
+
+def _split(examples: DataFrame, label: str, split_time: dt.datetime):
     train = examples.where((F.col("start_time") < F.lit(split_time)) & F.col(label).isNotNull())
-    test = examples.where(F.col("start_time") >= F.lit(split_time))
-    stages = []
-    encoded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
-        encoded.append(f"{c}_vec")
-    stages.append(VectorAssembler(inputCols=features + encoded, outputCol="features"))
-    stages.append(GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                               lossType="absolute", maxIter=40, maxDepth=5, seed=seed))
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(test).select("ride_id", F.col("prediction").cast("double").alias(out_col))
-
-
-def tip_model(rides: DataFrame, fares: DataFrame, split_time: dt.datetime = SPLIT_TIME,
-              seed: int = 11) -> DataFrame:
-    """Predict each later ride's tip from duration, distance, passengers,
-    hour, pick-up cell, payment type and tolls (gradient-boosted trees with
-    absolute loss).  Returns ``ride_id, predicted_tip`` for rides starting at
-    or after ``split_time``."""
+    score = examples.where(F.col("start_time") >= F.lit(split_time))
+    return train, score
+
+
+def tip_model(rides: DataFrame, fares: DataFrame, split_time: dt.datetime = SPLIT_TIME) -> DataFrame:
+    """Predict each later ride's tip (rides starting at or after ``split_time``).
+
+    Bins by payment type and duration (10-minute bins), then payment type
+    alone; tips are learnt from rides that started earlier.  Neither the tip
+    nor the total is a feature.  Returns ``ride_id, predicted_tip``.
+    """
     ex = complete_rides(rides, fares).withColumn(
-        "f_minutes", F.coalesce(F.col("minutes"), F.lit(-1.0)))
-    feats = ["f_minutes", "f_distance", "f_passengers", "f_hour", "f_cell_x", "f_cell_y", "f_tolls"]
-    return _fit_predict(ex, "tip", feats, ["f_payment"], "predicted_tip", split_time, seed)
+        "f_minutes_bin", F.floor(F.col("minutes") / 10).cast("long"))
+    train, score = _split(ex, "tip", split_time)
+    return binned_median_model(train, score, "tip", [["f_payment", "f_minutes_bin"], ["f_payment"]],
+                               "predicted_tip")
 
 
-def duration_model(rides: DataFrame, fares: DataFrame, split_time: dt.datetime = SPLIT_TIME,
-                   seed: int = 13) -> DataFrame:
+def duration_model(rides: DataFrame, fares: DataFrame, split_time: dt.datetime = SPLIT_TIME) -> DataFrame:
     """Predict each later ride's duration in minutes from its pick-up and
-    drop-off points, start hour and passenger count (gradient-boosted trees
-    with absolute loss).  Only rides with usable coordinates take part."""
-    ex = complete_rides(rides, fares).where(F.col("usable"))
-    feats = ["f_start_lon", "f_start_lat", "f_end_lon", "f_end_lat", "f_distance", "f_hour", "f_passengers"]
-    return _fit_predict(ex, "minutes", feats, [], "predicted_minutes", split_time, seed)
+    drop-off points: the planar distance between them, binned at 0.25, 1
+    and 5 km.  Only rides with usable coordinates take part; durations are
+    learnt from rides that started before ``split_time``.  Returns
+    ``ride_id, predicted_minutes``.
+    """
+    ex = complete_rides(rides, fares).where(F.col("usable")).withColumns({
+        "f_km_fine": F.floor(F.col("f_distance") / 0.25).cast("long"),
+        "f_km_mid": F.floor(F.col("f_distance")).cast("long"),
+        "f_km_coarse": F.floor(F.col("f_distance") / 5).cast("long"),
+    })
+    train, score = _split(ex, "minutes", split_time)
+    return binned_median_model(train, score, "minutes", [["f_km_fine"], ["f_km_mid"], ["f_km_coarse"]],
+                               "predicted_minutes")
