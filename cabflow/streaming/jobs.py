@@ -95,24 +95,37 @@ def fraud_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def rides_with_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             rides_folder: str | None = None, fares_folder: str | None = None,
+                            state_bound: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream-stream inner join of START events and fares on ``ride_id``,
     whichever arrives first.
 
-    No row is dropped as late, so both sides stay in the join state; size
-    the state store (RocksDB) for the retained feed.
+    By default no row is dropped as late, so both sides stay in the join
+    state for ever; size the state store (RocksDB) for the retained feed.
+    With ``state_bound`` (say ``"36 hours"``) a START and a fare only meet
+    when they arrive within that span of each other: both sides get an
+    arrival-time watermark and Spark evicts rows the other side can no
+    longer reach, which bounds the state.  The span must exceed the longest
+    gap between a START and its fares' arrivals (corrections included).
     """
     out = out_dir or run_dir(spark, "rides_with_fares_stream")
     rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
     fares = _source(spark, data_dir, "taxi_fares", fares_folder, max_files_per_trigger)
+    if state_bound:
+        rides = rides.withWatermark("ingest_time", state_bound)
+        fares = fares.withWatermark("ingest_time", state_bound)
     starts = rides.where(F.col("is_start"))
     fare_side = fares.select(
         F.col("ride_id").alias("f_ride_id"),
         F.col("taxi_id").alias("fare_taxi_id"), F.col("driver_id").alias("fare_driver_id"),
         "start_time", "payment_type", "tip", "tolls", "total_fare",
         F.col("ingest_time").alias("fare_ingest_time"))
-    pairs = starts.join(fare_side, starts["ride_id"] == fare_side["f_ride_id"], "inner").select(
-        *schemas.PAIR_COLUMNS)
+    condition = starts["ride_id"] == fare_side["f_ride_id"]
+    if state_bound:
+        span = F.expr(f"INTERVAL {state_bound}")
+        condition = condition & fare_side["fare_ingest_time"].between(
+            starts["ingest_time"] - span, starts["ingest_time"] + span)
+    pairs = starts.join(fare_side, condition, "inner").select(*schemas.PAIR_COLUMNS)
     _await(_file_sink(pairs, f"{out}/pairs", f"{out}/checkpoints/pairs"))
     return spark.read.schema(pairs.schema).parquet(f"{out}/pairs")
 

@@ -127,3 +127,12 @@ def _cell_windows_batch(spark, data_dir):
             .groupBy("window_start", "cell")
             .agg(F.countDistinct(F.when(F.col("is_start"), F.col("ride_id"))).alias("pickups"),
                  F.countDistinct(F.when(~F.col("is_start"), F.col("ride_id"))).alias("dropoffs")))
+
+
+def test_bounded_join_state_equals_batch_when_the_bound_covers_the_feed(spark, sf_tiny):
+    rides, r_parts = _feed(sf_tiny, "taxi_rides", _cuts(), 3)
+    fares, f_parts = _feed(sf_tiny, "taxi_fares", _cuts(), 3)
+    out = tempfile.mkdtemp(prefix="out-")
+    got = jobs.rides_with_fares_stream(spark, sf_tiny, out_dir=out, rides_folder=rides, fares_folder=fares,
+                                       state_bound="40 hours", max_files_per_trigger=1)
+    _same(got, batch.rides_with_fares(spark, sf_tiny))
