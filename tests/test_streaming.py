@@ -136,3 +136,12 @@ def test_bounded_join_state_equals_batch_when_the_bound_covers_the_feed(spark, s
     got = jobs.rides_with_fares_stream(spark, sf_tiny, out_dir=out, rides_folder=rides, fares_folder=fares,
                                        state_bound="40 hours", max_files_per_trigger=1)
     _same(got, batch.rides_with_fares(spark, sf_tiny))
+
+
+@pytest.mark.parametrize("job,batch_job", [("control_suppression_stream", "control_suppression_job"),
+                                           ("ride_cleansing_stream", "ride_cleansing_job"),
+                                           ("rides_with_fares_stream", "rides_with_fares")])
+def test_streams_equal_batch_on_odd_rows(spark, odd_dir, job, batch_job):
+    got = getattr(jobs, job)(spark, odd_dir, out_dir=tempfile.mkdtemp(prefix="out-"))
+    expected = getattr(batch, batch_job)(spark, odd_dir)
+    _same(got.select(*expected.columns), expected)
