@@ -46,8 +46,11 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
     ``observe`` in the same job.
     """
     shared_dir(spark)  # checkpoints below go to the shared folder
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.checkpoint(eager=True)
+    # Partition counts follow the data, not the session default: about two
+    # million transitions and half a million nodes per partition keep every
+    # iteration's task count proportional to the work.
+    parts = partitions or max(1, -(-edges.count() // 2_000_000))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     trans = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
              .repartition(parts, "dst").persist(StorageLevel.MEMORY_AND_DISK))
@@ -60,6 +63,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
     if n == 0:
         trans.unpersist()
         return nodes.select("node", F.lit(0.0).alias("rank"))
+    vector_parts = max(1, -(-n // 500_000))
+    nodes = nodes.coalesce(vector_parts)
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = nodes.where(~F.col("has_out")).count() / n
     for _ in range(max_iter):
@@ -74,6 +79,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
                  .observe(stats, F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
                           F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"))
                  .select("node", "has_out", "rank")
+                 .coalesce(vector_parts)
                  .checkpoint(eager=True))
         measured = stats.get
         dangling = measured.get("dangling") or 0.0
