@@ -49,9 +49,26 @@ def _await(*queries) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", mode: str = "append"):
-    return (df.writeStream.format(fmt).outputMode(mode).option("path", path)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def state_partitions_default(spark: SparkSession) -> int:
+    """State partitions for a new stream: one per core of the cluster."""
+    return max(1, int(spark.sparkContext.defaultParallelism))
+
+
+def _file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", mode: str = "append",
+               state_partitions: int | None = None):
+    """Start a file-sink query.  A new query's state partitioning is fixed at
+    its first run and kept in the checkpoint; it is set to
+    ``state_partitions`` (default: one per core) for the start only, and the
+    session setting is restored right after."""
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or state_partitions_default(spark)))
+    try:
+        return (df.writeStream.format(fmt).outputMode(mode).option("path", path)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, previous)
 
 
 def _marked(spark: SparkSession, stream: DataFrame, out: str, name: str, time_col: str,
@@ -182,7 +199,7 @@ def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         F.unix_micros("start_time").alias("start_time"), "payment_type", fl("tip").alias("tip"),
         fl("tolls").alias("tolls"), fl("total_fare").alias("total_fare"),
         F.unix_micros("ingest_time").alias("fare_ingest_time"), F.col("ingest_time").alias("clock"))
-    n = buckets or stateful.bucket_count_default(spark)
+    n = buckets or 4 * state_partitions_default(spark)
     tagged = ride_rows.unionByName(fare_rows).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(n)))
     pairs = tagged.groupBy("bucket").applyInPandasWithState(
         stateful.pair_bucket, stateful.PAIR_OUTPUT_SCHEMA, stateful.STATE_SCHEMA,
@@ -252,7 +269,7 @@ def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | N
         F.unix_micros("event_time").alias("event_us"), F.col("ingest_time").alias("clock"))
     machine = stateful.long_ride_bucket(limit_minutes * 60_000_000, open_hours * HOUR_US,
                                         retention_days * 24 * HOUR_US)
-    n = buckets or stateful.bucket_count_default(spark)
+    n = buckets or 4 * state_partitions_default(spark)
     alerts = events.withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(n))).groupBy(
         "bucket").applyInPandasWithState(
         machine, stateful.LONG_OUTPUT_SCHEMA, stateful.STATE_SCHEMA, "append", "EventTimeTimeout"

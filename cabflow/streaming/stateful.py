@@ -41,11 +41,6 @@ PAIR_OUTPUT_SCHEMA = (
 LONG_OUTPUT_SCHEMA = "ride_id long, start_us long, end_us long"
 
 
-def bucket_count_default(spark) -> int:
-    """Default number of hash buckets: a few per shuffle partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _clock_us(state) -> int:
     wm = state.getCurrentWatermarkMs()
     return (wm if wm is not None and wm > 0 else 0) * 1000
