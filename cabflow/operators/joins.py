@@ -114,10 +114,12 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def ride_struct_type(rides: DataFrame):
+    """The struct type of a ride event row (used for typed null placeholders)."""
     return rides.select(F.struct(*[F.col(c) for c in RIDE_COLUMNS]).alias("r")).schema["r"].dataType
 
 
 def fare_struct_type(fares: DataFrame):
+    """The struct type of a fare row (used for typed null placeholders)."""
     return fares.select(F.struct(*[F.col(c) for c in FARE_COLUMNS]).alias("f")).schema["f"].dataType
 
 
