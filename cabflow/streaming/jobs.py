@@ -86,13 +86,14 @@ def _marked(spark: SparkSession, stream: DataFrame, out: str, name: str, time_co
 # ------------------------------------------------------------------ stateless
 
 def ride_cleansing_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          rides_folder: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                          rides_folder: str | None = None, max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Continuously keep ride events with both ends in the box; append their
     text lines to ``lines/`` and the rows to ``rows/``.  No row is held back."""
     out = out_dir or run_dir(spark, "ride_cleansing_stream")
     rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
     kept = ride_ops.cleanse(rides).withColumn("line", ride_line())
-    q_rows = _file_sink(kept, f"{out}/rows", f"{out}/checkpoints/rows")
+    q_rows = _file_sink(kept, f"{out}/rows", f"{out}/checkpoints/rows", state_partitions=state_partitions)
     q_lines = _file_sink(kept.select(F.col("line").alias("value")), f"{out}/lines",
                          f"{out}/checkpoints/lines", fmt="text")
     _await(q_rows, q_lines)
@@ -101,19 +102,21 @@ def ride_cleansing_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def fraud_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        transactions_folder: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Append one alert (the account id) per transaction to the alerts table."""
     out = out_dir or run_dir(spark, "fraud_alert_stream")
     txns = _source(spark, data_dir, "account_transactions", transactions_folder, max_files_per_trigger)
     alerts = records.account_alerts(txns)
-    _await(_file_sink(alerts, f"{out}/alerts", f"{out}/checkpoints/alerts"))
+    _await(_file_sink(alerts, f"{out}/alerts", f"{out}/checkpoints/alerts", state_partitions=state_partitions))
     return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
 
 
 def rides_with_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             rides_folder: str | None = None, fares_folder: str | None = None,
                             state_bound: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Stream-stream inner join of START events and fares on ``ride_id``,
     whichever arrives first.
 
@@ -143,7 +146,7 @@ def rides_with_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | N
         condition = condition & fare_side["fare_ingest_time"].between(
             starts["ingest_time"] - span, starts["ingest_time"] + span)
     pairs = starts.join(fare_side, condition, "inner").select(*schemas.PAIR_COLUMNS)
-    _await(_file_sink(pairs, f"{out}/pairs", f"{out}/checkpoints/pairs"))
+    _await(_file_sink(pairs, f"{out}/pairs", f"{out}/checkpoints/pairs", state_partitions=state_partitions))
     return spark.read.schema(pairs.schema).parquet(f"{out}/pairs")
 
 
@@ -157,7 +160,8 @@ def _arrival_clock(df: DataFrame) -> DataFrame:
 def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            close: bool = True, rides_folder: str | None = None,
                            fares_folder: str | None = None, buckets: int | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Pair START events with fares as a stateful stream, one waiting record
     per ride, freeing a ride's state as soon as it pairs.
 
@@ -199,7 +203,7 @@ def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         F.unix_micros("start_time").alias("start_time"), "payment_type", fl("tip").alias("tip"),
         fl("tolls").alias("tolls"), fl("total_fare").alias("total_fare"),
         F.unix_micros("ingest_time").alias("fare_ingest_time"), F.col("ingest_time").alias("clock"))
-    n = buckets or 4 * state_partitions_default(spark)
+    n = buckets or 4 * (state_partitions or state_partitions_default(spark))
     tagged = ride_rows.unionByName(fare_rows).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(n)))
     pairs = tagged.groupBy("bucket").applyInPandasWithState(
         stateful.pair_bucket, stateful.PAIR_OUTPUT_SCHEMA, stateful.STATE_SCHEMA,
@@ -213,14 +217,15 @@ def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         ts("start_time").alias("start_time"), "payment_type",
         *[F.col(c).cast("float").alias(c) for c in ("tip", "tolls", "total_fare")],
         ts("fare_ingest_time").alias("fare_ingest_time"))
-    _await(_file_sink(result, f"{out}/pairs", f"{out}/checkpoints/pairs"))
+    _await(_file_sink(result, f"{out}/pairs", f"{out}/checkpoints/pairs", state_partitions=state_partitions))
     return spark.read.schema(result.schema).parquet(f"{out}/pairs")
 
 
 def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                close: bool = True, data_folder: str | None = None,
                                control_folder: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Continuously pass data keys unless a control record of the same key
     arrived at or before them; the blocking control records live in the
     checkpointed join state.
@@ -246,14 +251,16 @@ def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str
         (data["value"] == blocks["c_value"]) & (blocks["c_ingest_time"] <= data["ingest_time"]),
         "left_outer")
     survivors = joined.where(F.col("c_value").isNull()).select("seq", "value", "ingest_time")
-    _await(_file_sink(survivors, f"{out}/survivors", f"{out}/checkpoints/survivors"))
+    _await(_file_sink(survivors, f"{out}/survivors", f"{out}/checkpoints/survivors",
+                      state_partitions=state_partitions))
     return spark.read.schema(survivors.schema).parquet(f"{out}/survivors")
 
 
 def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             close: bool = True, limit_minutes: int = 120, open_hours: int = 48,
                             retention_days: int = 7, rides_folder: str | None = None,
-                            buckets: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                            buckets: int | None = None, max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Continuously alert on rides longer than ``limit_minutes`` or with no END.
 
     A ride with both events is decided as soon as both have arrived; a ride
@@ -269,13 +276,13 @@ def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | N
         F.unix_micros("event_time").alias("event_us"), F.col("ingest_time").alias("clock"))
     machine = stateful.long_ride_bucket(limit_minutes * 60_000_000, open_hours * HOUR_US,
                                         retention_days * 24 * HOUR_US)
-    n = buckets or 4 * state_partitions_default(spark)
+    n = buckets or 4 * (state_partitions or state_partitions_default(spark))
     alerts = events.withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(n))).groupBy(
         "bucket").applyInPandasWithState(
         machine, stateful.LONG_OUTPUT_SCHEMA, stateful.STATE_SCHEMA, "append", "EventTimeTimeout"
     ).select("ride_id", F.timestamp_micros("start_us").alias("start_time"),
              F.timestamp_micros("end_us").alias("end_time"))
-    _await(_file_sink(alerts, f"{out}/alerts", f"{out}/checkpoints/alerts"))
+    _await(_file_sink(alerts, f"{out}/alerts", f"{out}/checkpoints/alerts", state_partitions=state_partitions))
     return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
 
 
@@ -284,7 +291,8 @@ def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 def cell_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           close: bool = True, window_minutes: int = 15, lateness: str = "12 hours",
                           rides_folder: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Pick-ups and drop-offs per grid cell in event-time windows, appended
     as each window closes.
 
@@ -308,13 +316,14 @@ def cell_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
     result = counts.select(F.col("w.start").alias("window_start"), "cell",
                            F.col("pickups").cast("long").alias("pickups"),
                            F.col("dropoffs").cast("long").alias("dropoffs"))
-    _await(_file_sink(result, f"{out}/windows", f"{out}/checkpoints/windows"))
+    _await(_file_sink(result, f"{out}/windows", f"{out}/checkpoints/windows", state_partitions=state_partitions))
     return spark.read.schema(result.schema).parquet(f"{out}/windows")
 
 
 def hourly_tips_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        close: bool = True, lateness: str = "48 hours", fares_folder: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Each hour's top-tipped driver from the fare stream, appended as each
     hour closes.
 
@@ -337,5 +346,5 @@ def hourly_tips_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
             .agg(F.max(F.struct("total_tips", (-F.col("driver_id")).alias("neg_driver"))).alias("b")))
     result = best.select(F.col("w.start").alias("hour_start"), (-F.col("b.neg_driver")).alias("driver_id"),
                          F.col("b.total_tips").alias("total_tips"))
-    _await(_file_sink(result, f"{out}/hours", f"{out}/checkpoints/hours"))
+    _await(_file_sink(result, f"{out}/hours", f"{out}/checkpoints/hours", state_partitions=state_partitions))
     return spark.read.schema(result.schema).parquet(f"{out}/hours")
