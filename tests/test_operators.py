@@ -256,3 +256,13 @@ def test_sessions_match_a_plain_model(spark, raw, bucket_hours):
                    (base + dt.timedelta(minutes=s[-1][0])).replace(tzinfo=None), len({i for _, i in s}))
                   for d, s in expected)
     assert got == want
+
+
+def test_join_results_do_not_depend_on_the_broadcast_check(spark, sf_small):
+    from cabflow.sources.tables import read_control_words, read_data_words
+    data, control = read_data_words(spark, sf_small), read_control_words(spark, sf_small)
+    for op in (joins.suppress_blocked, joins.suppress_fixed_list, joins.blocked_key_registry):
+        broadcast = op(data, control)
+        shuffled = op(data, control, max_broadcast_rows=0)
+        assert broadcast.count() == shuffled.count()
+        assert broadcast.exceptAll(shuffled).count() == 0
