@@ -15,8 +15,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cabflow.session import local_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -24,6 +22,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from cabflow.session import local_session
     scratch = tempfile.mkdtemp(prefix="run-")
     session = local_session(app_name="cabflow-tests", checkpoint_dir=os.path.join(scratch, "shared"))
     yield session
