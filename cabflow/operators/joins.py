@@ -66,8 +66,9 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
     Equivalent window form: a new run starts wherever a record has the same
     side as the one before it; inside a run sides alternate and rows 0-1,
-    2-3, ... pair up.  One window per ride over the tagged union, so all
-    steps share a single shuffle and sort.
+    2-3, ... pair up.  Exact copies are first collapsed map-side (at most two
+    survive, which changes nothing); then one window per ride over the
+    tagged union computes every step with a single sort.
     """
     ride_struct = F.struct(*[F.col(c) for c in RIDE_COLUMNS])
     fare_struct = F.struct(*[F.col(c) for c in FARE_COLUMNS])
