@@ -266,3 +266,13 @@ def test_join_results_do_not_depend_on_the_broadcast_check(spark, sf_small):
         shuffled = op(data, control, max_broadcast_rows=0)
         assert broadcast.count() == shuffled.count()
         assert broadcast.exceptAll(shuffled).count() == 0
+
+
+def test_order_splits_a_group_of_identical_rows(spark):
+    rs = rides_df(spark, [ride(1)] * 3000 + [ride(2, t=EPOCH + dt.timedelta(seconds=1))])
+    out = ride_ops.order_events(spark, rs.repartition(4), num_partitions=4)
+    per_partition = out.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()
+    assert len(per_partition) > 1 and max(r["count"] for r in per_partition) < 3000
+    stats = out.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
+    assert tuple(stats) == (1, 3001, 3001)
+    assert out.where(F.col("ride_id") == 2).first()["pos"] == 3001
