@@ -276,3 +276,22 @@ def test_order_splits_a_group_of_identical_rows(spark):
     stats = out.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
     assert tuple(stats) == (1, 3001, 3001)
     assert out.where(F.col("ride_id") == 2).first()["pos"] == 3001
+
+
+def test_ingest_splits_every_row_into_table_or_quarantine(spark, odd_dir):
+    import tempfile
+    from cabflow.plans import batch
+    for job, table, bad in (
+            (batch.ingest_ride_events, "taxi_rides",
+             "start_lon IS NULL OR isnan(start_lon) OR start_lat IS NULL OR isnan(start_lat) OR "
+             "end_lon IS NULL OR isnan(end_lon) OR end_lat IS NULL OR isnan(end_lat)"),
+            (batch.ingest_fares, "taxi_fares",
+             "tip IS NULL OR isnan(tip) OR tolls IS NULL OR isnan(tolls) OR "
+             "total_fare IS NULL OR isnan(total_fare)")):
+        out = tempfile.mkdtemp(prefix="ingest-")
+        kept = job(spark, odd_dir, out_dir=out)
+        quarantine = spark.read.parquet(f"{out}/quarantine")
+        raw = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        assert kept.count() + quarantine.count() == raw.count()
+        assert quarantine.exceptAll(raw.where(bad)).count() == 0
+        assert raw.where(bad).exceptAll(quarantine).count() == 0
