@@ -96,7 +96,8 @@ def parse_arc(archives: DataFrame, rank_field: str | None, payloads: bool = True
                     if held >= BATCH_BYTES:
                         yield pd.DataFrame(rows, columns=columns)
                         rows, held = [], 0
-                yield pd.DataFrame(rows, columns=columns)
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns)
 
     columns = [field.split()[0] for field in RECORD.split(", ")]
     return archives.select("path", "content").mapInPandas(parse, RECORD)
@@ -197,7 +198,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     if len(rows) == 4096:
                         yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
                         rows = []
-            yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
+            if rows:
+                yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
 
     files = spark.read.parquet(f"{folder}/files").select("path")
     return files.repartition(max(1, files.count())).mapInPandas(

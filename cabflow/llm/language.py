@@ -172,7 +172,8 @@ def train_filters(labelled: DataFrame, text: str = "text", lang: str = "lang", k
             for name, texts in batch.groupby("lang")["text"]:
                 for owners, pieces in _segments(texts):
                     grams, uses = np.unique(_grams(owners, pieces)[0], return_counts=True)
-                    yield pd.DataFrame({"lang": name, "gram": grams.view(np.int64), "uses": uses})
+                    if len(grams):
+                        yield pd.DataFrame({"lang": name, "gram": grams.view(np.int64), "uses": uses})
 
     uses = (sample.mapInPandas(count_grams, "lang string, gram long, uses long")
             .groupBy("gram", "lang").agg(F.sum("uses").alias("uses")))

@@ -96,7 +96,8 @@ def build_matcher(files: DataFrame, text: str = "text", notices: dict[str, list[
             for value in batch["text"]:
                 uses[""] += 1
                 uses.update(vocabulary.intersection(w.strip(".,;:") for w in set((value or "").lower().split())))
-        yield pd.DataFrame({"term": list(uses), "texts": list(uses.values())})
+        if uses:
+            yield pd.DataFrame({"term": list(uses), "texts": list(uses.values())})
 
     counted = (files.select(F.col(text).alias("text")).mapInPandas(count, "term string, texts long")
                .groupBy("term").agg(F.sum("texts").alias("texts")).collect())

@@ -15,7 +15,8 @@ from cabflow.llm.queries import read, question_items, training_part, written_tok
 from cabflow.session import run_dir
 from cabflow.sources.sinks import materialize
 
-LEAST_SHARE = 0.25          # least share of a text's n-grams that its language knows
+LEAST_SHARE = 0.1           # least share of a text's n-grams that its language knows
+SHORT = 20                  # characters below which that share says little
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     filters = language.train_filters(training_part(docs))
     judged = docs.withColumn("_judged", language.identify(filters, spark, F.col("text")))
     return judged.where((F.col("_judged.lang_pred") != language.UNKNOWN)
-                        & (F.col("_judged.score") >= LEAST_SHARE)).select(*docs.columns)
+                        & ((F.col("_judged.score") >= LEAST_SHARE) | (F.length("text") < SHORT))).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
