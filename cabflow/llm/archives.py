@@ -141,6 +141,7 @@ def convert_archives(spark: SparkSession, archives: DataFrame, folder: str, rank
     payload is moved once.  No record gives no file.
     """
     keys = parse_arc(archives, rank_field, payloads=False).where(F.col("payload_bytes") >= least_bytes)
+    keys = materialize(spark, keys.drop("head", "payload"), f"{folder}/keys")
     chosen = keys.groupBy("digest").agg(F.max(F.struct("rank", "record_id", "url", "date")).alias("to"),
                                         F.count("*").alias("copies")).where("copies > 1")
     revisits = (keys.select("record_id", "digest").join(chosen, "digest").where("record_id <> to.record_id")

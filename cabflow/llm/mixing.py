@@ -26,7 +26,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1 << 20      # about 130 million words
 TASK_SLOTS = 1 << 19
-BUCKET_DOCS = 20_000        # documents whose words one task lays end to end
+BUCKET_DOCS = 5_000        # documents whose words one task lays end to end
 
 
 @dataclass(frozen=True)
