@@ -34,7 +34,7 @@ def pickups_per_cell(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     return pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("pickups"))
 
 
-def distinct_drivers_per_cell(rides: DataFrame, rsd: float = 0.02, grid: Grid = CITY) -> DataFrame:
+def distinct_drivers_per_cell(rides: DataFrame, rsd: float = 0.01, grid: Grid = CITY) -> DataFrame:
     """HyperLogLog++ estimate of distinct drivers picking up in each cell."""
     return (cleansed_starts(rides, grid).groupBy(F.col("start_cell").alias("cell"))
             .agg(F.approx_count_distinct("driver_id", rsd).alias("drivers")))
@@ -49,7 +49,7 @@ def cell_centers(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
 
 def route_trips(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     """One trip per ride for routing: its latest-arriving cleansed START."""
-    return latest_starts(cleanse(rides, grid))
+    return latest_starts(cleanse(rides, grid), ["start_lon", "start_lat", "end_lon", "end_lat"])
 
 
 def _explode_route(trips: DataFrame, route) -> DataFrame:

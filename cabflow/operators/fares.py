@@ -18,15 +18,17 @@ from cabflow.functions.time import hour_start
 from cabflow.schemas import FARE_COLUMNS
 
 
-def latest_fares(fares: DataFrame) -> DataFrame:
-    """One fare per ride: the row with the greatest ``ingest_time``.
+def latest_fares(fares: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One fare per ride: the row with the greatest ``ingest_time``, with
+    ``ride_id`` and ``columns`` (default: all others), which alone are read and
+    shuffled.  Rows that tie are ordered by their content.
 
     Keeps the grouping column as ``ride_id``, so later joins on the ride
     reuse this aggregation's partitioning instead of shuffling again.
     """
-    rest = [c for c in FARE_COLUMNS if c != "ride_id"]
-    row = F.struct(*[F.col(c) for c in rest])
-    return (fares.groupBy("ride_id").agg(F.max_by(row, F.col("ingest_time")).alias("f"))
+    rest = columns or [c for c in FARE_COLUMNS if c != "ride_id"]
+    order = F.struct("ingest_time", F.xxhash64(*rest))
+    return (fares.groupBy("ride_id").agg(F.max_by(F.struct(*rest), order).alias("f"))
             .select("ride_id", *[F.col(f"f.{c}").alias(c) for c in rest]))
 
 
@@ -66,7 +68,7 @@ def usable_money():
 
 def driver_hourly_tips(fares: DataFrame) -> DataFrame:
     """Each driver's fare count and tip sum per UTC hour of ride start."""
-    f = latest_fares(fares)
+    f = latest_fares(fares, ["driver_id", "start_time", "tip"])
     return (f.groupBy("driver_id", hour_start("start_time").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("fares"), F.sum(F.col("tip").cast("double")).alias("total_tips")))
 
@@ -95,7 +97,7 @@ def normalized_payment_type():
 
 def tips_by_payment_type(fares: DataFrame) -> DataFrame:
     """Fare count, tip sum and mean tip per normalised payment type."""
-    f = latest_fares(fares)
+    f = latest_fares(fares, ["payment_type", "tip"])
     tip = F.col("tip").cast("double")
     return (f.groupBy(normalized_payment_type().alias("payment_type"))
             .agg(F.count(F.lit(1)).alias("fares"), F.sum(tip).alias("total_tips"), F.avg(tip).alias("avg_tip")))

@@ -22,7 +22,7 @@ from cabflow.session import shared_dir
 def cell_flow_edges(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     """Weighted edges ``src -> dst`` between start and end cells of cleansed
     trips (one trip per ride, its latest-arriving START); self-loops kept."""
-    trips = latest_starts(cleanse(rides, grid))
+    trips = latest_starts(cleanse(rides, grid), ["start_lon", "start_lat", "end_lon", "end_lat"])
     return (trips.select(geo.cell_of("start_lon", "start_lat", grid).alias("src"),
                          geo.cell_of("end_lon", "end_lat", grid).alias("dst"))
             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w")))
@@ -39,8 +39,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
     The transition table is built once, partitioned by destination and kept
     in memory.  Each iteration is one job: the rank vector (one row per
     node; for the cell network at most the grid's size) is broadcast, joined
-    map-side to the transitions, summed per destination without a shuffle,
-    and joined to the node table.  The new vector is checkpointed to the
+    map-side to the transitions, summed per destination and joined to the node table.  The new vector is checkpointed to the
     shared folder, which keeps plans small and makes a lost executor cost
     one iteration at most; its L1 change and dangling mass are gathered with
     ``observe`` in the same job.

@@ -177,7 +177,7 @@ def blocked_key_registry(data: DataFrame, control: DataFrame,
 def unmatched_rides(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Rides with a START but no fare at all: id, start time and driver of
     the latest START."""
-    starts = latest_starts(rides)
+    starts = latest_starts(rides, ["event_time", "driver_id"])
     return (starts.join(fares.select("ride_id"), "ride_id", "left_anti")
             .select("ride_id", F.col("event_time").alias("start_time"), "driver_id"))
 

@@ -18,8 +18,8 @@ def driver_daily_summary(rides: DataFrame, fares: DataFrame) -> DataFrame:
     fare), joined one-to-one on ``ride_id``, and summed per driver and day
     with map-side combining.
     """
-    starts = latest_starts(rides).select("ride_id", "driver_id", utc_day("event_time").alias("day"))
-    money = latest_fares(fares).select("ride_id", "total_fare", "tip")
+    starts = latest_starts(rides, ["driver_id", "event_time"]).select("ride_id", "driver_id", utc_day("event_time").alias("day"))
+    money = latest_fares(fares, ["total_fare", "tip"])
     j = starts.join(money, "ride_id", "left")
     return j.groupBy("driver_id", "day").agg(
         F.count(F.lit(1)).alias("rides"),
@@ -50,7 +50,7 @@ def shared_cabs(rides: DataFrame) -> DataFrame:
     Distinct drivers per cab is a two-level aggregation that combines
     map-side, so the cab of a very busy driver costs no more than another.
     """
-    starts = latest_starts(rides).where(F.col("taxi_id").isNotNull())
+    starts = latest_starts(rides, ["taxi_id", "driver_id"]).where(F.col("taxi_id").isNotNull())
     return (starts.groupBy("taxi_id")
             .agg(F.countDistinct("driver_id").alias("drivers"), F.count(F.lit(1)).alias("rides"))
             .where(F.col("drivers") >= 2))

@@ -104,44 +104,44 @@ def order_events(spark: SparkSession, rides: DataFrame, num_partitions: int | No
         "_part": F.spark_partition_id(),
         "_idx": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)),
     }).checkpoint(eager=True)
-    counts = tagged.groupBy("_part").count().collect()
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets[row["_part"]] = running
+    offsets, running = [], 0
+    for row in tagged.groupBy("_part").count().orderBy("_part").collect():
+        offsets.append((row["_part"], running))
         running += row["count"]
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
-    return tagged.select(
-        *RIDE_COLUMNS,
-        (F.coalesce(offset_map[F.col("_part")], F.lit(0)) + F.col("_idx") + F.lit(1)).cast("long").alias("pos"),
-    )
+    # One row per partition, so the table is small enough to broadcast.
+    table = spark.createDataFrame(offsets, "_part int, _before long")
+    return tagged.join(F.broadcast(table), "_part").select(
+        *RIDE_COLUMNS, (F.col("_before") + F.col("_idx") + F.lit(1)).cast("long").alias("pos"))
 
 
-def latest_events(rides: DataFrame) -> DataFrame:
+def latest_events(rides: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ride with its latest-arriving START (``s``) and END (``e``).
 
-    A single hash aggregation on ``ride_id`` with ``max_by``, which combines
-    map-side; ties on ``ingest_time`` resolve to any one of the tied rows.
-    Either struct is null when that event is missing.
+    ``columns`` names the fields that both structs carry (default: all); only
+    these are read and shuffled.  One aggregation on ``ride_id`` combines
+    map-side.  Of rows that tie on ``ingest_time`` the latest in event time
+    wins.  Either struct is null when that event is missing.
     """
-    row = F.struct(*[F.col(c) for c in RIDE_COLUMNS])
+    row = F.struct(*(columns or RIDE_COLUMNS))
+    order = F.struct("ingest_time", "event_time")
     return rides.groupBy("ride_id").agg(
-        F.max_by(F.when(F.col("is_start"), row), F.when(F.col("is_start"), F.col("ingest_time"))).alias("s"),
-        F.max_by(F.when(~F.col("is_start"), row), F.when(~F.col("is_start"), F.col("ingest_time"))).alias("e"),
+        F.max_by(F.when(F.col("is_start"), row), F.when(F.col("is_start"), order)).alias("s"),
+        F.max_by(F.when(~F.col("is_start"), row), F.when(~F.col("is_start"), order)).alias("e"),
     )
 
 
-def latest_starts(rides: DataFrame) -> DataFrame:
-    """The latest-arriving START row of each ride (flat columns).
+def latest_starts(rides: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest-arriving START row of each ride: ``ride_id`` and ``columns``
+    (default: all others), which alone are read and shuffled.
 
     The grouping column itself is kept as ``ride_id`` so the result stays
     known to be hash-partitioned by ride: joins on ``ride_id`` that follow
     need no further shuffle.
     """
-    row = F.struct(*[F.col(c) for c in RIDE_COLUMNS if c != "ride_id"])
+    rest = columns or [c for c in RIDE_COLUMNS if c != "ride_id"]
     return (start_events(rides).groupBy("ride_id")
-            .agg(F.max_by(row, F.col("ingest_time")).alias("s"))
-            .select("ride_id", *[F.col(f"s.{c}").alias(c) for c in RIDE_COLUMNS if c != "ride_id"]))
+            .agg(F.max_by(F.struct(*rest), F.col("ingest_time")).alias("s"))
+            .select("ride_id", *[F.col(f"s.{c}").alias(c) for c in rest]))
 
 
 def sample_locations(starts: DataFrame, seed: int, grid: Grid = CITY) -> DataFrame:

@@ -1,18 +1,9 @@
 """Driver shifts: sessions of ride events separated by long idle gaps.
 
-A driver may own a large share of all events, so the sessionisation is
-split by time as well as by driver:
-
-1. Events are bucketed by (driver, UTC time bucket) and sessionised inside
-   each bucket with a window; each bucket's sessions become *fragments*
-   (first and last event time).
-2. Fragments are few (a handful per driver and bucket), so merging them per
-   driver across bucket borders is a cheap window over a small table.
-3. Each event learns its session through its fragment, and sessions are
-   counted with one aggregation.  The windowed events are checkpointed once
-   to the shared folder, since steps 2 and 3 both read them.
-
-No task ever sees more than one driver's events of one time bucket.
+A driver may own a large share of all events, so sessions are found on a
+summary: the first and last event of each driver in every five-minute slot,
+which combines map-side.  No gap longer than a slot fits inside one, so a
+window over these few rows finds every session.
 """
 
 from __future__ import annotations
@@ -21,52 +12,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cabflow.session import shared_dir
+SLOT_MINUTES = 5
 
 
-def driver_sessions(rides: DataFrame, gap_minutes: int = 60, bucket_hours: int = 24) -> DataFrame:
+def driver_sessions(rides: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Per driver, sessions of events with no gap longer than ``gap_minutes``.
 
     Returns ``driver_id, session_start, session_end, rides`` where rides is
     the number of distinct ride ids with an event in the session.  Repeated
     rows change nothing.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    bucket_us = bucket_hours * 3600 * 1_000_000
+    minute = 60 * 1_000_000
     events = (rides.select("driver_id", "ride_id", F.unix_micros("event_time").alias("t"))
               .where(F.col("driver_id").isNotNull() & F.col("t").isNotNull())
-              .dropDuplicates())
-    events = events.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_us)))
-
-    # 1. Sessions inside each (driver, bucket).
-    wb = Window.partitionBy("driver_id", "bucket").orderBy("t")
-    starts_new = F.coalesce((F.col("t") - F.lag("t").over(wb)) > F.lit(gap_us), F.lit(True))
-    # Both the fragment table and the join back read these rows, so they are
-    # written once to the shared folder instead of being recomputed.
-    shared_dir(rides.sparkSession)
-    local = (events.withColumn("_new", starts_new.cast("int"))
-             .withColumn("frag", F.sum("_new").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-             .select("driver_id", "bucket", "frag", "ride_id", "t")
-             .checkpoint(eager=True))
-    fragments = local.groupBy("driver_id", "bucket", "frag").agg(
-        F.min("t").alias("lo"), F.max("t").alias("hi"))
-
-    # 2. Merge fragments across bucket borders, per driver.
-    wd = Window.partitionBy("driver_id").orderBy("lo")
-    merged = fragments.withColumn(
-        "_new", F.coalesce((F.col("lo") - F.lag("hi").over(wd)) > F.lit(gap_us), F.lit(True)).cast("int"))
-    merged = merged.withColumn("sid", F.sum("_new").over(wd.rowsBetween(Window.unboundedPreceding, 0)))
-    session_of = merged.withColumn(
-        "session_start", F.min("lo").over(Window.partitionBy("driver_id", "sid"))
-    ).select("driver_id", "bucket", "frag", "session_start")
-
-    # 3. Events to sessions, then one aggregation.
-    tagged = local.select("driver_id", "bucket", "frag", "ride_id", "t").join(
-        session_of, ["driver_id", "bucket", "frag"], "inner")
-    out = tagged.groupBy("driver_id", "session_start").agg(
-        F.max("t").alias("session_end"), F.countDistinct("ride_id").alias("rides"))
-    return out.select(
-        "driver_id",
-        F.timestamp_micros("session_start").alias("session_start"),
-        F.timestamp_micros("session_end").alias("session_end"),
-        "rides")
+              .withColumn("slot", F.floor(F.col("t") / F.lit(min(SLOT_MINUTES, gap_minutes) * minute))))
+    slots = events.groupBy("driver_id", "slot").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
+    order = Window.partitionBy("driver_id").orderBy("slot")
+    gap = F.col("lo") - F.lag("hi").over(order)
+    slots = slots.withColumn("begins", F.when(F.coalesce(gap > gap_minutes * minute, F.lit(True)), F.col("lo")))
+    # Sessions begin ever later, so a slot belongs to the latest one so far.
+    started = F.max("begins").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    slots = slots.select("driver_id", "slot", started.alias("session_start"))
+    return (events.join(slots, ["driver_id", "slot"]).groupBy("driver_id", "session_start")
+            .agg(F.max("t").alias("session_end"), F.countDistinct("ride_id").alias("rides"))
+            .select("driver_id", F.timestamp_micros("session_start").alias("session_start"),
+                    F.timestamp_micros("session_end").alias("session_end"), "rides"))

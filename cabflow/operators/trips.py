@@ -61,8 +61,10 @@ def upsert_trips(current: DataFrame | None, rides: DataFrame) -> DataFrame:
     fresh = assemble_trips(rides)
     both = current.unionByName(fresh)
     merged = both.groupBy("ride_id").agg(
-        F.max_by(F.when(F.col("start_ingest").isNotNull(), start_part), F.col("start_ingest")).alias("s"),
-        F.max_by(F.when(F.col("end_ingest").isNotNull(), end_part), F.col("end_ingest")).alias("e"),
+        F.max_by(F.when(F.col("start_ingest").isNotNull(), start_part),
+                 F.when(F.col("start_ingest").isNotNull(), F.struct("start_ingest", "start_time"))).alias("s"),
+        F.max_by(F.when(F.col("end_ingest").isNotNull(), end_part),
+                 F.when(F.col("end_ingest").isNotNull(), F.struct("end_ingest", "end_time"))).alias("e"),
     )
     return merged.select(
         "ride_id",
@@ -76,7 +78,7 @@ def upsert_trips(current: DataFrame | None, rides: DataFrame) -> DataFrame:
 
 def ride_durations(rides: DataFrame) -> DataFrame:
     """Complete rides with start, end and duration in minutes (unrounded)."""
-    ev = latest_events(rides).where(F.col("s").isNotNull() & F.col("e").isNotNull())
+    ev = latest_events(rides, ["event_time"]).where(F.col("s").isNotNull() & F.col("e").isNotNull())
     return ev.select(
         "ride_id",
         F.col("s.event_time").alias("start_time"),
@@ -87,7 +89,7 @@ def ride_durations(rides: DataFrame) -> DataFrame:
 
 def long_rides(rides: DataFrame, max_minutes: int = 120) -> DataFrame:
     """Rides that started and either never ended or lasted longer than the limit."""
-    ev = latest_events(rides).where(F.col("s").isNotNull())
+    ev = latest_events(rides, ["event_time"]).where(F.col("s").isNotNull())
     too_long = F.unix_micros(F.col("e.event_time")) - F.unix_micros(F.col("s.event_time")) \
         > F.lit(max_minutes * 60 * 1_000_000)
     return ev.where(F.col("e").isNull() | too_long).select(
@@ -115,10 +117,10 @@ def _complete_with_fare(rides: DataFrame, fares: DataFrame) -> DataFrame:
     Both sides are keyed by ``ride_id`` after their aggregations, so the
     join is one-to-one and cannot be skewed.
     """
-    ev = latest_events(rides).where(F.col("s").isNotNull() & F.col("e").isNotNull())
-    ev = ev.select("ride_id", "s", "e",
+    ev = latest_events(rides, ["event_time"]).where(F.col("s").isNotNull() & F.col("e").isNotNull())
+    ev = ev.select("ride_id",
                    (seconds_between(F.col("s.event_time"), F.col("e.event_time")) / 60.0).alias("minutes"))
-    return ev.join(latest_fares(fares), "ride_id", "inner")
+    return ev.join(latest_fares(fares, ["tip", "tolls", "total_fare"]), "ride_id", "inner")
 
 
 def price_trips(rides: DataFrame, fares: DataFrame) -> DataFrame:

@@ -113,28 +113,20 @@ def ingest_fares(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/fares").select(*FARE_COLUMNS)
 
 
-def latest_fare_per_ride(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         current_table: str | None = None) -> DataFrame:
-    """Upsert fares into a table keyed by ride (a later-arriving fare wins).
-
-    ``current_table`` is the path of the table version to merge into (none
-    for a first load); the merged version is written as a new folder.
-    """
+def latest_fare_per_ride(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge fares into the table ``fares`` of ``out_dir``, keyed by ride (a
+    later-arriving fare wins).  Call it with the same folder for every batch."""
     out = _out(spark, "latest_fares", out_dir)
-    current = spark.read.parquet(current_table) if current_table else None
-    merged = fare_ops.merge_latest_fares(current, read_fares(spark, data_dir))
-    return sinks.materialize(spark, merged, f"{out}/fares").select(*FARE_COLUMNS)
+    return sinks.merge_table(spark, f"{out}/fares", "ride_id", read_fares(spark, data_dir),
+                             fare_ops.merge_latest_fares).select(*FARE_COLUMNS)
 
 
-def assemble_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   current_table: str | None = None) -> DataFrame:
-    """Upsert ride events into a trips table keyed by ride (latest START and
-    END win); the merged version is written as a new folder."""
+def assemble_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge ride events into the table ``trips`` of ``out_dir``, keyed by ride
+    (latest START and END win).  Call it with the same folder for every batch."""
     out = _out(spark, "trips", out_dir)
-    current = spark.read.parquet(current_table) if current_table else None
-    merged = trips.upsert_trips(current, read_rides(spark, data_dir))
-    table = sinks.materialize(spark, merged, f"{out}/trips")
-    return table.select(*trips.TRIP_COLUMNS)
+    return sinks.merge_table(spark, f"{out}/trips", "ride_id", read_rides(spark, data_dir),
+                             trips.upsert_trips).select(*trips.TRIP_COLUMNS)
 
 
 # ---------------------------------------------------------------- ride reports

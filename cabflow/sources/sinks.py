@@ -8,9 +8,14 @@ lose nor repeat output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.session import run_dir
+from cabflow.sources.tables import is_folder
+
 
 def write_lines(df: DataFrame, line_col: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row from column ``line_col``."""
@@ -31,3 +36,26 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def merge_table(spark: SparkSession, path: str, key: str, fresh: DataFrame,
+                merge: Callable[[DataFrame | None, DataFrame], DataFrame], slots: int = 64) -> DataFrame:
+    """Merge rows into the table at ``path`` and return it.
+
+    The table is partitioned by ``slots`` hash values of ``key``; only the
+    partitions that ``fresh`` has keys of are read and rewritten.  ``merge``
+    gets their current rows (None for a new table) and ``fresh``.  The merged
+    rows are written to the shared folder first, as a table can't be read while
+    it is replaced.  Choose ``slots`` when the table is first written, so that a
+    partition stays within some gigabytes.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+    current = None
+    if is_folder(spark, path):
+        touched = [r[0] for r in fresh.select(slot).distinct().collect()]
+        current = spark.read.parquet(path).where(F.col("slot").isin(touched)).drop("slot")
+    merged = merge(current, fresh).withColumn("slot", slot)
+    staged = materialize(spark, merged, f"{run_dir(spark, 'merge')}/rows")
+    (staged.hint("rebalance", "slot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("slot").parquet(path))
+    return spark.read.schema(staged.schema).parquet(path).drop("slot")

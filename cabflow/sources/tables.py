@@ -3,8 +3,8 @@
 A table lives at ``<data_dir>/<name>.parquet``: a single Parquet file or a
 folder of part files.  Batch reads go straight to Spark's Parquet source so
 filters and column selections reach the scan.  Stream reads use the file
-source on a folder; a single-file table is read from its parent folder with
-a file-name filter.
+source on the table's folder of part files, or for a single-file table on its
+parent folder with a file-name filter.
 """
 
 from __future__ import annotations
@@ -69,8 +69,21 @@ def stream_files(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.load(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any filesystem that Spark reaches."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem.exists(path) and filesystem.getFileStatus(path).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` of ``data_dir`` read as a stream (single-file layout)."""
-    return stream_files(spark, data_dir, schemas.TABLES[name], file_glob=f"{name}.parquet",
+    """Table ``name`` of ``data_dir`` read as a stream.
+
+    A table that is a folder of part files is watched itself; for one that is
+    a single file, its parent folder is watched for that name.
+    """
+    path = table_path(data_dir, name)
+    folder, only = (path, None) if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+    return stream_files(spark, folder, schemas.TABLES[name], file_glob=only,
                         max_files_per_trigger=max_files_per_trigger)

@@ -7,11 +7,13 @@ restart neither lose nor repeat output), and runs with
 and stops, so the same job serves scheduled catch-up runs and, with another
 trigger, continuous runs.
 
-Event-time jobs take a ``close`` flag.  A run with ``close=True`` declares
-the input complete: it appends an end-of-input marker (see ``markers``)
-that moves the watermark past every real time, so every window, held
-record and open ride is finalised in that run.  A run with ``close=False``
-leaves them open for the next run, which resumes from the checkpoint.
+Event-time jobs take a ``close`` flag.  With ``close=True`` a call declares
+the input complete: it first processes all input that waits, then appends an
+end-of-input marker (see ``markers``) and runs once more.  The marker moves the
+watermark past every real time, so every window, held record and open ride is
+finalised.  With ``close=False`` they stay open for the next call, which resumes
+from the checkpoint.  If files arrive after a feed was closed, the next call
+opens it again: it starts over on the whole input in a folder of its own.
 
 Each job function takes ``(spark, data_dir)`` plus optional ``out_dir``
 (default: a fresh folder under the cluster's shared folder) and optional
@@ -21,18 +23,25 @@ returns the output table as a batch DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import schemas
 from cabflow.functions import geo
 from cabflow.functions.text import ride_line
+from cabflow.functions.time import hour_start
 from cabflow.operators import records, rides as ride_ops
 from cabflow.session import run_dir, ship_package
-from cabflow.sources.tables import stream_files, stream_table
+from cabflow.sources.tables import is_folder, stream_files, stream_table, table_path
 from cabflow.streaming import markers, stateful
 
 HOUR_US = 3_600_000_000
+# Longer than any feed, and short enough for the end-of-input marker to pass.
+FOREVER_HOURS = 24 * 36_500
+FOREVER = "36500 days"
 
 
 def _source(spark: SparkSession, data_dir: str, name: str, folder: str | None,
@@ -42,6 +51,44 @@ def _source(spark: SparkSession, data_dir: str, name: str, folder: str | None,
     return stream_table(spark, data_dir, name, max_files_per_trigger=max_files_per_trigger)
 
 
+def _input_files(spark: SparkSession, data_dir: str, feeds: dict[str, str | None]) -> str:
+    """Checksum of the names of all files that the feeds hold."""
+    names = [f for name, folder in feeds.items()
+             for f in spark.read.schema(schemas.TABLES[name]).parquet(folder or table_path(data_dir, name)).inputFiles()]
+    return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()
+
+
+def _process(spark: SparkSession, data_dir: str, out: str, table: str, close: bool, feeds: dict[str, str | None],
+             result: Callable[[str, bool], DataFrame], state_partitions: int | None) -> DataFrame:
+    """Run an event-time job until it has read all input that waits, then
+    close it if asked to; its output table comes back.
+
+    ``result(folder, closing)`` is the streaming result.  The marker is only
+    written when nothing waits, so it can't overtake data.  Files that arrive
+    while the job closes are read in the marker's own micro-batch and still count.
+    """
+    turn = 0
+    while is_folder(spark, f"{out}/{turn}/closed"):
+        closed = spark.read.parquet(f"{out}/{turn}/closed").first()
+        if closed["files"] == _input_files(spark, data_dir, feeds):
+            return spark.read.schema(closed["schema"]).parquet(f"{out}/{turn}/{table}")
+        turn += 1
+    folder = f"{out}/{turn}"
+
+    def run(closing: bool) -> DataFrame:
+        rows = result(folder, closing)
+        _await(_file_sink(rows, f"{folder}/{table}", f"{folder}/checkpoints/{table}", state_partitions=state_partitions))
+        return rows
+
+    rows = run(False)
+    if close:
+        files = _input_files(spark, data_dir, feeds)
+        run(True)
+        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        spark.createDataFrame([(files, schema)], "files string, schema string").coalesce(1).write.parquet(f"{folder}/closed")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/{table}")
+
+
 def _await(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -172,53 +219,56 @@ def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = out_dir or run_dir(spark, "rides_and_fares_stream")
     ship_package(spark)  # the state machine runs in Python workers
-    rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
-    fares = _source(spark, data_dir, "taxi_fares", fares_folder, max_files_per_trigger)
-    rides = _arrival_clock(_marked(spark, rides, out, "rides", "ingest_time", close))
-    fares = _arrival_clock(_marked(spark, fares, out, "fares", "ingest_time", close))
-    rides = markers.keep(rides, "ingest_time", F.col("is_start") & F.col("ride_id").isNotNull())
-    fares = markers.keep(fares, "ingest_time", F.col("ride_id").isNotNull())
-
-    def fl(c):
-        return F.col(c).cast("string")
-
-    null_long, null_str = F.lit(None).cast("long"), F.lit(None).cast("string")
-    ride_rows = rides.select(
-        F.col("ride_id").alias("key"), F.unix_micros("ingest_time").alias("ingest_us"), F.lit(0).alias("side"),
-        "ride_id", "is_start", F.unix_micros("event_time").alias("event_time"),
-        fl("start_lon").alias("start_lon"), fl("start_lat").alias("start_lat"),
-        fl("end_lon").alias("end_lon"), fl("end_lat").alias("end_lat"),
-        F.col("passenger_cnt").cast("int").alias("passenger_cnt"), "taxi_id", "driver_id",
-        F.unix_micros("ingest_time").alias("ingest_time"),
-        null_long.alias("fare_taxi_id"), null_long.alias("fare_driver_id"), null_long.alias("start_time"),
-        null_str.alias("payment_type"), null_str.alias("tip"), null_str.alias("tolls"),
-        null_str.alias("total_fare"), null_long.alias("fare_ingest_time"), F.col("ingest_time").alias("clock"))
-    fare_rows = fares.select(
-        F.col("ride_id").alias("key"), F.unix_micros("ingest_time").alias("ingest_us"), F.lit(1).alias("side"),
-        null_long.alias("ride_id"), F.lit(None).cast("boolean").alias("is_start"), null_long.alias("event_time"),
-        null_str.alias("start_lon"), null_str.alias("start_lat"), null_str.alias("end_lon"),
-        null_str.alias("end_lat"), F.lit(None).cast("int").alias("passenger_cnt"), null_long.alias("taxi_id"),
-        null_long.alias("driver_id"), null_long.alias("ingest_time"),
-        F.col("taxi_id").alias("fare_taxi_id"), F.col("driver_id").alias("fare_driver_id"),
-        F.unix_micros("start_time").alias("start_time"), "payment_type", fl("tip").alias("tip"),
-        fl("tolls").alias("tolls"), fl("total_fare").alias("total_fare"),
-        F.unix_micros("ingest_time").alias("fare_ingest_time"), F.col("ingest_time").alias("clock"))
-    n = buckets or 4 * (state_partitions or state_partitions_default(spark))
-    tagged = ride_rows.unionByName(fare_rows).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(n)))
-    pairs = tagged.groupBy("bucket").applyInPandasWithState(
-        stateful.pair_bucket, stateful.PAIR_OUTPUT_SCHEMA, stateful.STATE_SCHEMA,
-        "append", "EventTimeTimeout")
-    ts = F.timestamp_micros
-    result = pairs.select(
-        "ride_id", "is_start", ts("event_time").alias("event_time"),
-        *[F.col(c).cast("float").alias(c) for c in ("start_lon", "start_lat", "end_lon", "end_lat")],
-        F.col("passenger_cnt").cast("short").alias("passenger_cnt"), "taxi_id", "driver_id",
-        ts("ingest_time").alias("ingest_time"), "fare_taxi_id", "fare_driver_id",
-        ts("start_time").alias("start_time"), "payment_type",
-        *[F.col(c).cast("float").alias(c) for c in ("tip", "tolls", "total_fare")],
-        ts("fare_ingest_time").alias("fare_ingest_time"))
-    _await(_file_sink(result, f"{out}/pairs", f"{out}/checkpoints/pairs", state_partitions=state_partitions))
-    return spark.read.schema(result.schema).parquet(f"{out}/pairs")
+
+    def result(out: str, closing: bool) -> DataFrame:
+        rides = _source(spark, data_dir, "taxi_rides", rides_folder, None if closing else max_files_per_trigger)
+        fares = _source(spark, data_dir, "taxi_fares", fares_folder, None if closing else max_files_per_trigger)
+        rides = _arrival_clock(_marked(spark, rides, out, "rides", "ingest_time", closing))
+        fares = _arrival_clock(_marked(spark, fares, out, "fares", "ingest_time", closing))
+        rides = markers.keep(rides, "ingest_time", F.col("is_start") & F.col("ride_id").isNotNull())
+        fares = markers.keep(fares, "ingest_time", F.col("ride_id").isNotNull())
+
+        def fl(c):
+            return F.col(c).cast("string")
+
+        null_long, null_str = F.lit(None).cast("long"), F.lit(None).cast("string")
+        ride_rows = rides.select(
+            F.col("ride_id").alias("key"), F.unix_micros("ingest_time").alias("ingest_us"), F.lit(0).alias("side"),
+            "ride_id", "is_start", F.unix_micros("event_time").alias("event_time"),
+            fl("start_lon").alias("start_lon"), fl("start_lat").alias("start_lat"),
+            fl("end_lon").alias("end_lon"), fl("end_lat").alias("end_lat"),
+            F.col("passenger_cnt").cast("int").alias("passenger_cnt"), "taxi_id", "driver_id",
+            F.unix_micros("ingest_time").alias("ingest_time"),
+            null_long.alias("fare_taxi_id"), null_long.alias("fare_driver_id"), null_long.alias("start_time"),
+            null_str.alias("payment_type"), null_str.alias("tip"), null_str.alias("tolls"),
+            null_str.alias("total_fare"), null_long.alias("fare_ingest_time"), F.col("ingest_time").alias("clock"))
+        fare_rows = fares.select(
+            F.col("ride_id").alias("key"), F.unix_micros("ingest_time").alias("ingest_us"), F.lit(1).alias("side"),
+            null_long.alias("ride_id"), F.lit(None).cast("boolean").alias("is_start"), null_long.alias("event_time"),
+            null_str.alias("start_lon"), null_str.alias("start_lat"), null_str.alias("end_lon"),
+            null_str.alias("end_lat"), F.lit(None).cast("int").alias("passenger_cnt"), null_long.alias("taxi_id"),
+            null_long.alias("driver_id"), null_long.alias("ingest_time"),
+            F.col("taxi_id").alias("fare_taxi_id"), F.col("driver_id").alias("fare_driver_id"),
+            F.unix_micros("start_time").alias("start_time"), "payment_type", fl("tip").alias("tip"),
+            fl("tolls").alias("tolls"), fl("total_fare").alias("total_fare"),
+            F.unix_micros("ingest_time").alias("fare_ingest_time"), F.col("ingest_time").alias("clock"))
+        n = buckets or 4 * (state_partitions or state_partitions_default(spark))
+        tagged = ride_rows.unionByName(fare_rows).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(n)))
+        pairs = tagged.groupBy("bucket").applyInPandasWithState(
+            stateful.pair_bucket, stateful.PAIR_OUTPUT_SCHEMA, stateful.STATE_SCHEMA,
+            "append", "EventTimeTimeout")
+        ts = F.timestamp_micros
+        result = pairs.select(
+            "ride_id", "is_start", ts("event_time").alias("event_time"),
+            *[F.col(c).cast("float").alias(c) for c in ("start_lon", "start_lat", "end_lon", "end_lat")],
+            F.col("passenger_cnt").cast("short").alias("passenger_cnt"), "taxi_id", "driver_id",
+            ts("ingest_time").alias("ingest_time"), "fare_taxi_id", "fare_driver_id",
+            ts("start_time").alias("start_time"), "payment_type",
+            *[F.col(c).cast("float").alias(c) for c in ("tip", "tolls", "total_fare")],
+            ts("fare_ingest_time").alias("fare_ingest_time"))
+        return result
+
+    return _process(spark, data_dir, out, "pairs", close, {"taxi_rides": rides_folder, "taxi_fares": fares_folder}, result, state_partitions)
 
 
 def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -240,56 +290,63 @@ def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str
     control clock.
     """
     out = out_dir or run_dir(spark, "control_suppression_stream")
-    data = _source(spark, data_dir, "data_words", data_folder, max_files_per_trigger)
-    control = _source(spark, data_dir, "control_words", control_folder, max_files_per_trigger)
-    data = markers.keep(_arrival_clock(_marked(spark, data, out, "data", "ingest_time", close)), "ingest_time")
-    control = markers.keep(_arrival_clock(_marked(spark, control, out, "control", "ingest_time", close)),
-                           "ingest_time", F.col("value").isNotNull())
-    blocks = control.select(F.col("value").alias("c_value"), F.col("ingest_time").alias("c_ingest_time"))
-    joined = data.join(
-        blocks,
-        (data["value"] == blocks["c_value"]) & (blocks["c_ingest_time"] <= data["ingest_time"]),
-        "left_outer")
-    survivors = joined.where(F.col("c_value").isNull()).select("seq", "value", "ingest_time")
-    _await(_file_sink(survivors, f"{out}/survivors", f"{out}/checkpoints/survivors",
-                      state_partitions=state_partitions))
-    return spark.read.schema(survivors.schema).parquet(f"{out}/survivors")
+
+    def result(out: str, closing: bool) -> DataFrame:
+        data = _source(spark, data_dir, "data_words", data_folder, None if closing else max_files_per_trigger)
+        control = _source(spark, data_dir, "control_words", control_folder, None if closing else max_files_per_trigger)
+        data = markers.keep(_arrival_clock(_marked(spark, data, out, "data", "ingest_time", closing)), "ingest_time")
+        control = markers.keep(_arrival_clock(_marked(spark, control, out, "control", "ingest_time", closing)),
+                               "ingest_time", F.col("value").isNotNull())
+        blocks = control.select(F.col("value").alias("c_value"), F.col("ingest_time").alias("c_ingest_time"))
+        joined = data.join(
+            blocks,
+            (data["value"] == blocks["c_value"]) & (blocks["c_ingest_time"] <= data["ingest_time"]),
+            "left_outer")
+        survivors = joined.where(F.col("c_value").isNull()).select("seq", "value", "ingest_time")
+        return survivors
+
+    return _process(spark, data_dir, out, "survivors", close, {"data_words": data_folder, "control_words": control_folder}, result, state_partitions)
 
 
 def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            close: bool = True, limit_minutes: int = 120, open_hours: int = 48,
-                            retention_days: int = 7, rides_folder: str | None = None,
+                            close: bool = True, limit_minutes: int = 120, open_hours: int | None = None,
+                            retention_days: int | None = None, rides_folder: str | None = None,
                             buckets: int | None = None, max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> DataFrame:
     """Continuously alert on rides longer than ``limit_minutes`` or with no END.
 
     A ride with both events is decided as soon as both have arrived; a ride
-    with no END alerts once the arrival clock is ``open_hours`` past its
-    start, or at the end of input (``close=True``).
+    with no END alerts at the end of input (``close=True``).  Two settings bound
+    the state at the price of a wrong alert where an event comes later still:
+    ``open_hours`` after its start a ride alerts as never ended, and after
+    ``retention_days`` it is forgotten.
     """
     out = out_dir or run_dir(spark, "long_ride_alerts_stream")
     ship_package(spark)  # the state machine runs in Python workers
-    rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
-    rides = _arrival_clock(_marked(spark, rides, out, "rides", "ingest_time", close))
-    events = markers.keep(rides, "ingest_time", F.col("ride_id").isNotNull()).select(
-        "ride_id", F.unix_micros("ingest_time").alias("ingest_us"), "is_start",
-        F.unix_micros("event_time").alias("event_us"), F.col("ingest_time").alias("clock"))
-    machine = stateful.long_ride_bucket(limit_minutes * 60_000_000, open_hours * HOUR_US,
-                                        retention_days * 24 * HOUR_US)
-    n = buckets or 4 * (state_partitions or state_partitions_default(spark))
-    alerts = events.withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(n))).groupBy(
-        "bucket").applyInPandasWithState(
-        machine, stateful.LONG_OUTPUT_SCHEMA, stateful.STATE_SCHEMA, "append", "EventTimeTimeout"
-    ).select("ride_id", F.timestamp_micros("start_us").alias("start_time"),
-             F.timestamp_micros("end_us").alias("end_time"))
-    _await(_file_sink(alerts, f"{out}/alerts", f"{out}/checkpoints/alerts", state_partitions=state_partitions))
-    return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
+
+    def result(out: str, closing: bool) -> DataFrame:
+        rides = _source(spark, data_dir, "taxi_rides", rides_folder, None if closing else max_files_per_trigger)
+        rides = _arrival_clock(_marked(spark, rides, out, "rides", "ingest_time", closing))
+        events = markers.keep(rides, "ingest_time", F.col("ride_id").isNotNull()).select(
+            "ride_id", F.unix_micros("ingest_time").alias("ingest_us"), "is_start",
+            F.unix_micros("event_time").alias("event_us"), F.col("ingest_time").alias("clock"))
+        machine = stateful.long_ride_bucket(limit_minutes * 60_000_000, (open_hours or FOREVER_HOURS) * HOUR_US,
+                                            (retention_days or FOREVER_HOURS // 24) * 24 * HOUR_US)
+        n = buckets or 4 * (state_partitions or state_partitions_default(spark))
+        alerts = events.withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(n))).groupBy(
+            "bucket").applyInPandasWithState(
+            machine, stateful.LONG_OUTPUT_SCHEMA, stateful.STATE_SCHEMA, "append", "EventTimeTimeout"
+        ).select("ride_id", F.timestamp_micros("start_us").alias("start_time"),
+                 F.timestamp_micros("end_us").alias("end_time"))
+        return alerts
+
+    return _process(spark, data_dir, out, "alerts", close, {"taxi_rides": rides_folder}, result, state_partitions)
 
 
 # ------------------------------------------------------------------ event-time windows
 
 def cell_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          close: bool = True, window_minutes: int = 15, lateness: str = "12 hours",
+                          close: bool = True, window_minutes: int = 15, lateness: str | None = None,
                           rides_folder: str | None = None,
                           max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> DataFrame:
@@ -297,54 +354,61 @@ def cell_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
     as each window closes.
 
     Two chained streaming aggregations: distinct (window, cell, kind, ride),
-    then counts per (window, cell).  The watermark trails the latest event
-    time by ``lateness``, which must exceed how late events reach the feed;
-    closing the input finalises the remaining windows.
+    then counts per (window, cell).  By default no row is too late, and all
+    windows close with the input.  With ``lateness`` a window closes once event
+    time is that far past it, which bounds the state but ignores later rows.
     """
     out = out_dir or run_dir(spark, "cell_activity_windows")
-    rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
-    rides = _marked(spark, rides, out, "rides", "event_time", close).withWatermark("event_time", lateness)
-    kept = markers.keep(rides, "event_time", ride_ops.both_ends_in_box() & F.col("ride_id").isNotNull())
-    cell = F.when(F.col("is_start"), geo.cell_of("start_lon", "start_lat")).otherwise(
-        geo.cell_of("end_lon", "end_lat"))
-    width = f"{window_minutes} minutes"
-    distinct = (kept.select(F.window("event_time", width).alias("w"), cell.alias("cell"), "is_start", "ride_id")
-                .groupBy("w", "cell", "is_start", "ride_id").count())
-    counts = (distinct.groupBy(F.window(F.window_time("w"), width).alias("w"), "cell")
-              .agg(F.sum(F.col("is_start").cast("long")).alias("pickups"),
-                   F.sum((~F.col("is_start")).cast("long")).alias("dropoffs")))
-    result = counts.select(F.col("w.start").alias("window_start"), "cell",
-                           F.col("pickups").cast("long").alias("pickups"),
-                           F.col("dropoffs").cast("long").alias("dropoffs"))
-    _await(_file_sink(result, f"{out}/windows", f"{out}/checkpoints/windows", state_partitions=state_partitions))
-    return spark.read.schema(result.schema).parquet(f"{out}/windows")
+
+    def result(out: str, closing: bool) -> DataFrame:
+        rides = _source(spark, data_dir, "taxi_rides", rides_folder, None if closing else max_files_per_trigger)
+        rides = _marked(spark, rides, out, "rides", "event_time", closing).withWatermark("event_time", lateness or FOREVER)
+        kept = markers.keep(rides, "event_time", ride_ops.both_ends_in_box() & F.col("ride_id").isNotNull())
+        cell = F.when(F.col("is_start"), geo.cell_of("start_lon", "start_lat")).otherwise(
+            geo.cell_of("end_lon", "end_lat"))
+        width = f"{window_minutes} minutes"
+        distinct = (kept.select(F.window("event_time", width).alias("w"), cell.alias("cell"), "is_start", "ride_id")
+                    .groupBy("w", "cell", "is_start", "ride_id").count())
+        counts = (distinct.groupBy(F.window(F.window_time("w"), width).alias("w"), "cell")
+                  .agg(F.sum(F.col("is_start").cast("long")).alias("pickups"),
+                       F.sum((~F.col("is_start")).cast("long")).alias("dropoffs")))
+        result = counts.select(F.col("w.start").alias("window_start"), "cell",
+                               F.col("pickups").cast("long").alias("pickups"),
+                               F.col("dropoffs").cast("long").alias("dropoffs"))
+        return result
+
+    return _process(spark, data_dir, out, "windows", close, {"taxi_rides": rides_folder}, result, state_partitions)
 
 
 def hourly_tips_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       close: bool = True, lateness: str = "48 hours", fares_folder: str | None = None,
+                       close: bool = True, fares_folder: str | None = None,
                        max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> DataFrame:
-    """Each hour's top-tipped driver from the fare stream, appended as each
-    hour closes.
+    """Each hour's top-tipped driver from the fare stream, appended when the
+    input is closed.
 
-    Three chained streaming aggregations over hourly event-time windows of
-    ``start_time``: the latest fare per ride (corrections replace earlier
-    fares), tips per driver, and the top driver.  The watermark trails by
-    ``lateness``, which must exceed how late fares and corrections arrive.
+    Three chained streaming aggregations: the latest fare of each ride, tips
+    per hour and driver, and each hour's top driver.  A correction may move a
+    ride to another hour, however late, so no hour is final before the input is;
+    until then the state holds one short row per ride.
     """
     out = out_dir or run_dir(spark, "hourly_tips_stream")
-    fares = _source(spark, data_dir, "taxi_fares", fares_folder, max_files_per_trigger)
-    fares = _marked(spark, fares, out, "fares", "start_time", close).withWatermark("start_time", lateness)
-    fares = markers.keep(fares, "start_time", F.col("ride_id").isNotNull())
-    latest = (fares.groupBy(F.window("start_time", "1 hour").alias("w"), "ride_id")
-              .agg(F.max_by(F.struct("driver_id", "tip"), F.col("ingest_time")).alias("f")))
-    per_driver = (latest.groupBy(F.window(F.window_time("w"), "1 hour").alias("w"),
-                                 F.col("f.driver_id").alias("driver_id"))
-                  .agg(F.sum(F.col("f.tip").cast("double")).alias("total_tips")))
-    best = (per_driver.where(F.col("total_tips").isNotNull())
-            .groupBy(F.window(F.window_time("w"), "1 hour").alias("w"))
-            .agg(F.max(F.struct("total_tips", (-F.col("driver_id")).alias("neg_driver"))).alias("b")))
-    result = best.select(F.col("w.start").alias("hour_start"), (-F.col("b.neg_driver")).alias("driver_id"),
-                         F.col("b.total_tips").alias("total_tips"))
-    _await(_file_sink(result, f"{out}/hours", f"{out}/checkpoints/hours", state_partitions=state_partitions))
-    return spark.read.schema(result.schema).parquet(f"{out}/hours")
+
+    def result(out: str, closing: bool) -> DataFrame:
+        fares = _source(spark, data_dir, "taxi_fares", fares_folder, None if closing else max_files_per_trigger)
+        fares = _marked(spark, fares, out, "fares", "start_time", closing).withWatermark("start_time", FOREVER)
+        fares = markers.keep(fares, "start_time", F.col("ride_id").isNotNull())
+        whole = F.window("start_time", FOREVER).alias("w")
+        latest = (fares.groupBy(whole, "ride_id")
+                  .agg(F.max_by(F.struct("driver_id", "tip", "start_time"), F.col("ingest_time")).alias("f")))
+        again = F.window(F.window_time("w"), FOREVER).alias("w")
+        per_driver = (latest.groupBy(again, hour_start("f.start_time").alias("hour_start"),
+                                     F.col("f.driver_id").alias("driver_id"))
+                      .agg(F.sum(F.col("f.tip").cast("double")).alias("total_tips")))
+        best = (per_driver.where(F.col("total_tips").isNotNull()).groupBy(again, "hour_start")
+                .agg(F.max(F.struct("total_tips", (-F.col("driver_id")).alias("neg_driver"))).alias("b")))
+        result = best.select("hour_start", (-F.col("b.neg_driver")).alias("driver_id"),
+                             F.col("b.total_tips").alias("total_tips"))
+        return result
+
+    return _process(spark, data_dir, out, "hours", close, {"taxi_fares": fares_folder}, result, state_partitions)

@@ -154,41 +154,28 @@ def test_sample_locations_are_uniform(spark):
         assert len(shares) == 10 and (shares - 0.1).abs().max() <= 0.01
 
 
-def _java_walk(lon1, lat1, lon2, lat2):
-    """The established walk, step by step in plain Python."""
-    def gx(lon):
-        return math.floor((74.05 - abs(lon)) / 0.0014)
-
-    def gy(lat):
-        return math.floor((41.0 - lat) / 0.00125)
-    x1, y1, x2, y2 = gx(lon1), gy(lat1), gx(lon2), gy(lat2)
-    sx, sy, ex, ey = (x1, y1, x2, y2) if x1 <= x2 else (x2, y2, x1, y1)
-    slope = (ey - sy) / ((ex - sx) + 0.00000001)
-    cx, cy = sx, sy
-    cells = [cx + cy * 250]
-    while cx < ex or cy != ey:
-        if slope > 0:
-            y = (cx - sx + 0.5) * slope + sy - 0.5
-            if curr_near(y, cy):
-                cx, cy = cx + 1, cy + 1
-            elif y < cy:
-                cx += 1
-            else:
-                cy += 1
+def _walk(trip):
+    """Cells of the established walk, from its rules: with ``i`` columns and
+    ``k`` rows done of ``across`` and ``down``, the line's height over the next
+    column decides between a column, a row, and both; on rising rows "both" goes
+    two columns on."""
+    column = [math.floor((74.05 - abs(trip[c])) / 0.0014) for c in ("start_lon", "end_lon")]
+    row = [math.floor((41.0 - trip[c]) / 0.00125) for c in ("start_lat", "end_lat")]
+    west = int(column[1] < column[0])
+    across, down = abs(column[1] - column[0]), row[1 - west] - row[west]
+    step = 1 if down > 0 else -1
+    i = k = 0
+    visited = [(0, 0)]
+    while i < across or k != abs(down):
+        ahead = (i + 0.5) * abs(down) / (across + 1e-8) - 0.5 - k
+        if abs(ahead) < 0.05:
+            i, k = i + (1 if down > 0 else 2), k + 1
+        elif ahead < 0:
+            i += 1
         else:
-            y = (cx - sx + 0.5) * slope + sy + 0.5
-            if curr_near(y, cy):
-                cx, cy = cx + 1, cy - 1
-            if y > cy:
-                cx += 1
-            else:
-                cy -= 1
-        cells.append(cx + cy * 250)
-    return cells
-
-
-def curr_near(y, cy):
-    return cy - 0.05 < y < cy + 0.05
+            k += 1
+        visited.append((i, k))
+    return [column[west] + i + 250 * (row[west] + step * k) for i, k in visited]
 
 
 def test_route_walk_matches_a_plain_step_by_step_walk(spark, sf_small):
@@ -198,11 +185,8 @@ def test_route_walk_matches_a_plain_step_by_step_walk(spark, sf_small):
     routes = batch.route_cells(spark, sf_small).toPandas().sort_values(["ride_id", "step"])
     got = routes.groupby("ride_id")["cell"].apply(list).to_dict()
     assert set(got) == set(trips)
-    f32 = np.float32
     for rid, t in trips.items():
-        expected = _java_walk(float(f32(t["start_lon"])), float(f32(t["start_lat"])),
-                              float(f32(t["end_lon"])), float(f32(t["end_lat"])))
-        assert got[rid] == expected, rid
+        assert got[rid] == _walk(t), rid
 
 
 def _java_float_text(x: float) -> str:

@@ -185,13 +185,13 @@ def test_trip_upsert_is_idempotent_and_order_free(spark, sf_small):
         assert other.count() == whole.count()
 
 
-def test_sessions_split_on_long_gaps_across_bucket_borders(spark):
+def test_sessions_split_on_long_gaps_across_midnight(spark):
     base = dt.datetime(2020, 1, 1, 23, 30, tzinfo=UTC)
     offs = [0, 40, 70, 200, 201, 400]  # minutes; gaps 40, 30, 130, 1, 199
     rs = rides_df(spark, [ride(i, t=base + dt.timedelta(minutes=m), driver=7) for i, m in enumerate(offs)]
                   + [ride(0, t=base, driver=7)])
     got = sorted((r["session_start"].replace(tzinfo=None), r["rides"])
-                 for r in sessions.driver_sessions(rs, bucket_hours=1).collect())
+                 for r in sessions.driver_sessions(rs).collect())
     assert got == [(dt.datetime(2020, 1, 1, 23, 30), 3), (dt.datetime(2020, 1, 2, 2, 50), 2),
                    (dt.datetime(2020, 1, 2, 6, 10), 1)]
 
@@ -234,13 +234,12 @@ def test_suppression_matches_a_plain_model(spark, raw):
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 3000)), min_size=1, max_size=40),
-       st.sampled_from([1, 6, 24]))
-def test_sessions_match_a_plain_model(spark, raw, bucket_hours):
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 3000)), min_size=1, max_size=40))
+def test_sessions_match_a_plain_model(spark, raw):
     base = dt.datetime(2020, 1, 1, tzinfo=UTC)
     rows = [ride(i, t=base + dt.timedelta(minutes=m), driver=d) for i, (d, m) in enumerate(raw)]
     got = sorted((r["driver_id"], r["session_start"].replace(tzinfo=None), r["session_end"].replace(tzinfo=None),
-                  r["rides"]) for r in sessions.driver_sessions(rides_df(spark, rows), bucket_hours=bucket_hours)
+                  r["rides"]) for r in sessions.driver_sessions(rides_df(spark, rows))
                  .collect())
     expected = []
     for d in sorted({d for d, _ in raw}):
@@ -295,3 +294,39 @@ def test_ingest_splits_every_row_into_table_or_quarantine(spark, odd_dir):
         assert kept.count() + quarantine.count() == raw.count()
         assert quarantine.exceptAll(raw.where(bad)).count() == 0
         assert raw.where(bad).exceptAll(quarantine).count() == 0
+
+
+def test_upsert_jobs_merge_into_their_table(spark, sf_tiny, tmp_path):
+    """Running again changes nothing, part of a feed changes only its own
+    partitions, and batches in any order give the same table."""
+    import os
+    from cabflow.plans import batch
+    from cabflow.sources.tables import read_table
+    for job, name in ((batch.latest_fare_per_ride, "taxi_fares"), (batch.assemble_trips, "taxi_rides")):
+        feed, cut = read_table(spark, sf_tiny, name), "2020-01-15"
+        parts = {"old": feed.where(F.col("ingest_time") < cut), "new": feed.where(F.col("ingest_time") >= cut),
+                 "one": feed.where(F.col("ride_id") == feed.first()["ride_id"])}
+        for part, rows in parts.items():
+            rows.write.parquet(str(tmp_path / part / f"{name}.parquet"))
+        whole = job(spark, sf_tiny)
+        out = str(tmp_path / name)
+        for part in ("new", "old", "new"):
+            got = job(spark, str(tmp_path / part), out_dir=out)
+        assert got.count() == whole.count() and got.exceptAll(whole).count() == 0
+
+        def files():
+            return {os.path.join(d, f) for d, _, names in os.walk(out) for f in names if f.endswith(".parquet")}
+
+        before = files()
+        again = job(spark, str(tmp_path / "one"), out_dir=out)
+        assert again.exceptAll(whole).count() == 0 and again.count() == whole.count()
+        assert len({os.path.dirname(f) for f in files() ^ before}) == 1
+
+
+def test_latest_row_reports_read_only_their_columns(spark, sf_tiny):
+    from cabflow.plans import batch
+    for job, unused in ((batch.trip_duration_quantiles, ["start_lon", "taxi_id"]),
+                        (batch.hourly_tips, ["payment_type", "tolls", "taxi_id"])):
+        plan = job(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+        read = plan[plan.index("ReadSchema"):]
+        assert not any(c in read for c in unused)

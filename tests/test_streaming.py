@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, across micro-batches and
 across a stop and restart from the checkpoint."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from cabflow import schemas
 from cabflow.plans import batch
 from cabflow.streaming import jobs
 
@@ -52,7 +54,6 @@ def _same(a, b):
 
 
 def _cuts():
-    import datetime as dt
     return [dt.datetime.fromisoformat(c).replace(tzinfo=dt.timezone.utc) for c in CUTS]
 
 
@@ -145,3 +146,73 @@ def test_streams_equal_batch_on_odd_rows(spark, odd_dir, job, batch_job):
     got = getattr(jobs, job)(spark, odd_dir, out_dir=tempfile.mkdtemp(prefix="out-"))
     expected = getattr(batch, batch_job)(spark, odd_dir)
     _same(got.select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("job,batch_job,tables", [
+    ("rides_and_fares_stream", "rides_and_fares_job", ["taxi_rides", "taxi_fares"]),
+    ("control_suppression_stream", "control_suppression_job", ["data_words", "control_words"]),
+    ("long_ride_alerts_stream", "long_ride_alerts", ["taxi_rides"]),
+    ("cell_activity_windows", None, ["taxi_rides"]),
+    ("hourly_tips_stream", "hourly_tips", ["taxi_fares"]),
+    ("ride_cleansing_stream", "ride_cleansing_job", ["taxi_rides"]),
+])
+def test_closed_streams_equal_batch_and_reopen_for_new_files(spark, sf_tiny, job, batch_job, tables):
+    """Default arguments, several part files with one per trigger, and more
+    files after a finished run."""
+    data, out, held = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="out-"), []
+    for name in tables:
+        table, folder = pq.read_table(os.path.join(sf_tiny, f"{name}.parquet")), os.path.join(data, f"{name}.parquet")
+        os.mkdir(folder)
+        size = -(-len(table) // 5)
+        parts = [(os.path.join(folder, f"part-{i}.parquet"), table.slice(i * size, size)) for i in range(5)]
+        _release(parts[:4], 0)
+        held.append(parts[4:])
+    first = getattr(jobs, job)(spark, data, out_dir=out, max_files_per_trigger=1)
+    _same(first, _expected(spark, data, batch_job).select(*first.columns))
+    for parts in held:
+        _release(parts, 0)
+    got = getattr(jobs, job)(spark, data, out_dir=out, max_files_per_trigger=1)
+    again = getattr(jobs, job)(spark, data, out_dir=out)
+    assert again.count() == got.count()
+    _same(got, _expected(spark, sf_tiny, batch_job).select(*got.columns))
+
+
+def _expected(spark, data_dir, batch_job):
+    return getattr(batch, batch_job)(spark, data_dir) if batch_job else _cell_windows_batch(spark, data_dir)
+
+
+def _ride(ride, start, minute, arrival):
+    """A made-up ride event inside the city."""
+    at = dt.datetime(2020, 1, 5, tzinfo=dt.timezone.utc)
+    return {"ride_id": ride, "is_start": start, "event_time": at + dt.timedelta(minutes=minute), "start_lon": -73.9,
+            "start_lat": 40.7, "end_lon": -73.95, "end_lat": 40.75, "passenger_cnt": 1, "taxi_id": 1, "driver_id": 1,
+            "ingest_time": at + dt.timedelta(hours=arrival)}
+
+
+def _table(spark, folder, name, rows):
+    schema = schemas.TABLES[name]
+    columns = [f.name for f in schema.fields]
+    spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], schema).coalesce(1).write.mode("append").parquet(
+        os.path.join(folder, f"{name}.parquet"))
+
+
+def test_events_that_come_days_late_still_count(spark):
+    data = tempfile.mkdtemp(prefix="late-")
+    for rows in ([_ride(1, True, 0, 0), _ride(2, True, 10, 1)], [_ride(3, True, 5000, 90)],
+                 [_ride(1, False, 60, 120), _ride(4, True, 20, 121)]):
+        _table(spark, data, "taxi_rides", rows)
+    alerts = jobs.long_ride_alerts_stream(spark, data, max_files_per_trigger=1)
+    _same(alerts, batch.long_ride_alerts(spark, data))
+    assert sorted(r["ride_id"] for r in alerts.collect()) == [2, 3, 4]
+    _same(jobs.cell_activity_windows(spark, data, max_files_per_trigger=1), _cell_windows_batch(spark, data))
+
+
+def test_a_fare_corrected_into_another_hour_counts_once(spark):
+    data, at = tempfile.mkdtemp(prefix="late-"), dt.datetime(2020, 1, 5, 9, 59, tzinfo=dt.timezone.utc)
+    fare = {"ride_id": 1, "taxi_id": 1, "driver_id": 1, "payment_type": "CARD", "tolls": 0.0, "total_fare": 9.0}
+    for tip, minutes in ((2.0, 0), (3.0, 1)):
+        _table(spark, data, "taxi_fares", [fare | {"tip": tip, "start_time": at + dt.timedelta(minutes=minutes),
+                                                   "ingest_time": at + dt.timedelta(hours=1 + 50 * minutes)}])
+    got = jobs.hourly_tips_stream(spark, data, max_files_per_trigger=1)
+    assert [(r["hour_start"].minute, r["total_tips"]) for r in got.collect()] == [(0, 3.0)]
+    _same(got, batch.hourly_tips(spark, data))
