@@ -1,9 +1,8 @@
 """Models over rides: pick-up clusters, tip and duration predictors.
 
 Clustering runs on Spark MLlib's distributed k-means.  Tips and durations
-are predicted by binned medians: the training median of the most specific
-feature bin with enough rides, which is the constant that minimises mean
-absolute error within a bin.  Examples are complete rides: latest START and
+are predicted by medians: that of the most specific feature bin with enough
+rides, corrected by the median error of each further feature's bins.  Examples are complete rides: latest START and
 END of a ride plus its latest fare.  Models learn from rides that start
 before a cut-off time and predict the rest, so evaluation is on a held-out,
 later period.
@@ -15,15 +14,17 @@ import datetime as dt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions import geo
-from cabflow.functions.time import seconds_between
+from cabflow.functions.time import seconds_between, utc_hour_of_day
 from cabflow.operators.cells import route_trips
 from cabflow.operators.fares import latest_fares, normalized_payment_type
 from cabflow.operators.joins import checked_broadcast
 from cabflow.operators.rides import latest_events
+from cabflow.session import run_dir
+from cabflow.sources.sinks import materialize
 
 SPLIT_TIME = dt.datetime(2020, 1, 22, tzinfo=dt.timezone.utc)
 
@@ -50,90 +51,104 @@ def pickup_clusters(rides: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
         "ride_id", "cluster", "center_lon", "center_lat")
 
 
-def complete_rides(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """Complete rides with their latest fare and model inputs.
+# Bins that the first estimate comes from, most specific first, and features
+# whose median error is then taken out one after the other.
+TIP_LEVELS = [["f_payment", "f_minutes"], ["f_payment"]]
+TIP_FEATURES = ["f_km", "f_passengers", "f_hour", "f_from"]
+DURATION_LEVELS = [["f_km_fine"], ["f_km"], ["f_km_coarse"]]
+DURATION_FEATURES = ["f_from", "f_to", "f_hour", "f_passengers"]
+
 
-    Columns: ride_id, start_time, minutes (duration label), tip (tip label),
-    ``usable`` (all four coordinates present and not NaN), ``f_distance``
-    (planar km between the endpoints, -1 when unusable) and ``f_payment``
-    (normalised payment type, ``NULL`` when missing).
+def complete_rides(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Complete rides with their latest fare and model inputs, written once to
+    the shared folder, as models read them several times.
+
+    Columns: ride_id, start_time, the labels ``minutes`` and ``tip``, ``usable``
+    (all four coordinates present and not NaN), and the features: ``f_km_fine``,
+    ``f_km`` and ``f_km_coarse`` (distance in steps of 0.25, 1 and 5 km, null
+    when unusable), ``f_minutes`` (duration in steps of ten), ``f_payment``
+    (normalised payment type), ``f_hour`` and ``f_passengers``, and ``f_from``
+    and ``f_to`` (squares of about one kilometre that hold the two points).
     """
-    ev = latest_events(rides).where(F.col("s").isNotNull() & F.col("e").isNotNull())
-    ev = ev.select(
-        "ride_id",
-        F.col("s.event_time").alias("start_time"),
+    points = ["start_lon", "start_lat", "end_lon", "end_lat"]
+    ev = latest_events(rides, ["event_time", "passenger_cnt", *points])
+    ev = ev.where(F.col("s").isNotNull() & F.col("e").isNotNull()).select(
+        "ride_id", F.col("s.event_time").alias("start_time"), F.col("s.passenger_cnt").alias("f_passengers"),
         (seconds_between(F.col("s.event_time"), F.col("e.event_time")) / 60.0).alias("minutes"),
-        *[F.col(f"s.{c}").alias(c) for c in ("start_lon", "start_lat", "end_lon", "end_lat")],
-    )
-    f = latest_fares(fares).select("ride_id", "tip", "payment_type")
-    j = ev.join(f, "ride_id", "inner")
-    usable = geo.usable_point("start_lon", "start_lat") & geo.usable_point("end_lon", "end_lat")
-    return j.select(
+        *[F.col(f"s.{c}").alias(c) for c in points])
+    km = geo.distance_km(*points, corrected=True)
+
+    def square(lon: str, lat: str):
+        place = F.concat_ws(":", F.floor(F.col(lon).cast("double") * 80), F.floor(F.col(lat).cast("double") * 100))
+        return F.when(geo.usable_point(lon, lat), place)
+
+    examples = ev.join(latest_fares(fares, ["tip", "payment_type"]), "ride_id").select(
         "ride_id", "start_time", "minutes", F.col("tip").cast("double").alias("tip"),
-        usable.alias("usable"),
-        F.coalesce(geo.distance_km("start_lon", "start_lat", "end_lon", "end_lat", corrected=True),
-                   F.lit(-1.0)).alias("f_distance"),
-        F.coalesce(normalized_payment_type(), F.lit("NULL")).alias("f_payment"),
-    )
-
-
-def binned_median_model(train: DataFrame, score: DataFrame, label: str, levels: list[list[str]],
-                        out_col: str, min_count: int = 20, accuracy: int = 10_000) -> DataFrame:
-    """Predict the median label of the most specific bin with enough data.
-
-    ``levels`` lists bin key sets from the most to the least specific; each
-    scored row takes the training median of the first level whose bin holds
-    at least ``min_count`` training rows, else the overall training median.
-    The median minimises mean absolute error, so within a bin no other
-    constant does better.  Medians come from ``percentile_approx`` sketches
-    that combine map-side; the per-bin tables are small (one row per bin of
-    a fixed grid) and are joined after a size check.
+        (geo.usable_point("start_lon", "start_lat") & geo.usable_point("end_lon", "end_lat")).alias("usable"),
+        F.floor(km / 0.25).alias("f_km_fine"), F.floor(km).alias("f_km"), F.floor(km / 5).alias("f_km_coarse"),
+        F.floor(F.col("minutes") / 10).alias("f_minutes"), normalized_payment_type().alias("f_payment"),
+        utc_hour_of_day("start_time").alias("f_hour"), "f_passengers",
+        square("start_lon", "start_lat").alias("f_from"), square("end_lon", "end_lat").alias("f_to"))
+    spark = rides.sparkSession
+    return materialize(spark, examples, f"{run_dir(spark, 'examples')}/rides")
+
+
+def median_model(examples: DataFrame, learn: Column, label: str, levels: list[list[str]], features: list[str],
+                 out_col: str, min_count: int = 20, accuracy: int = 10_000) -> DataFrame:
+    """``examples`` with a prediction of ``label`` learned from the rows where
+    ``learn`` holds.
+
+    The first estimate is the median label of the most specific bin of
+    ``levels`` with at least ``min_count`` rows, else the overall median.  Then
+    the median error that is left in each bin of one feature after the other is
+    added.  A median minimises the mean absolute error within its bin.  Nulls
+    are a bin of their own.  Medians come from sketches that combine map-side;
+    there is a row per bin, joined after a size check.
     """
-    overall = train.agg(F.percentile_approx(label, 0.5, accuracy)).first()[0]
-    scored = score
-    picks = []
-    for i, keys in enumerate(levels):
-        stats = (train.groupBy(*keys)
-                 .agg(F.percentile_approx(label, 0.5, accuracy).alias(f"_m{i}"), F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") >= min_count).drop("_n"))
-        scored = scored.join(checked_broadcast(stats), keys, "left")
-        picks.append(F.col(f"_m{i}"))
-    fallback = F.lit(float(overall) if overall is not None else 0.0)
-    return scored.select("ride_id", F.coalesce(*picks, fallback).cast("double").alias(out_col))
+    known = learn & F.col(label).isNotNull()
+    overall = examples.where(known).agg(F.percentile_approx(label, 0.5, accuracy)).first()[0]
 
+    def medians(rows: DataFrame, keys: list[str], value: Column, least: int, name: str) -> DataFrame:
+        bins = [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_{k}") for k in keys]
+        return (rows.where(known).groupBy(*bins)
+                .agg(F.percentile_approx(value, 0.5, accuracy).alias(name), F.count("*").alias("_rows"))
+                .where(F.col("_rows") >= least).drop("_rows"))
 
-def _split(examples: DataFrame, label: str, split_time: dt.datetime):
-    train = examples.where((F.col("start_time") < F.lit(split_time)) & F.col(label).isNotNull())
-    score = examples.where(F.col("start_time") >= F.lit(split_time))
-    return train, score
+    def look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        rows = rows.withColumns({f"_{k}": F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys})
+        return rows.join(checked_broadcast(table), [f"_{k}" for k in keys], "left").drop(*[f"_{k}" for k in keys])
 
+    rows, names = examples, []
+    for i, keys in enumerate(levels):
+        names.append(f"_median{i}")
+        rows = look_up(rows, medians(examples, keys, F.col(label), min_count, names[-1]), keys)
+    first = F.coalesce(*names, F.lit(float(overall if overall is not None else 0.0)))
+    rows = rows.withColumn(out_col, first.cast("double")).drop(*names)
+    for feature in features:
+        left = medians(rows, [feature], F.col(label) - F.col(out_col), 5 * min_count, "_left")
+        rows = look_up(rows, left, [feature])
+        rows = rows.withColumn(out_col, F.col(out_col) + F.coalesce("_left", F.lit(0.0))).drop("_left")
+    return rows
 
-def tip_model(rides: DataFrame, fares: DataFrame, split_time: dt.datetime = SPLIT_TIME) -> DataFrame:
-    """Predict each later ride's tip (rides starting at or after ``split_time``).
 
-    Bins by payment type and duration (10-minute bins), then payment type
-    alone; tips are learnt from rides that started earlier.  Neither the tip
-    nor the total is a feature.  Returns ``ride_id, predicted_tip``.
+def tip_model(rides: DataFrame, fares: DataFrame, split_time: dt.datetime = SPLIT_TIME) -> DataFrame:
+    """Predict each later ride's tip (rides starting at or after ``split_time``)
+    from its payment type, duration, distance, passengers, hour and pick-up
+    place, learned from the rides before.  Neither the tip nor the total is a
+    feature.  Returns ``ride_id, predicted_tip``.
     """
-    ex = complete_rides(rides, fares).withColumn(
-        "f_minutes_bin", F.floor(F.col("minutes") / 10).cast("long"))
-    train, score = _split(ex, "tip", split_time)
-    return binned_median_model(train, score, "tip", [["f_payment", "f_minutes_bin"], ["f_payment"]],
-                               "predicted_tip")
+    before = F.col("start_time") < F.lit(split_time)
+    found = median_model(complete_rides(rides, fares), before, "tip", TIP_LEVELS, TIP_FEATURES, "predicted_tip")
+    return found.where(~before).select("ride_id", "predicted_tip")
 
 
 def duration_model(rides: DataFrame, fares: DataFrame, split_time: dt.datetime = SPLIT_TIME) -> DataFrame:
     """Predict each later ride's duration in minutes from its pick-up and
-    drop-off points: the planar distance between them, binned at 0.25, 1
-    and 5 km.  Only rides with usable coordinates take part; durations are
-    learnt from rides that started before ``split_time``.  Returns
-    ``ride_id, predicted_minutes``.
+    drop-off points (their distance and places), start hour and passengers,
+    learned from the rides before ``split_time``.  Only rides with usable
+    coordinates take part.  Returns ``ride_id, predicted_minutes``.
     """
-    ex = complete_rides(rides, fares).where(F.col("usable")).withColumns({
-        "f_km_fine": F.floor(F.col("f_distance") / 0.25).cast("long"),
-        "f_km_mid": F.floor(F.col("f_distance")).cast("long"),
-        "f_km_coarse": F.floor(F.col("f_distance") / 5).cast("long"),
-    })
-    train, score = _split(ex, "minutes", split_time)
-    return binned_median_model(train, score, "minutes", [["f_km_fine"], ["f_km_mid"], ["f_km_coarse"]],
-                               "predicted_minutes")
+    before = F.col("start_time") < F.lit(split_time)
+    found = median_model(complete_rides(rides, fares).where("usable"), before, "minutes", DURATION_LEVELS,
+                         DURATION_FEATURES, "predicted_minutes")
+    return found.where(~before).select("ride_id", "predicted_minutes")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow.operators import learn
 from cabflow.plans import batch
 from compare import duckdb_rows
 
@@ -225,3 +226,19 @@ def test_fare_lines_print_floats_as_shortest_text(spark, sf_small):
             if value is None or (isinstance(value, float) and math.isnan(value) and text == "null"):
                 continue
             assert text == _java_float_text(float(value)), (text, value)
+
+
+@pytest.mark.parametrize("levels,features", [(learn.TIP_LEVELS, learn.TIP_FEATURES),
+                                             (learn.DURATION_LEVELS, learn.DURATION_FEATURES)])
+def test_every_feature_reaches_the_model(spark, levels, features):
+    every = sorted({k for keys in levels for k in keys} | set(features))
+    for chosen in every:
+        # A level only counts where the finer ones before it have too few rows.
+        level = next((i for i, keys in enumerate(levels) if chosen in keys), 0)
+        finer = {k for keys in levels[:level] for k in keys} - set(levels[level])
+        rows = [(i, i < 400, 10.0 * (i % 2) + i % 5,
+                 *[str(i % 2) if f == chosen else str(i) if f in finer else "same" for f in every])
+                for i in range(500)]
+        examples = spark.createDataFrame(rows, ["ride_id", "before", "label", *every])
+        found = learn.median_model(examples, F.col("before"), "label", levels, features, "guess").where("not before")
+        assert {r["ride_id"] % 2: r["guess"] for r in found.collect()} == {0: 2.0, 1: 12.0}, chosen
