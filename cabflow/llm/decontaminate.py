@@ -27,8 +27,8 @@ K1, B = 1.2, 0.75           # the usual BM25 constants
 SHINGLE = 5                 # words compared at a time when a match is verified
 BLOCK = 4                  # items that share one row of largest weights
 SHARD = 256                 # items scored by one weight table
-GROUP = 1 << 18             # words handled at a time
-MEMO = 1 << 19              # spellings remembered by a task
+GROUP = 1 << 17             # words handled at a time
+MEMO = 1 << 18              # spellings remembered by a task
 UNKNOWN, NO_WORD = -1, -2
 
 LEAK = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 GRAM = 4                    # characters in an n-gram
 ROWS_LOG2 = 20              # rows of the sliced filter: 2 ** ROWS_LOG2
 PROBES = 3                  # rows looked up for an n-gram
-SEGMENT = 1 << 20           # characters hashed at a time
+SEGMENT = 1 << 18           # characters hashed at a time
 BLANK = 32
 UNKNOWN = "und"
 

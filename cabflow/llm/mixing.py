@@ -180,7 +180,8 @@ def mix_sources(docs: DataFrame, seed: int = 1, key: str = "doc_id", text: str =
     begin = F.greatest(F.col("first"), F.col("block") * BLOCK_WORDS)
     end = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
     parts = parts.select("place", "block", "doc", (begin - F.col("first")).alias("start"), (end - begin).alias("words"))
-    pieces = _slots(spark, quotas, seed, shard_slots).join(parts, ["place", "block"])
+    # Spark can't foresee how many rows the slots make and would broadcast them.
+    pieces = _slots(spark, quotas, seed, shard_slots).hint("merge").join(parts, ["place", "block"])
     return (placed.select("doc", "size", "source_size", "target"),
             pieces.select("shard", "slot", "pass", "doc", "start", "words"))
 
