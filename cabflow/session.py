@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Long texts: bounds what a Python worker holds at once by bytes, not only by rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
