@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cabflow.functions.text import fare_line
 from cabflow.functions.time import hour_start
@@ -42,6 +43,29 @@ def merge_latest_fares(current: DataFrame | None, fares: DataFrame) -> DataFrame
     return latest_fares(both)
 
 
+def merge_fare_history(current: DataFrame | None, fares: DataFrame) -> DataFrame:
+    """Add fares to the history of each ride's fare.
+
+    A row holds from ``valid_from``, its arrival, until ``valid_to``, the arrival
+    of the next different fare (null for the one in force).  Arrivals that
+    changed nothing are kept with ``changed`` false, as an earlier one that comes
+    in a later batch may yet set them apart; so batches in any order, or given
+    twice, lead to the same table.
+    """
+    rest = [c for c in FARE_COLUMNS if c not in ("ride_id", "ingest_time")]
+    arrived = fares.select("ride_id", F.col("ingest_time").alias("valid_from"), *rest)
+    if current is not None:
+        arrived = arrived.unionByName(current.select(*arrived.columns))
+    # Different rows of one moment can't follow each other; the greatest counts.
+    arrived = arrived.groupBy("ride_id", "valid_from").agg(F.max(F.struct(*rest)).alias("fare"))
+    ride = Window.partitionBy("ride_id")
+    changed = ~F.col("fare").eqNullSafe(F.lag("fare").over(ride.orderBy("valid_from")))
+    later = ride.orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
+    return (arrived.withColumn("changed", changed)
+            .withColumn("valid_to", F.min(F.when(F.col("changed"), F.col("valid_from"))).over(later))
+            .select("ride_id", "valid_from", "valid_to", "fare.*", "changed"))
+
+
 def fares_within(fares: DataFrame, origin: dt.datetime, duration: dt.timedelta) -> DataFrame:
     """Fares that started before ``origin + duration`` (limit excluded).
 

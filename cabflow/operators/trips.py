@@ -7,7 +7,7 @@ latest-arriving one of each kind before anything else happens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.time import seconds_between
@@ -87,6 +87,25 @@ def ride_durations(rides: DataFrame) -> DataFrame:
     )
 
 
+def rides_under_way(rides: DataFrame) -> DataFrame:
+    """Rides under way, and the cabs that drive them, at each whole minute.
+
+    A ride counts from its START up to, but not at, its END.  Rides are summed
+    per minute and cab first, which combines map-side, so neither a busy minute
+    nor a busy cab meets in one task.
+    """
+    def first_minute(event: str) -> Column:
+        return F.ceil(F.unix_micros(f"{event}.event_time") / 60_000_000)
+
+    span = latest_events(rides, ["event_time", "taxi_id"]).select(
+        F.col("s.taxi_id").alias("taxi_id"), first_minute("s").alias("first"), first_minute("e").alias("end"))
+    return (span.where(F.col("first") < F.col("end"))
+            .select("taxi_id", F.explode(F.sequence("first", F.col("end") - 1)).alias("minute"))
+            .groupBy("minute", "taxi_id").agg(F.count("*").alias("rides"))
+            .groupBy("minute").agg(F.sum("rides").alias("rides"), F.count("taxi_id").alias("cabs"))
+            .select(F.timestamp_seconds(F.col("minute") * 60).alias("minute"), "rides", "cabs"))
+
+
 def long_rides(rides: DataFrame, max_minutes: int = 120) -> DataFrame:
     """Rides that started and either never ended or lasted longer than the limit."""
     ev = latest_events(rides, ["event_time"]).where(F.col("s").isNotNull())

@@ -121,6 +121,15 @@ def latest_fare_per_ride(spark: SparkSession, data_dir: str, out_dir: str | None
                              fare_ops.merge_latest_fares).select(*FARE_COLUMNS)
 
 
+def fare_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge fares into the table ``history`` of ``out_dir`` and return every
+    version of each ride's fare with the time it was in force, so that
+    corrections can be audited.  Call it with the same folder for every batch."""
+    out = _out(spark, "fare_history", out_dir)
+    return sinks.merge_table(spark, f"{out}/history", "ride_id", read_fares(spark, data_dir),
+                             fare_ops.merge_fare_history).where("changed").drop("changed")
+
+
 def assemble_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge ride events into the table ``trips`` of ``out_dir``, keyed by ride
     (latest START and END win).  Call it with the same folder for every batch."""
@@ -333,6 +342,16 @@ def driver_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.driver_sessions(read_rides(spark, data_dir))
 
 
+def driver_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's longest wait of the day between a drop-off and the next pick-up."""
+    return sessions.longest_idle_gaps(read_rides(spark, data_dir))
+
+
+def rides_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and cabs under way at each minute: the fleet the city needs."""
+    return trips.rides_under_way(read_rides(spark, data_dir))
+
+
 def alerts_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts (one per transaction) per account."""
     return records.alerts_per_account(read_transactions(spark, data_dir))

@@ -6,7 +6,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from cabflow import schemas
-from cabflow.operators import joins, records, rides as ride_ops, sessions, trips
+from cabflow.operators import fares as fare_ops, joins, records, rides as ride_ops, sessions, trips
 
 UTC = dt.timezone.utc
 EPOCH = dt.datetime(2020, 1, 1, 12, 0, tzinfo=UTC)
@@ -330,3 +330,44 @@ def test_latest_row_reports_read_only_their_columns(spark, sf_tiny):
         plan = job(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
         read = plan[plan.index("ReadSchema"):]
         assert not any(c in read for c in unused)
+
+
+def test_fare_history_is_the_same_for_batches_in_any_order(spark):
+    # Tip 1 arrives at 0 and 2, tip 5 between them, and a copy of it at 3.
+    rows = [fare(1, tip=tip, ingest=EPOCH + dt.timedelta(hours=h)) for h, tip in ((0, 1.0), (2, 1.0), (1, 5.0))]
+    rows += [fare(2, pay=None, tip=float("nan"), ingest=EPOCH + dt.timedelta(hours=h)) for h in (0, 3)]
+    first, last = fares_df(spark, [rows[0], rows[1], rows[3]]), fares_df(spark, [rows[2], rows[4]])
+
+    def history(*batches):
+        table = None
+        for rows in batches:
+            table = fare_ops.merge_fare_history(table, rows)
+        return [(r["ride_id"], r["valid_from"].hour, r["valid_to"] and r["valid_to"].hour)
+                for r in table.where("changed").orderBy("ride_id", "valid_from").collect()]
+
+    whole = history(first.union(last))
+    assert [(ride_id, to is None) for ride_id, _, to in whole] == [(1, False), (1, False), (1, True), (2, True)]
+    assert whole == history(first, last) == history(last, first) == history(first, last, first)
+
+
+def test_idle_gaps_reach_over_hours_and_belong_to_the_day_they_begin(spark):
+    def at(hours):
+        return EPOCH + dt.timedelta(hours=hours)
+
+    rows = [ride(1, True, at(0), driver=7), ride(1, False, at(0.2), driver=7),
+            ride(2, True, at(0.5), driver=7), ride(2, False, at(11), driver=7),
+            ride(3, True, at(14), driver=7), ride(3, False, at(14), driver=7),      # over midnight; no time at all
+            ride(4, False, at(1), driver=8)]
+    got = sessions.longest_idle_gaps(rides_df(spark, rows + rows[:3])).collect()
+    assert [(r["driver_id"], r["day"].day, r["minutes"]) for r in got] == [(7, 1, 180.0)]
+
+
+def test_a_ride_is_under_way_until_the_minute_it_ends(spark):
+    def at(seconds):
+        return EPOCH + dt.timedelta(seconds=seconds)
+
+    rows = [ride(1, True, at(0), taxi=1), ride(1, False, at(120), taxi=1),
+            ride(2, True, at(30), taxi=1), ride(2, False, at(61), taxi=1),
+            ride(3, True, at(90), taxi=2), ride(3, False, at(10), taxi=2), ride(4, True, at(0), taxi=3)]
+    got = trips.rides_under_way(rides_df(spark, rows)).orderBy("minute").collect()
+    assert [(r["rides"], r["cabs"]) for r in got] == [(1, 1), (2, 1)]
