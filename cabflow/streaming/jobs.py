@@ -273,7 +273,7 @@ def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                close: bool = True, data_folder: str | None = None,
-                               control_folder: str | None = None,
+                               control_folder: str | None = None, spread: int = 8,
                                max_files_per_trigger: int | None = None,
         state_partitions: int | None = None) -> DataFrame:
     """Continuously pass data keys unless a control record of the same key
@@ -288,6 +288,10 @@ def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str
     match and pass.  Everything stays in the JVM: no Python worker, and the
     join state holds only control records plus data records newer than the
     control clock.
+
+    A key's data records are dealt over ``spread`` join keys by their ``seq``,
+    so one frequent key does not fall to a single task; each control record,
+    of which there are few, is repeated for all of them.
     """
     out = out_dir or run_dir(spark, "control_suppression_stream")
 
@@ -297,10 +301,13 @@ def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str
         data = markers.keep(_arrival_clock(_marked(spark, data, out, "data", "ingest_time", closing)), "ingest_time")
         control = markers.keep(_arrival_clock(_marked(spark, control, out, "control", "ingest_time", closing)),
                                "ingest_time", F.col("value").isNotNull())
-        blocks = control.select(F.col("value").alias("c_value"), F.col("ingest_time").alias("c_ingest_time"))
+        data = data.withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(spread)))
+        blocks = control.select(F.col("value").alias("c_value"), F.col("ingest_time").alias("c_ingest_time"),
+                                F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("c_share"))
         joined = data.join(
             blocks,
-            (data["value"] == blocks["c_value"]) & (blocks["c_ingest_time"] <= data["ingest_time"]),
+            (data["value"] == blocks["c_value"]) & (data["share"] == blocks["c_share"])
+            & (blocks["c_ingest_time"] <= data["ingest_time"]),
             "left_outer")
         survivors = joined.where(F.col("c_value").isNull()).select("seq", "value", "ingest_time")
         return survivors
