@@ -3,6 +3,8 @@
 ``run`` sends the ``documents`` table of a folder through ``STAGES``.  Each
 stage takes the session, what the stage before it kept, and the folder of
 tables; its result is written to the shared folder and read again by the next.
+A stage sets the session up itself, so it also runs alone: the settings bound
+how many bytes of text a Python worker is handed at once.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm import decontaminate, language, mixing, simhash
 from cabflow.llm.queries import read, question_items, training_part, written_tokens
-from cabflow.session import run_dir
+from cabflow.session import configure, run_dir
 from cabflow.sources.sinks import materialize
 
 LEAST_SHARE = 0.1           # least share of a text's n-grams that its language knows
@@ -21,6 +23,7 @@ SHORT = 20                  # characters below which that share says little
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter or in none of the languages learned."""
+    configure(spark)
     filters = language.train_filters(training_part(docs))
     judged = docs.withColumn("_judged", language.identify(filters, spark, F.col("text")))
     return judged.where((F.col("_judged.lang_pred") != language.UNKNOWN)
@@ -29,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
+    configure(spark)
     groups = simhash.near_duplicates(spark, docs)
     kept = groups.where("doc_id = component_id").groupBy("doc_id").count()
     kept = materialize(spark, kept, f"{run_dir(spark, 'kept')}/ids")
@@ -39,6 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    configure(spark)
     kept = docs
     for index in decontaminate.build_indexes(question_items(read(spark, data_dir, "benchmark"))):
         kept = kept.where(F.size(decontaminate.leaks(spark, index, F.col("text"))) == 0)
@@ -48,12 +53,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's words as often as its weight asks for; a document
     taken more than once has a row for each time."""
+    configure(spark)
     sizes, pieces = mixing.mix_sources(docs)
     return mixing.mixed_texts(docs, sizes, pieces).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the texts as token-id files; one row per text read back."""
+    configure(spark)
     return written_tokens(spark, docs)
 
 
