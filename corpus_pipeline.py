@@ -31,14 +31,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Documents without an id stay, as no decision can name them.  The documents
+    to drop are looked up, not those to keep: they are fewer, so Spark can
+    broadcast them, and leave the texts where they are, for longer.
+    """
     configure(spark)
-    groups = simhash.near_duplicates(spark, docs)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").count()
-    kept = materialize(spark, kept, f"{run_dir(spark, 'kept')}/ids")
-    docs = docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    groups = simhash.near_duplicates(spark, docs).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id").agg(F.count_if(F.expr("doc_id = component_id")).alias("kept"))
+    ids = materialize(spark, ids, f"{run_dir(spark, 'kept')}/ids")
+    docs = docs.join(ids.where("kept = 0"), "doc_id", "left_anti").select(*docs.columns)
     # Rows that repeat an id are copies too; without any, no text is moved.
-    return docs.dropDuplicates(["doc_id"]) if kept.where("count > 1").take(1) else docs
+    if not ids.where("kept > 1").take(1):
+        return docs
+    return docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
