@@ -52,8 +52,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_items(benchmark: DataFrame) -> DataFrame:
-    """Benchmark texts as question and answer; the last sentence is the answer."""
-    last = r"(?s)^(.*?[.!?]\s+)?([^.!?]*[.!?\s]*)$"
+    """Benchmark texts as question and answer; the last sentence is the answer.
+
+    It begins after the last ``.``, ``!`` or ``?`` that white space and then a
+    word follow.  Without one, the whole text is the answer.
+    """
+    last = r"(?s)^(.*[.!?]\s+(?=.*[\p{L}\p{N}]))?(.*)$"
     return benchmark.select("item_id", F.regexp_extract("text", last, 1).alias("question"),
                             F.regexp_extract("text", last, 2).alias("answer"))
 

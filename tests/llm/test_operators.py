@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cabflow.llm import (archives, components, decontaminate, domain_score, language, licenses, mixing, neighbours,
-                         simhash, tokens, urls)
+                         queries, simhash, tokens, urls)
 from cabflow.session import run_dir
 
 WORDS = ["river", "stone", "garden", "window", "yellow", "quiet", "market", "engine", "paper", "silver", "copper",
@@ -208,6 +208,17 @@ def test_decontamination_of_odd_documents(spark):
             "doc_id", decontaminate.leaks(spark, index, F.col("text")))))
 
 
+def test_every_benchmark_text_with_a_word_is_indexed(spark):
+    texts = {"How long is it? It is 3.5 km.": "It is 3.5 km.", 'Who said it? He said "yes."': 'He said "yes."',
+             "See example.com now.": "See example.com now.", "Who? (John.)": "(John.)", "One. Two! Three? ...": "Three? ...",
+             "no sentence end": "no sentence end", "Which one?\nThe second. ": "The second. ", "?! ...": None, "": None, None: None}
+    table = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    items = rows(queries.question_items(table))
+    for (_, question, answer), (text, expected) in zip(sorted(items), texts.items(), strict=True):
+        assert (question or "") + (answer or "") == (text or "") and expected in (None, answer)
+    assert sorted(decontaminate.BenchmarkIndex(items).ids) == [i for i, e in enumerate(texts.values()) if e]
+
+
 # URL rules
 
 RULES = [urls.Rule("allow", "com", "/"), urls.Rule("block", "example.com", "/en/"),
