@@ -150,6 +150,22 @@ def _slots(spark: SparkSession, quotas: list[Quota], seed: int, shard_slots: int
                         block("place", "slot", "blocks").alias("block"))
 
 
+def with_own_keys(docs: DataFrame, own: str, key: str = "doc_id") -> DataFrame:
+    """Add the column ``own``, a key (``id``, ``row``) that is never null.
+
+    Rows with an id share ``row`` 0 and are told apart by the id.  Each row
+    without one gets a number of its own; these rows are written once to the
+    shared folder, so that they keep it however often they are read.
+    """
+    spark = docs.sparkSession
+    missing = F.col(key).isNull()
+    numbered = docs.where(missing).withColumn(own, F.struct(F.col(key).alias("id"),
+                                                            (F.monotonically_increasing_id() + 1).alias("row")))
+    numbered = materialize(spark, numbered, f"{run_dir(spark, 'mix')}/without-id")
+    named = docs.where(~missing).withColumn(own, F.struct(F.col(key).alias("id"), F.lit(0).cast("long").alias("row")))
+    return named.unionByName(numbered)
+
+
 def mix_sources(docs: DataFrame, seed: int = 1, key: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                 most: float = 2.0, shard_slots: int = SHARD_SLOTS) -> tuple[DataFrame, DataFrame]:
@@ -162,7 +178,8 @@ def mix_sources(docs: DataFrame, seed: int = 1, key: str = "doc_id", text: str =
 
     Runs with the same input and seed agree.  A null source is a source; texts
     without a word have no piece.  Rows with equal keys are one document, with the
-    size of the longest.
+    size of the longest; so are rows with a null key, which ``with_own_keys``
+    tells apart.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "mix")
     sizes = docs.select(F.col(key).alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
@@ -206,8 +223,9 @@ def mixed_texts(docs: DataFrame, sizes: DataFrame, pieces: DataFrame, key: str =
     its text as it is; one that is not taken has no row."""
     taken = pieces.groupBy("doc", "pass").agg(F.collect_list(F.struct("start", "words")).alias("_spans"),
                                               F.sum("words").alias("_taken"))
-    taken = taken.join(sizes.select("doc", "size"), "doc").select(
-        F.col("doc").alias("_doc"), F.when(F.col("_taken") < F.col("size"), F.col("_spans")).alias("_spans"))
+    sizes = sizes.select(F.col("doc").alias("_doc"), "size")
+    taken = taken.join(sizes, F.col("doc").eqNullSafe(F.col("_doc"))).select(
+        "_doc", F.when(F.col("_taken") < F.col("size"), F.col("_spans")).alias("_spans"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:

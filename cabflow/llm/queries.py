@@ -79,11 +79,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the mix takes each document: ``doc_id``, ``size``,
-    ``source_size``, ``target`` and ``taken``, all in words."""
-    sizes, pieces = mixing.mix_sources(read(spark, data_dir, "documents"))
+    ``source_size``, ``target`` and ``taken``, all in words.  Documents without
+    an id have a row each."""
+    docs = mixing.with_own_keys(read(spark, data_dir, "documents").select("doc_id", "text", "source"), "own")
+    sizes, pieces = mixing.mix_sources(docs, key="own")
     taken = pieces.groupBy("doc").agg(F.sum("words").alias("taken"))
     return sizes.join(taken, "doc", "left").select(
-        F.col("doc").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        F.col("doc.id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

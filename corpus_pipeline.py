@@ -61,8 +61,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Take each source's words as often as its weight asks for; a document
     taken more than once has a row for each time."""
     configure(spark)
-    sizes, pieces = mixing.mix_sources(docs)
-    return mixing.mixed_texts(docs, sizes, pieces).withColumn("n_chars", F.length("text").cast("long"))
+    keyed = mixing.with_own_keys(docs, "_own")
+    sizes, pieces = mixing.mix_sources(keyed, key="_own")
+    mixed = mixing.mixed_texts(keyed, sizes, pieces, key="_own").select(*docs.columns)
+    return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

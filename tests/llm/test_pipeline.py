@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small documents made up for the tests."""
 
 import corpus_pipeline
+from cabflow.llm import queries
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept long"
 TEXTS = {name: " ".join(f"{name}{i * i % 97}" for i in range(60)) for name in ("river", "stone", "cloud")}
@@ -24,5 +25,20 @@ def test_repeated_and_missing_ids_lose_no_text(spark):
     assert all(r.kept == 7 for r in kept)
 
 
+def test_documents_without_an_id_are_mixed_one_by_one(spark, tmp_path):
+    texts = [" ".join(f"w{i}x{j}" for j in range(100 + i)) for i in range(30)]
+    docs = documents(spark, [(i if i % 3 else None, t) for i, t in enumerate(texts)] + [(None, texts[0])])
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert mixed.columns == docs.columns
+    words = {w for r in mixed.collect() for w in r.text.split()}
+    assert words == {w for t in texts for w in t.split()}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.source_mix(spark, str(tmp_path)).collect()
+    sizes = [len(t.split()) for t in [*texts, texts[0]]]
+    assert sorted(r.size for r in found) == sorted(sizes)
+    assert {r.source_size for r in found} == {sum(sizes)} and all(r.taken >= r.size for r in found)
+    assert sum(r.doc_id is None for r in found) == 11
+
+
 def test_no_documents_give_no_documents(spark):
     assert corpus_pipeline.keep_one_of_each_group(spark, documents(spark, []), "").count() == 0
