@@ -5,158 +5,223 @@ on the whole corpus (Moore and Lewis, "Intelligent selection of language model
 training data", 2010).  Both are interpolated word bigram models of the same
 form over one vocabulary, so their losses on a word can be subtracted.  A text
 whose mean difference is low reads more like the target than like the corpus.
+
+Every word and pair of words used at least ``LEAST`` times is in the models,
+which are a table that grows with the corpus.  A text's loss is a sum over its
+words and pairs: that of unknown words, less a gain for each one the table has.
+Gains of frequent keys are sent to all tasks; the others are looked up bucket
+by bucket, where the texts' keys meet the table's.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.session import run_dir
 from cabflow.sources.sinks import materialize
 
-WORD_SHARE = 1e-5           # least share of all words for a vocabulary entry
-PAIR_SHARE = 2e-6           # least share of a model's words for a stored pair
+LEAST = 2                   # uses that bring a word or a pair into the models
 BIGRAM = 0.7                # weight of the pair in the interpolation
 GROUP = 1 << 21             # words counted before counts are passed on
+MEMO = 1 << 19              # words whose hash a task remembers
+FREQUENT = 4e-6             # share of all words from which a gain is sent to all tasks
+BUCKET_CHARS = 1 << 25      # text whose keys one bucket holds
+BUCKET_KEYS = 1 << 21       # keys of the models in one bucket
+# What stands before a word: the start of its text; or, for counts that are
+# not of pairs, any word, and any word if the text ends with this one.
+START, ANY, LAST = 1, 2, 3
 
 
-class _WordIds(dict):
-    """Ids of the vocabulary's words; every other word is 0."""
+class _Hashes(dict):
+    """64-bit hash of every word met so far."""
 
     def __missing__(self, word: str) -> int:
-        return 0
+        found = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) - (1 << 63)
+        if len(self) >= MEMO:
+            self.clear()
+        if len(word) <= 64:
+            self[word] = found
+        return found
 
 
-def _pairs(ids: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
-    """Each word with the one before it as one number; a text's first word
-    follows the unknown word."""
-    before = np.r_[0, ids[:-1]]
-    before[starts] = 0
-    return before * words + ids
+def _encode(texts: Iterable[str | None], hashes: _Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' words in a row, what stands before each, and each text's size."""
+    coded = [np.fromiter(map(hashes.__getitem__, (t or "").lower().split()), np.int64) for t in texts]
+    sizes = np.array([len(c) for c in coded], np.int64)
+    words = np.concatenate([np.empty(0, np.int64), *coded])
+    before = np.r_[START, words[:-1]][:len(words)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    return words, before, sizes
 
 
-def _encode(texts: Iterable[str | None], vocabulary: _WordIds) -> tuple[np.ndarray, np.ndarray]:
-    """Word ids of all texts in a row, and the number of words of each."""
-    coded = [np.fromiter(map(vocabulary.__getitem__, (t or "").lower().split()), np.int64) for t in texts]
-    sizes = np.array([len(c) for c in coded], np.int64)
-    return (np.concatenate(coded) if coded else np.empty(0, np.int64)), sizes
+def _keys(before: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+    """One number for a word and what stands before it; see ``_key``."""
+    turned = np.asarray(before, np.int64).view(np.uint64)
+    return ((turned << np.uint64(1)) | (turned >> np.uint64(63))).view(np.int64) ^ words
 
 
-def _starts(sizes: np.ndarray) -> np.ndarray:
-    """Where each text that has a word begins."""
-    return (np.cumsum(sizes) - sizes)[sizes > 0]
+def _key(before: Column, word: Column) -> Column:
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
 
 
 @dataclass
 class ModelPair:
-    """Both models: word probabilities, and for each stored pair the share of
-    its first word's uses that it makes up (row 0 target, row 1 background)."""
-
-    vocabulary: _WordIds
-    words: np.ndarray
-    pairs: np.ndarray
-    follow: np.ndarray
-
-    def score(self, texts: pd.Series) -> pd.DataFrame:
-        """Words, both losses per word (nats) and their difference."""
-        ids, sizes = _encode(texts, self.vocabulary)
-        losses = np.full((2, len(texts)), np.nan)
-        if len(ids):
-            starts, pairs = _starts(sizes), _pairs(ids, _starts(sizes), self.words.shape[1])
-            at = np.minimum(np.searchsorted(self.pairs, pairs), max(0, len(self.pairs) - 1))
-            stored = self.pairs[at] == pairs if len(self.pairs) else np.zeros(len(ids), bool)
-            for model in range(2):
-                chance = (1 - BIGRAM) * self.words[model][ids]
-                chance[stored] += BIGRAM * self.follow[model][at[stored]]
-                losses[model, sizes > 0] = -np.add.reduceat(np.log(chance), starts) / sizes[sizes > 0]
-        return pd.DataFrame({"words": sizes, "target_loss": losses[0], "background_loss": losses[1],
-                             "difference": losses[0] - losses[1]})
+    """Both models: the table of gains (``key``, ``target``, ``background``),
+    those of frequent keys by key, and the log chance of an unknown word."""
 
+    gains: DataFrame
+    stored: int
+    frequent: np.ndarray
+    frequent_gains: np.ndarray
+    unknown: np.ndarray
 
-def train_models(spark: SparkSession, docs: DataFrame, text: str, target: Column) -> ModelPair:
-    """Count both models over all of ``docs``; the target model takes the rows
-    where ``target`` holds.
 
-    Counts are summed in the tasks and then across them.  What comes back to
-    the driver is bounded by the least shares of a word and of a pair.
-    """
-    folder = run_dir(spark, "domain-score")
-    rows = docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        uses: Counter = Counter()
-        for batch in batches:
-            for value in batch["text"]:
-                uses.update((value or "").lower().split())
-                if len(uses) >= GROUP // 4:
-                    yield pd.DataFrame({"word": list(uses), "uses": list(uses.values())})
-                    uses.clear()
-        if uses:
-            yield pd.DataFrame({"word": list(uses), "uses": list(uses.values())})
-
-    uses = (rows.select("text").mapInPandas(count_words, "word string, uses long")
-            .groupBy("word").agg(F.sum("uses").alias("uses")))
-    uses = materialize(spark, uses, f"{folder}/words")
-    total = uses.agg(F.sum("uses")).first()[0] or 0
-    common = sorted(r["word"] for r in uses.where(F.col("uses") >= max(2, WORD_SHARE * total)).collect())
-    vocabulary = _WordIds({word: i + 1 for i, word in enumerate(common)})
-    width = len(common) + 1
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[bool, list[np.ndarray]] = {False: [], True: []}
-        size = 0
+def _count(rows: DataFrame) -> DataFrame:
+    """Uses of every word after every other: ``before``, ``word``, ``target``
+    and ``background``, summed within tasks."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, size = _Hashes(), 0
+        held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
 
         def counted() -> Iterator[pd.DataFrame]:
             for wanted, parts in held.items():
                 if parts:
-                    pairs, n = np.unique(np.concatenate(parts), return_counts=True)
-                    yield pd.DataFrame({"pair": pairs, "target": n * wanted, "background": n})
+                    before, words = (np.concatenate(side) for side in zip(*parts))
+                    _, at, uses = np.unique(_keys(before, words), return_index=True, return_counts=True)
+                    yield pd.DataFrame({"before": before[at], "word": words[at], "target": uses * wanted,
+                                        "background": uses})
                     parts.clear()
 
         for batch in batches:
             for wanted, texts in batch.groupby("target")["text"]:
-                ids, sizes = _encode(texts, _WordIds(shared.value))
-                held[bool(wanted)].append(_pairs(ids, _starts(sizes), width) if len(ids) else ids)
-                size += len(ids)
+                words, before, sizes = _encode(texts, hashes)
+                last = words[np.cumsum(sizes)[sizes > 0] - 1]
+                held[bool(wanted)] += [(before, words), (np.full(len(words), ANY), words),
+                                       (np.full(len(last), LAST), last)]
+                size += len(words)
             if size >= GROUP:
                 yield from counted()
                 size = 0
         yield from counted()
 
-    pairs = (rows.mapInPandas(count_pairs, "pair long, target long, background long").groupBy("pair")
-             .agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-    pairs = materialize(spark, pairs, f"{folder}/pairs")
-    words = np.zeros((2, width))
-    before = np.zeros((2, width))
-    for name, counts in (("word", words), ("before", before)):
-        place = F.col("pair") % width if name == "word" else F.floor(F.col("pair") / width)
-        for i, t, b in pairs.groupBy(place.alias("i")).agg(F.sum("target"), F.sum("background")).collect():
-            counts[:, i] = t, b
-    totals = words.sum(axis=1)
-    often = [F.col(c) >= max(2.0, PAIR_SHARE * n) for c, n in zip(("target", "background"), totals)]
-    stored = pairs.where(often[0] | often[1]).orderBy("pair").toPandas()
-    keys = stored["pair"].to_numpy(np.int64)
-    follow = stored[["target", "background"]].to_numpy(float).T / np.maximum(before[:, keys // width], 1)
-    return ModelPair(vocabulary, (words + 0.5) / (totals + 0.5 * width)[:, None], keys, follow)
+    return (rows.mapInPandas(count, "before long, word long, target long, background long").groupBy("before", "word")
+            .agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
+
+
+def train_models(spark: SparkSession, docs: DataFrame, text: str, target: Column) -> ModelPair:
+    """Count both models over all of ``docs``; the target model takes the rows
+    where ``target`` holds."""
+    folder = run_dir(spark, "domain-score")
+    counts = _count(docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target")))
+    counts = materialize(spark, counts.where((F.col("background") >= LEAST) | F.col("before").isin(ANY, LAST)),
+                         f"{folder}/counts")
+    models = ("target", "background")
+    known = F.col("background") >= LEAST
+    single, last = F.col("before") == ANY, F.col("before") == LAST
+    sums = counts.where(single | last).agg(
+        F.count_if(single & known).alias("known"),
+        *[F.coalesce(F.sum(F.when(which, F.col(m))), F.lit(0)).alias(f"{name}_{m}") for m in models
+          for name, which in (("all", single), ("unknown", single & ~known), ("texts", last))]).first()
+    # Unknown words count as one word of the vocabulary.
+    total = {m: sums[f"all_{m}"] + 0.5 * (sums["known"] + 1) for m in models}
+    unknown = {m: (sums[f"unknown_{m}"] + 0.5) / total[m] for m in models}
+
+    words = counts.where(single | last).groupBy("word").agg(
+        *[F.coalesce(F.sum(F.when(single, F.col(m))), F.lit(0)).alias(f"uses_{m}") for m in models],
+        *[F.coalesce(F.sum(F.when(last, F.col(m))), F.lit(0)).alias(f"last_{m}") for m in models])
+    words = materialize(spark, words.where(F.col("uses_background") >= LEAST), f"{folder}/words")
+    chance = {m: (F.col(f"uses_{m}") + 0.5) / total[m] for m in models}
+    alone = words.select(_key(F.lit(ANY).cast("long"), F.col("word")).alias("key"), F.col("uses_background").alias("uses"),
+                         *[F.log(chance[m] / unknown[m]).alias(m) for m in models])
+    # How often each word has another after it, and how many texts start.
+    followed = words.select(F.col("word").alias("before"),
+                            *[(F.col(f"uses_{m}") - F.col(f"last_{m}")).alias(f"followed_{m}") for m in models])
+    followed = followed.union(spark.range(1).select(F.lit(START).cast("long"),
+                                                    *[F.lit(sums[f"texts_{m}"]) for m in models]))
+    pairs = counts.where(~single & ~last).join(followed, "before").join(words, "word")
+    follow = {m: F.col(m) / F.greatest(F.lit(1), F.col(f"followed_{m}")) for m in models}
+    paired = pairs.select(_key(F.col("before"), F.col("word")).alias("key"), F.col("background").alias("uses"),
+                          *[F.log1p(BIGRAM * follow[m] / ((1 - BIGRAM) * chance[m])).alias(m) for m in models])
+    gains = materialize(spark, alone.union(paired), f"{folder}/gains")
+    often = gains.where(F.col("uses") >= FREQUENT * sums["all_background"]).orderBy("key").toPandas()
+    return ModelPair(gains.drop("uses"), gains.count(), often["key"].to_numpy(np.int64),
+                     often[list(models)].to_numpy(float).T,
+                     np.log([(1 - BIGRAM) * unknown[m] for m in models]))
+
+
+def _look_up(keys: np.ndarray, gains: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``sought`` are among the sorted ``keys``, and their gains."""
+    if not len(keys):
+        return np.zeros(len(sought), bool), np.empty((2, 0))
+    at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+    found = keys[at] == sought
+    return found, gains[:, at[found]]
 
 
 def score_texts(docs: DataFrame, models: ModelPair, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's key, ``words``, ``target_loss``, ``background_loss``
-    and ``difference``.  Texts without a word have 0 words and null losses."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("words long, target_loss double, background_loss double, difference double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        return shared.value.score(texts)
+    and ``difference``.  Texts without a word have 0 words and null losses.
 
-    scored = docs.select(F.col(key), score(F.col(text)).alias("_score")).select(key, "_score.*")
-    return scored.withColumns({c: F.when(F.col("words") > 0, F.col(c))
-                               for c in ("target_loss", "background_loss", "difference")})
+    Equal texts have equal scores, so sums are kept by a hash of the text.
+    """
+    spark = docs.sparkSession
+    chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    buckets = 1 + max(chars // BUCKET_CHARS, models.stored // BUCKET_KEYS)
+    shared = spark.sparkContext.broadcast((models.frequent, models.frequent_gains))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each text's size and frequent gains, and its other keys by bucket."""
+        hashes = _Hashes()
+        for batch in batches:
+            words, before, sizes = _encode(batch["text"], hashes)
+            ids = batch["id"].to_numpy(np.int64)
+            owner = np.tile(np.repeat(np.arange(len(ids)), sizes), 2)
+            keys = np.r_[_keys(before, words), _keys(ANY, words)]
+            found, gains = _look_up(*shared.value, keys)
+            sums = [np.bincount(owner[found], g, len(ids)) for g in gains]
+            rows = [(int(ids[0] % buckets), ids.tobytes(), None, np.array([sizes, *sums], float).tobytes())] if len(ids) else []
+            owner, keys = owner[~found], keys[~found]
+            bucket = keys % buckets
+            order = np.argsort(bucket, kind="stable")
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            owner, keys = ids[owner[order]], keys[order]
+            rows += [(b, owner[i:j].tobytes(), keys[i:j].tobytes(), None)
+                     for b, (i, j) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if i < j]
+            yield pd.DataFrame(rows, columns=["bucket", "ids", "keys", "sums"])
+
+    def meet(dealt: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        table = table.sort_values("key")
+        stored, gains = table["key"].to_numpy(np.int64), table[["target", "background"]].to_numpy(float).T
+        parts, owners = [np.empty((4, 0))], [np.empty(0, np.int64)]
+        for ids, keys, sums in zip(dealt["ids"], dealt["keys"], dealt["sums"]):
+            ids = np.frombuffer(ids, np.int64)
+            if keys is None:
+                own = np.frombuffer(sums, float).reshape(3, -1)
+                parts.append(np.vstack([np.ones(len(ids)), own]))
+            else:
+                found, gained = _look_up(stored, gains, np.frombuffer(keys, np.int64))
+                ids, place = np.unique(ids[found], return_inverse=True)
+                parts.append(np.vstack([np.zeros((2, len(ids))), *[np.bincount(place, g, len(ids)) for g in gained]]))
+            owners.append(ids)
+        copies, words, *sums = np.hstack(parts)
+        return pd.DataFrame({"id": np.concatenate(owners), "copies": copies.astype(np.int64),
+                             "words": words.astype(np.int64), "target": sums[0], "background": sums[1]})
+
+    named = docs.select(F.col(key), F.xxhash64(text).alias("id"), F.col(text).alias("text"))
+    dealt = named.select("id", "text").mapInPandas(deal, "bucket long, ids binary, keys binary, sums binary")
+    table = models.gains.withColumn("bucket", F.pmod("key", F.lit(buckets).cast("long")))
+    met = dealt.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInPandas(
+        meet, "id long, copies long, words long, target double, background double")
+    sums = met.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("copies", "words", "target", "background")])
+    loss = [F.when(F.col("words") > 0, -(float(u) + F.col(m) / F.col("words"))).alias(f"{m}_loss")
+            for m, u in zip(("target", "background"), models.unknown)]
+    scores = sums.select("id", (F.col("words") / F.col("copies")).cast("long").alias("words"), *loss)
+    return (named.select(key, "id").join(scores, "id").drop("id")
+            .withColumn("difference", F.col("target_loss") - F.col("background_loss")))

@@ -506,6 +506,19 @@ def test_losses_equal_those_of_a_plain_model(spark):
         assert scored[1][column] == pytest.approx(loss)
 
 
+def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
+    def text(i):
+        return prose(i, 1000) + (f" rare{i // 2} pair{i // 2}" if i < 40 else "")
+
+    docs = spark.createDataFrame([(i, text(i), i < 20) for i in range(600)], "doc_id long, text string, good boolean")
+    models = domain_score.train_models(spark, docs, "text", F.col("good"))
+    fresh = spark.createDataFrame([(i, f"rare{i} pair{i}") for i in range(30)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in domain_score.score_texts(fresh, models).collect()}
+    # The target has the first ten, the other documents the next ten, and nobody the rest.
+    assert max(found[i]["difference"] for i in range(10)) < min(found[i]["difference"] for i in range(10, 20)) - 1
+    assert max(found[i]["background_loss"] for i in range(20)) < found[29]["background_loss"] - 1
+
+
 def test_odd_documents_are_scored(spark):
     docs = odd_documents(spark)
     models = domain_score.train_models(spark, docs, "text", F.lit(None).cast("boolean"))
