@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 K1, B = 1.2, 0.75           # the usual BM25 constants
 SHINGLE = 5                 # words compared at a time when a match is verified
 BLOCK = 4                  # items that share one row of largest weights
-SHARD = 256                 # items scored by one weight table
+SHARD = 256                 # items whose posting lists are searched together
 GROUP = 1 << 17             # words handled at a time
 MEMO = 1 << 18              # spellings remembered by a task
 UNKNOWN, NO_WORD = -1, -2
@@ -59,15 +59,51 @@ class _TermIds(dict):
         return found
 
 
+@dataclass
+class _Postings:
+    """For each term the columns (items, or blocks of them) where it has a
+    weight.  Only these are stored, so the size follows the items' words."""
+
+    terms: np.ndarray           # sorted terms that have a list
+    begin: np.ndarray           # where each term's list begins, and the end
+    column: np.ndarray
+    weight: np.ndarray
+    width: int                  # number of columns
+
+    @classmethod
+    def build(cls, terms: np.ndarray, columns: np.ndarray, weights: np.ndarray, width: int) -> _Postings:
+        """Lists with the largest weight of each term and column."""
+        order = np.lexsort((-weights, columns, terms))
+        terms, columns, weights = terms[order], columns[order], weights[order]
+        largest = np.r_[True, (np.diff(terms) != 0) | (np.diff(columns) != 0)]
+        listed, begin = np.unique(terms[largest], return_index=True)
+        return cls(listed, np.r_[begin, largest.sum()], columns[largest].astype(np.int32),
+                   weights[largest].astype(np.float32), width)
+
+    def add_up(self, terms: np.ndarray, rows: np.ndarray, height: int) -> np.ndarray:
+        """Sum the lists of ``terms`` into the given rows of a table."""
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        listed = self.terms[at] == terms
+        at, rows = at[listed], rows[listed]
+        sizes = self.begin[at + 1] - self.begin[at]
+        entries = np.repeat(self.begin[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        cells = np.repeat(rows, sizes) * self.width + self.column[entries]
+        return np.bincount(cells, self.weight[entries], height * self.width).reshape(height, self.width)
+
+    def __getitem__(self, terms: np.ndarray) -> np.ndarray:
+        """The weights of ``terms`` in all columns."""
+        return self.add_up(terms, np.arange(len(terms)), len(terms))
+
+
 @dataclass
 class _Shard:
-    """Weight tables of up to ``SHARD`` items of similar length."""
+    """Posting lists of up to ``SHARD`` items of similar length."""
 
     items: list[int]            # positions in the index
     span: int                   # words of the longest item
-    weights: np.ndarray         # term x item
-    blocks: np.ndarray          # term x block of items: largest weight
-    most: np.ndarray            # term: largest weight
+    weights: _Postings          # by item
+    blocks: _Postings           # by block of items: largest weight
+    most: _Postings             # largest weight
 
 
 def _overlap(part: np.ndarray, text: np.ndarray) -> float:
@@ -102,14 +138,18 @@ class BenchmarkIndex:
         self.shards = []
         for start in range(0, len(bags), SHARD):
             items = list(range(start, min(start + SHARD, len(bags))))
-            weights = np.zeros((len(self.terms), -(-len(items) // BLOCK) * BLOCK), np.float32)
+            postings = []
             for column, i in enumerate(items):
                 terms = np.fromiter(bags[i], np.int64)
                 tf = np.fromiter(bags[i].values(), float)
                 part = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[i] / lengths.mean()))
-                weights[terms, column] = part / part.sum()
-            blocks = weights.reshape(len(weights), -1, BLOCK).max(axis=2)
-            self.shards.append(_Shard(items, int(lengths[items].max()), weights, blocks, blocks.max(axis=1)))
+                postings.append((terms, np.full(len(terms), column), part / part.sum()))
+            terms, columns, weights = map(np.concatenate, zip(*postings))
+            blocks = -(-len(items) // BLOCK)
+            self.shards.append(_Shard(items, int(lengths[items].max()),
+                                      _Postings.build(terms, columns, weights, blocks * BLOCK),
+                                      _Postings.build(terms, columns // BLOCK, weights, blocks),
+                                      _Postings.build(terms, np.zeros_like(columns), weights, 1)))
 
     def search(self, texts: Iterable[str | None], threshold: float, overlap: float) -> Iterator[list[dict]]:
         """Verified items of each text, by item id."""
@@ -154,19 +194,16 @@ class BenchmarkIndex:
         distinct = np.unique(stride[known] * len(self.terms) + terms[known])
         stride, terms = np.divmod(distinct, max(1, len(self.terms)))
 
-        def bound(largest: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            """Upper bound of each passage's score."""
-            sums = np.zeros((first[-1] + 1, *largest.shape[1:]), np.float32)
-            if len(rows):
-                starts = np.flatnonzero(np.r_[True, np.diff(stride[rows]) > 0])
-                sums[stride[rows][starts]] = np.add.reduceat(largest[terms[rows]], starts, axis=0)
-            sums[:-1] += np.where(last[:, None] if sums.ndim > 1 else last, 0, sums[1:])
+        def bound(largest: _Postings, rows: np.ndarray) -> np.ndarray:
+            """Upper bounds of each passage's scores."""
+            sums = largest.add_up(terms[rows], stride[rows], int(first[-1]) + 1)
+            sums[:-1] += np.where(last[:, None], 0, sums[1:])
             return sums[:-1]
 
         last = np.zeros(first[-1], bool)
         last[first[1:] - 1] = True
         slack = threshold - 1e-4
-        open_strides = bound(shard.most, np.arange(len(terms))) >= slack
+        open_strides = bound(shard.most, np.arange(len(terms)))[:, 0] >= slack
         needed = open_strides | np.r_[False, open_strides[:-1]]
         blocks = bound(shard.blocks, np.flatnonzero(needed[stride])) >= slack
         blocks &= open_strides[:, None]
@@ -175,10 +212,11 @@ class BenchmarkIndex:
             begin = (at - first[owner]) * shard.span
             passage = texts[owner][begin:begin + 2 * shard.span]
             present = np.unique(passage[passage >= 0])
+            scores = shard.weights.add_up(present, np.zeros(len(present), np.int64), 1)[0]
             for block in np.flatnonzero(blocks[at]).tolist():
-                scores = shard.weights[present, block * BLOCK:(block + 1) * BLOCK].sum(axis=0)
-                for k in np.flatnonzero(scores >= slack).tolist():
-                    yield owner, passage, shard.items[block * BLOCK + k], float(scores[k])
+                for k in range(block * BLOCK, (block + 1) * BLOCK):
+                    if scores[k] >= slack:
+                        yield owner, passage, shard.items[k], float(scores[k])
 
 
 def build_indexes(benchmark: DataFrame, item: str = "item_id", question: str = "question",

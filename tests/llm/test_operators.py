@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import hashlib
 import os
+import pickle
 import random
 import re
 import zlib
@@ -197,6 +198,14 @@ def test_search_equals_scoring_every_passage_in_full():
     assert found == expected
 
 
+def test_an_index_grows_with_the_words_of_its_items():
+    items = [(i, " ".join(f"q{i}x{j}" for j in range(15)), f"a{i} b{i}") for i in range(1200)]
+    index = decontaminate.BenchmarkIndex(items)
+    assert len(pickle.dumps(index)) < 200 * 17 * len(items)
+    found = list(index.search([f"{prose(i, 40)} {items[i][1]} {items[i][2]}" for i in range(0, 1200, 50)], 0.75, 0.8))
+    assert [[m["item_id"] for m in f] for f in found] == [[i] for i in range(0, 1200, 50)]
+
+
 def test_decontamination_of_odd_documents(spark):
     benchmark = spark.createDataFrame([(1, "one", None), (2, None, None), (3, "x y x y x y", "x y")],
                                       "item_id long, question string, answer string")
