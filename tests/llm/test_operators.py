@@ -477,6 +477,21 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     assert licenses.scan_licences(files.limit(0)).count() == 0
 
 
+def test_full_texts_headers_and_tags_are_recognised(spark):
+    full = {name: texts[-1] for name, texts in licenses.licence_texts().items()}
+    header = "# " + licenses.HEADERS["GPL-3.0"][0].replace(" under", "\n# under").replace(" Free", "\n# Free")
+    data = [("m/LICENSE", "MIT License\n\nCopyright (c) 2020 A. Writer\n\n" + full["MIT"], "MIT"),
+            ("b/COPYING", "Copyright 2020 A. Writer. All rights reserved.\n\n" + full["BSD-3-Clause"], "BSD-3-Clause"),
+            ("g/LICENSE", full["GPL-2.0"], "GPL-2.0"), ("g/a.py", header + "\n\n" + prose(1, 300), "GPL-3.0"),
+            ("g/b.c", "/* SPDX-License-Identifier: MIT */ int x;", "MIT"), ("m/a.txt", prose(2, 300), "MIT"),
+            ("c.txt", "Copyright (c) 2020 X. All rights reserved.", "proprietary"),
+            ("d.txt", prose(3, 30) + " released under the MIT License. " + prose(4, 30), "MIT"),
+            ("m/own/LICENSE", "You may read this on Sundays.", None), ("m/own/a.txt", prose(5, 30), None)]
+    files = spark.createDataFrame([(i, p, t) for i, (p, t, _) in enumerate(data)], "doc_id long, path string, text string")
+    found = {r["path"]: r["licence"] for r in licenses.scan_licences(files).collect()}
+    assert found == {p: licence for p, _, licence in data}
+
+
 # Domain scores
 
 def test_texts_like_the_target_score_lower(spark):
