@@ -42,10 +42,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     ids = groups.groupBy("doc_id").agg(F.count_if(F.expr("doc_id = component_id")).alias("kept"))
     ids = materialize(spark, ids, f"{run_dir(spark, 'kept')}/ids")
     docs = docs.join(ids.where("kept = 0"), "doc_id", "left_anti").select(*docs.columns)
-    # Rows that repeat an id are copies too; without any, no text is moved.
+    # Rows that repeat an id and its text are copies too; without any, no text is moved.
     if not ids.where("kept > 1").take(1):
         return docs
-    return docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    named = docs.where("doc_id IS NOT NULL").withColumn("_print", simhash.fingerprints(F.col("text"), 3))
+    return named.dropDuplicates(["doc_id", "_print"]).drop("_print").union(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

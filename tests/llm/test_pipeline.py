@@ -25,6 +25,12 @@ def test_repeated_and_missing_ids_lose_no_text(spark):
     assert all(r.kept == 7 for r in kept)
 
 
+def test_different_texts_of_one_id_all_stay(spark):
+    rows = [(1, TEXTS["river"]), (1, TEXTS["stone"]), (1, TEXTS["stone"]), (2, TEXTS["cloud"])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "").collect()
+    assert sorted(r.text for r in kept) == sorted(TEXTS.values())
+
+
 def test_documents_without_an_id_are_mixed_one_by_one(spark, tmp_path):
     texts = [" ".join(f"w{i}x{j}" for j in range(100 + i)) for i in range(30)]
     docs = documents(spark, [(i if i % 3 else None, t) for i, t in enumerate(texts)] + [(None, texts[0])])
