@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import archives, decontaminate, domain_score, language, licenses, mixing, neighbours, simhash, tokens
+from cabflow.llm import (archives, close_vectors, decontaminate, domain_score, language, licenses, mixing,
+                         neighbours, phrases, resampling, simhash, tokens)
 from cabflow.llm.urls import Rule, judge_urls
 from cabflow.session import run_dir
 from cabflow.sources.sinks import materialize
@@ -146,3 +147,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     models = domain_score.train_models(spark, docs.select("doc_id", "text").join(good, "doc_id", "left"), "text",
                                        F.col("good"))
     return domain_score.score_texts(docs, models)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language: ``lang``, ``rank``, ``phrase``,
+    its count ``a``, its parts' ``l`` and ``r``, the language's words ``n``, ``score``."""
+    return phrases.mine_phrases(spark, read(spark, data_dir, "documents"))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those that read like the benchmark more
+    likely: ``doc_id``, ``n_features``, ``weight``, ``score`` and ``rank``."""
+    return resampling.resample(spark, read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies among the vectors of each label: ``vec_id``, ``n_links``,
+    ``component_id`` and ``kept``."""
+    return close_vectors.near_copies(spark, read(spark, data_dir, "embeddings"))
