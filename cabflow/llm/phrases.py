@@ -171,8 +171,9 @@ def _count_words(docs: DataFrame, seed: int) -> DataFrame:
             for lang, uses in held.items():
                 uses.pop(b".", None)
                 found = np.array([ids[w] for w in uses], np.uint64) ^ ids.language(lang)
-                yield pd.DataFrame({"lang": lang, "word": [w.decode("utf-8") for w in uses],
-                                    "id": found.view(np.int64), "uses": list(uses.values())})
+                if len(found):
+                    yield pd.DataFrame({"lang": lang, "word": [w.decode("utf-8") for w in uses],
+                                        "id": found.view(np.int64), "uses": list(uses.values())})
             held.clear()
 
         for batch in batches:
@@ -201,9 +202,6 @@ class Presence:
         self.bits = np.zeros(size >> 6, np.uint64)
         self.bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
 
-    def __contains__(self, marks) -> bool:
-        return bool(self.test(np.array([marks], np.uint64))[0])
-
     def test(self, marks: np.ndarray) -> np.ndarray:
         slot = marks & np.uint64(64 * len(self.bits) - 1)
         return (self.bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -222,10 +220,11 @@ def _count_phrases(docs: DataFrame, seed: int, sizes: range, part: int, frequent
         ids, test = WordIds(seed), shared.value.test
         held = {n: [QuotientFilter.empty(n)] for n in sizes}
 
-        def passed_on(n: int) -> pd.DataFrame:
+        def passed_on(n: int) -> Iterator[pd.DataFrame]:
             packed = list(QuotientFilter.merge(held[n]).pack(shards))
             held[n] = [QuotientFilter.empty(n)]
-            return pd.DataFrame({"words": n, "shard": [s for s, _ in packed], "filter": [p for _, p in packed]})
+            if packed:
+                yield pd.DataFrame({"words": n, "shard": [s for s, _ in packed], "filter": [p for _, p in packed]})
 
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
@@ -247,9 +246,9 @@ def _count_phrases(docs: DataFrame, seed: int, sizes: range, part: int, frequent
                         if sum(len(f.counts) for f in held[n]) >= HELD:
                             held[n] = [QuotientFilter.merge(held[n])]
                             if len(held[n][0].counts) >= HELD // 2:
-                                yield passed_on(n)
+                                yield from passed_on(n)
         for n in sizes:
-            yield passed_on(n)
+            yield from passed_on(n)
 
     def merged(group: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, shard = int(group[0]), int(group[1])
@@ -262,8 +261,9 @@ def _count_phrases(docs: DataFrame, seed: int, sizes: range, part: int, frequent
         whole = QuotientFilter.merge([whole, *held])
         often = whole.counts >= least
         lanes = whole.lanes[:, often]
-        yield pd.DataFrame({"ids": list(restore(lanes).T.astype(np.int64)), "uses": whole.counts[often],
-                            "mark": lanes[0].astype(np.int64)})
+        if often.any():
+            yield pd.DataFrame({"ids": list(restore(lanes).T.astype(np.int64)), "uses": whole.counts[often],
+                                "mark": lanes[0].astype(np.int64)})
 
     return (docs.mapInPandas(counted, "words int, shard int, filter binary").groupBy("words", "shard")
             .applyInPandas(merged, "ids array<long>, uses long, mark long"))
