@@ -119,3 +119,20 @@ def route_cell_traffic(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     """
     cells = _route_columns(rides, grid).select("sx", "sy", "dy", "i", F.explode(F.sequence("lo", "hi")).alias("k"))
     return cells.groupBy(_cell(grid).alias("cell")).agg(F.count(F.lit(1)).alias("rides"))
+
+
+def passenger_survey(rides: DataFrame, seed: int, draws: int = 3, grid: Grid = CITY) -> DataFrame:
+    """Draw up to ``draws`` rides of each pick-up cell without replacement, each
+    time in proportion to their passengers: ``cell``, ``draw``, ``ride_id``, ``passenger_cnt``.
+
+    Every ride gets an exponential arrival time whose rate is its passengers; the
+    first to arrive are drawn.  Times depend on the seed and the ride alone, so
+    the draw is repeatable, and each task passes on only its own first ones.
+    """
+    starts = latest_starts(cleanse(rides, grid), ["start_lon", "start_lat", "passenger_cnt"]).where("passenger_cnt >= 1")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "ride_id"), 11) + 0.5) / float(1 << 53)
+    timed = starts.select(geo.cell_of("start_lon", "start_lat", grid).alias("cell"), "ride_id", "passenger_cnt",
+                          (-F.log(uniform) / F.col("passenger_cnt")).alias("arrival"))
+    order = Window.partitionBy("cell").orderBy("arrival", "ride_id")
+    return (timed.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= draws)
+            .select("cell", "draw", "ride_id", "passenger_cnt"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators import cells, fares as fare_ops, graph, joins, learn, records, reports, rides as ride_ops
+from cabflow.operators import cells, dispatch, fares as fare_ops, graph, joins, learn, records, reports, rides as ride_ops
 from cabflow.operators import sessions, trips
 from cabflow.functions.text import fare_line, ride_line
 from cabflow.functions.geo import distance_km, heading, heading_corrected
@@ -405,3 +405,18 @@ def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out duration predictions for rides in the last week."""
     return learn.duration_model(read_rides(spark, data_dir), read_fares(spark, data_dir))
+
+
+def nearest_free_cab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pick-up the nearest cab that had just become free, to judge dispatching."""
+    return dispatch.nearest_free_cab(spark, read_rides(spark, data_dir))
+
+
+def fares_by_cab_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fare with the ride its cab had last begun, to settle fares with a wrong ride id."""
+    return dispatch.fares_by_cab_and_time(read_rides(spark, data_dir), read_fares(spark, data_dir))
+
+
+def passenger_survey(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Three rides of each pick-up cell for a survey, drawn in proportion to their passengers."""
+    return cells.passenger_survey(read_rides(spark, data_dir), seed)
