@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cabflow.operators.rides import latest_starts, start_events
-from cabflow.schemas import FARE_COLUMNS, PAIR_COLUMNS, RIDE_COLUMNS
+from cabflow.schemas import FARE_COLUMNS, PAIR_COLUMNS, RIDE_COLUMNS, TAXI_FARES, TAXI_RIDES
 
 # Largest row count a side may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -70,15 +71,27 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
     survive, which changes nothing); then one window per ride over the
     tagged union computes every step with a single sort.
     """
-    ride_struct = F.struct(*[F.col(c) for c in RIDE_COLUMNS])
-    fare_struct = F.struct(*[F.col(c) for c in FARE_COLUMNS])
-    starts = start_events(rides).select(
-        "ride_id", "ingest_time", F.lit(0).alias("side"), ride_struct.alias("r"),
-        F.lit(None).cast(fare_struct_type(fares)).alias("f"))
-    fare_rows = fares.select(
-        "ride_id", "ingest_time", F.lit(1).alias("side"),
-        F.lit(None).cast(ride_struct_type(rides)).alias("r"), fare_struct.alias("f"))
-    tagged = starts.unionByName(fare_rows).where(F.col("ride_id").isNotNull())
+    return pairs_of(in_turn(tagged_starts(rides).unionByName(tagged_fares(fares))))
+
+
+def tagged_starts(rides: DataFrame) -> DataFrame:
+    """START events as records of side 0, with the event in ``r``."""
+    row = F.struct(*RIDE_COLUMNS)
+    return start_events(rides).select("ride_id", "ingest_time", F.lit(0).alias("side"), row.alias("r"),
+                                      F.lit(None).cast(struct_type(TAXI_FARES)).alias("f"))
+
+
+def tagged_fares(fares: DataFrame) -> DataFrame:
+    """Fares as records of side 1, with the fare in ``f``."""
+    row = F.struct(*FARE_COLUMNS)
+    return fares.select("ride_id", "ingest_time", F.lit(1).alias("side"),
+                        F.lit(None).cast(struct_type(TAXI_RIDES)).alias("r"), row.alias("f"))
+
+
+def in_turn(tagged: DataFrame) -> DataFrame:
+    """Each ride's records in order of arrival, with what became of them:
+    ``paired`` with the next record, or still ``waiting`` at the end."""
+    tagged = tagged.where(F.col("ride_id").isNotNull())
     # Exact copies arrive together (same arrival time and side).  However
     # many copies arrive in a row, they act like two: the first may pair,
     # the second then waits and the rest only replace it.  Collapsing them
@@ -101,11 +114,16 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
     })
     # A row at an even position of its run pairs with the next row when that
     # row continues the run.
-    paired = seq.where((((F.col("rn") - F.col("run_start")) % 2) == 0)
-                       & (F.col("next_new_run") == F.lit(False)))
+    free = ((F.col("rn") - F.col("run_start")) % 2) == 0
+    return seq.withColumns({"paired": F.coalesce(free & ~F.col("next_new_run"), F.lit(False)),
+                            "waiting": free & F.col("next_new_run").isNull()})
+
+
+def pairs_of(seq: DataFrame) -> DataFrame:
+    """The pairs among records that :func:`in_turn` has ordered."""
     ride = F.when(F.col("side") == 0, F.col("r")).otherwise(F.col("next_r"))
     fare = F.when(F.col("side") == 1, F.col("f")).otherwise(F.col("next_f"))
-    out = paired.select(ride.alias("ride"), fare.alias("fare"))
+    out = seq.where("paired").select(ride.alias("ride"), fare.alias("fare"))
     return out.select(
         *[F.col(f"ride.{c}").alias(c) for c in RIDE_COLUMNS],
         F.col("fare.taxi_id").alias("fare_taxi_id"), F.col("fare.driver_id").alias("fare_driver_id"),
@@ -114,14 +132,9 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-def ride_struct_type(rides: DataFrame):
-    """The struct type of a ride event row (used for typed null placeholders)."""
-    return rides.select(F.struct(*[F.col(c) for c in RIDE_COLUMNS]).alias("r")).schema["r"].dataType
-
-
-def fare_struct_type(fares: DataFrame):
-    """The struct type of a fare row (used for typed null placeholders)."""
-    return fares.select(F.struct(*[F.col(c) for c in FARE_COLUMNS]).alias("f")).schema["f"].dataType
+def struct_type(schema: T.StructType) -> T.StructType:
+    """The type of a struct that holds a row of ``schema`` (for typed nulls)."""
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
 
 
 def blocked_keys(control: DataFrame) -> DataFrame:

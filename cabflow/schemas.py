@@ -82,3 +82,10 @@ PAIR_COLUMNS = RIDE_COLUMNS + [
     "fare_taxi_id", "fare_driver_id", "start_time", "payment_type", "tip", "tolls",
     "total_fare", "fare_ingest_time",
 ]
+
+PAIRS = T.StructType([*TAXI_RIDES.fields] + [
+    T.StructField({"taxi_id": "fare_taxi_id", "driver_id": "fare_driver_id", "ingest_time": "fare_ingest_time"}
+                  .get(f.name, f.name), f.dataType) for f in TAXI_FARES.fields if f.name != "ride_id"])
+
+# How far each feed of a stream has got.
+ARRIVED = T.StructType([T.StructField("side", T.IntegerType()), T.StructField("ingest_time", T.TimestampType())])

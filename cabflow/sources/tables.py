@@ -76,6 +76,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(path) and filesystem.getFileStatus(path).isDirectory()
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what the folder ``path`` holds; none if there is no such folder."""
+    if not is_folder(spark, path):
+        return []
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(status.getPath().getName() for status in listed)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``data_dir`` read as a stream.

@@ -28,15 +28,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabflow import schemas
 from cabflow.functions import geo
 from cabflow.functions.text import ride_line
-from cabflow.functions.time import hour_start
-from cabflow.operators import records, rides as ride_ops
+from cabflow.functions.time import floor_to, hour_start
+from cabflow.operators import joins, records, rides as ride_ops
 from cabflow.session import run_dir, ship_package
 from cabflow.sources.tables import is_folder, stream_files, stream_table, table_path
-from cabflow.streaming import markers, stateful
+from cabflow.streaming import markers, stateful, tables
 
 HOUR_US = 3_600_000_000
 # Longer than any feed, and short enough for the end-of-input marker to pass.
@@ -206,113 +207,41 @@ def _arrival_clock(df: DataFrame) -> DataFrame:
 
 def rides_and_fares_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            close: bool = True, rides_folder: str | None = None,
-                           fares_folder: str | None = None, buckets: int | None = None,
-                           max_files_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
-    """Pair START events with fares as a stateful stream, one waiting record
-    per ride, freeing a ride's state as soon as it pairs.
+                           fares_folder: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pair START events with fares as they arrive, one waiting record per
+    ride, which is freed as soon as it pairs.
 
-    Records are applied per ride in arrival order once the arrival clock has
-    passed them, so the pairs do not depend on micro-batch boundaries.  Rides
-    are grouped into ``buckets`` hash buckets so each Python call pairs many
-    rides at once.
+    Records are applied per ride in order of arrival once both feeds have got
+    past them, so the pairs do not depend on how the feeds were cut into
+    micro-batches.  Open records are rows of a table.
     """
-    out = out_dir or run_dir(spark, "rides_and_fares_stream")
-    ship_package(spark)  # the state machine runs in Python workers
-
-    def result(out: str, closing: bool) -> DataFrame:
-        rides = _source(spark, data_dir, "taxi_rides", rides_folder, None if closing else max_files_per_trigger)
-        fares = _source(spark, data_dir, "taxi_fares", fares_folder, None if closing else max_files_per_trigger)
-        rides = _arrival_clock(_marked(spark, rides, out, "rides", "ingest_time", closing))
-        fares = _arrival_clock(_marked(spark, fares, out, "fares", "ingest_time", closing))
-        rides = markers.keep(rides, "ingest_time", F.col("is_start") & F.col("ride_id").isNotNull())
-        fares = markers.keep(fares, "ingest_time", F.col("ride_id").isNotNull())
-
-        def fl(c):
-            return F.col(c).cast("string")
-
-        null_long, null_str = F.lit(None).cast("long"), F.lit(None).cast("string")
-        ride_rows = rides.select(
-            F.col("ride_id").alias("key"), F.unix_micros("ingest_time").alias("ingest_us"), F.lit(0).alias("side"),
-            "ride_id", "is_start", F.unix_micros("event_time").alias("event_time"),
-            fl("start_lon").alias("start_lon"), fl("start_lat").alias("start_lat"),
-            fl("end_lon").alias("end_lon"), fl("end_lat").alias("end_lat"),
-            F.col("passenger_cnt").cast("int").alias("passenger_cnt"), "taxi_id", "driver_id",
-            F.unix_micros("ingest_time").alias("ingest_time"),
-            null_long.alias("fare_taxi_id"), null_long.alias("fare_driver_id"), null_long.alias("start_time"),
-            null_str.alias("payment_type"), null_str.alias("tip"), null_str.alias("tolls"),
-            null_str.alias("total_fare"), null_long.alias("fare_ingest_time"), F.col("ingest_time").alias("clock"))
-        fare_rows = fares.select(
-            F.col("ride_id").alias("key"), F.unix_micros("ingest_time").alias("ingest_us"), F.lit(1).alias("side"),
-            null_long.alias("ride_id"), F.lit(None).cast("boolean").alias("is_start"), null_long.alias("event_time"),
-            null_str.alias("start_lon"), null_str.alias("start_lat"), null_str.alias("end_lon"),
-            null_str.alias("end_lat"), F.lit(None).cast("int").alias("passenger_cnt"), null_long.alias("taxi_id"),
-            null_long.alias("driver_id"), null_long.alias("ingest_time"),
-            F.col("taxi_id").alias("fare_taxi_id"), F.col("driver_id").alias("fare_driver_id"),
-            F.unix_micros("start_time").alias("start_time"), "payment_type", fl("tip").alias("tip"),
-            fl("tolls").alias("tolls"), fl("total_fare").alias("total_fare"),
-            F.unix_micros("ingest_time").alias("fare_ingest_time"), F.col("ingest_time").alias("clock"))
-        n = buckets or 4 * (state_partitions or state_partitions_default(spark))
-        tagged = ride_rows.unionByName(fare_rows).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(n)))
-        pairs = tagged.groupBy("bucket").applyInPandasWithState(
-            stateful.pair_bucket, stateful.PAIR_OUTPUT_SCHEMA, stateful.STATE_SCHEMA,
-            "append", "EventTimeTimeout")
-        ts = F.timestamp_micros
-        result = pairs.select(
-            "ride_id", "is_start", ts("event_time").alias("event_time"),
-            *[F.col(c).cast("float").alias(c) for c in ("start_lon", "start_lat", "end_lon", "end_lat")],
-            F.col("passenger_cnt").cast("short").alias("passenger_cnt"), "taxi_id", "driver_id",
-            ts("ingest_time").alias("ingest_time"), "fare_taxi_id", "fare_driver_id",
-            ts("start_time").alias("start_time"), "payment_type",
-            *[F.col(c).cast("float").alias(c) for c in ("tip", "tolls", "total_fare")],
-            ts("fare_ingest_time").alias("fare_ingest_time"))
-        return result
-
-    return _process(spark, data_dir, out, "pairs", close, {"taxi_rides": rides_folder, "taxi_fares": fares_folder}, result, state_partitions)
+    rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
+    fares = _source(spark, data_dir, "taxi_fares", fares_folder, max_files_per_trigger)
+    starts, paid = joins.tagged_starts(rides), joins.tagged_fares(fares)
+    ends = rides.where(~F.col("is_start")).select(
+        *[F.col(f.name) if f.name in ("ride_id", "ingest_time") else F.lit(0).alias("side") if f.name == "side"
+          else F.lit(None).cast(f.dataType).alias(f.name) for f in starts.schema.fields])
+    pair = schemas.PAIRS
+    return tables.fold(spark, starts.union(ends).union(paid), out_dir or run_dir(spark, "rides_and_fares_stream"),
+                       {"result": pair, "open": starts.schema, "arrived": schemas.ARRIVED}, tables.pair_step, close)
 
 
 def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                close: bool = True, data_folder: str | None = None,
-                               control_folder: str | None = None, spread: int = 8,
-                               max_files_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
-    """Continuously pass data keys unless a control record of the same key
-    arrived at or before them; the blocking control records live in the
-    checkpointed join state.
-
-    A stream-stream left outer join of data to control on the key with
-    ``control.ingest_time <= data.ingest_time``.  A data record that meets a
-    blocking control is dropped; one that never does is emitted (with a null
-    control side) once the control feed's arrival clock has passed it, which
-    is exactly when no earlier control can still arrive.  Null keys never
-    match and pass.  Everything stays in the JVM: no Python worker, and the
-    join state holds only control records plus data records newer than the
-    control clock.
-
-    A key's data records are dealt over ``spread`` join keys by their ``seq``,
-    so one frequent key does not fall to a single task; each control record,
-    of which there are few, is repeated for all of them.
-    """
-    out = out_dir or run_dir(spark, "control_suppression_stream")
+                               control_folder: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pass data keys as they arrive unless a control record of the same key
+    arrived at or before them.
 
-    def result(out: str, closing: bool) -> DataFrame:
-        data = _source(spark, data_dir, "data_words", data_folder, None if closing else max_files_per_trigger)
-        control = _source(spark, data_dir, "control_words", control_folder, None if closing else max_files_per_trigger)
-        data = markers.keep(_arrival_clock(_marked(spark, data, out, "data", "ingest_time", closing)), "ingest_time")
-        control = markers.keep(_arrival_clock(_marked(spark, control, out, "control", "ingest_time", closing)),
-                               "ingest_time", F.col("value").isNotNull())
-        data = data.withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(spread)))
-        blocks = control.select(F.col("value").alias("c_value"), F.col("ingest_time").alias("c_ingest_time"),
-                                F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("c_share"))
-        joined = data.join(
-            blocks,
-            (data["value"] == blocks["c_value"]) & (data["share"] == blocks["c_share"])
-            & (blocks["c_ingest_time"] <= data["ingest_time"]),
-            "left_outer")
-        survivors = joined.where(F.col("c_value").isNull()).select("seq", "value", "ingest_time")
-        return survivors
-
-    return _process(spark, data_dir, out, "survivors", close, {"data_words": data_folder, "control_words": control_folder}, result, state_partitions)
+    Of the control feed only the time at which each key was first blocked is
+    kept.  A data record is decided once the control feed has got past it.
+    """
+    data = _source(spark, data_dir, "data_words", data_folder, max_files_per_trigger)
+    control = _source(spark, data_dir, "control_words", control_folder, max_files_per_trigger)
+    rows = data.withColumn("side", F.lit(0)).union(control.withColumn("side", F.lit(1)))
+    word = schemas.KEYED_WORDS
+    return tables.fold(spark, rows, out_dir or run_dir(spark, "control_suppression_stream"),
+                       {"result": word, "held": word, "blocked": T.StructType(word.fields[1:]), "arrived": schemas.ARRIVED},
+                       tables.suppress_step, close)
 
 
 def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -387,6 +316,42 @@ def cell_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _process(spark, data_dir, out, "windows", close, {"taxi_rides": rides_folder}, result, state_partitions)
 
 
+def cell_activity_windows_late(spark: SparkSession, data_dir: str, out_dir: str | None = None, close: bool = True,
+                               window_minutes: int = 15, lateness_minutes: int = 60, rides_folder: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pick-ups and drop-offs per grid cell and window, and what came too late
+    to be counted: ``late_pickups`` and ``late_dropoffs`` are rides that only late
+    rows bring.
+
+    A window closes ``lateness_minutes`` after its end; its counts are then
+    appended to ``result``.  A row that arrives later goes to ``late`` whole, once
+    for every time it is in the feed.
+    """
+    out = out_dir or run_dir(spark, "cell_activity_windows_late")
+    width = window_minutes * 60
+
+    def placed(rides: DataFrame) -> DataFrame:
+        cell = F.when(F.col("is_start"), geo.cell_of("start_lon", "start_lat")).otherwise(geo.cell_of("end_lon", "end_lat"))
+        return ride_ops.cleanse(rides).withColumns({"window_start": floor_to("event_time", width), "cell": cell})
+
+    rows = placed(_source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger))
+    keys = rows.select("window_start", "cell", "is_start", "ride_id")
+    counts = T.StructType([*keys.schema.fields[:2], T.StructField("pickups", T.LongType()), T.StructField("dropoffs", T.LongType())])
+    on_time = tables.fold(spark, rows, out, {"result": counts, "late": rows.schema, "open": keys.schema, "arrived": schemas.ARRIVED},
+                          tables.window_step(width, lateness_minutes * 60), close, also=("late",))
+    late = tables.appended(spark, out, "late", rows.schema).select(*keys.columns).distinct()
+    feed = placed(spark.read.schema(schemas.TAXI_RIDES).parquet(rides_folder or table_path(data_dir, "taxi_rides")))
+    closes = F.col("window_start") + F.make_dt_interval(secs=F.lit(width + lateness_minutes * 60))
+    # Late rows are few, so the counted ones are looked up among the feed's.
+    missed = late.join(feed.where(F.col("ingest_time") <= closes), keys.columns, "left_anti").groupBy("window_start", "cell").agg(
+        F.count_if("is_start").alias("late_pickups"), F.count_if(~F.col("is_start")).alias("late_dropoffs"))
+    places = on_time.select("window_start", "cell", "pickups", "dropoffs", F.lit(0).alias("late_pickups"), F.lit(0).alias("late_dropoffs"))
+    places = places.union(late.select("window_start", "cell", *[F.lit(0)] * 4).distinct()).union(
+        missed.select("window_start", "cell", F.lit(0), F.lit(0), "late_pickups", "late_dropoffs"))
+    return places.groupBy("window_start", "cell").agg(
+        *[F.sum(c).alias(c) for c in ("pickups", "dropoffs", "late_pickups", "late_dropoffs")])
+
+
 def hourly_tips_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        close: bool = True, fares_folder: str | None = None,
                        max_files_per_trigger: int | None = None,

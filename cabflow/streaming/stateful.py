@@ -15,9 +15,7 @@ feed has been seen.  Held records wait in state behind an event-time
 timeout, and a key's records are always applied in arrival order, so the
 output does not depend on how the feeds were cut into micro-batches.
 
-Times travel as epoch microseconds.  Float fields travel as their exact text
-so that null and NaN stay distinct (pandas would turn both into NaN).  The
-timestamp column ``clock`` only carries the watermark into the operator.
+Times travel as epoch microseconds.  The timestamp column ``clock`` only carries the watermark into the operator.
 """
 
 from __future__ import annotations
@@ -29,15 +27,6 @@ import pyarrow as pa
 
 STATE_SCHEMA = "blob binary"
 
-RIDE_FIELDS = ["ride_id", "is_start", "event_time", "start_lon", "start_lat", "end_lon", "end_lat",
-               "passenger_cnt", "taxi_id", "driver_id", "ingest_time"]
-FARE_FIELDS = ["fare_taxi_id", "fare_driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare",
-               "fare_ingest_time"]
-PAIR_OUTPUT_SCHEMA = (
-    "ride_id long, is_start boolean, event_time long, start_lon string, start_lat string, end_lon string, "
-    "end_lat string, passenger_cnt int, taxi_id long, driver_id long, ingest_time long, "
-    "fare_taxi_id long, fare_driver_id long, start_time long, payment_type string, tip string, tolls string, "
-    "total_fare string, fare_ingest_time long")
 LONG_OUTPUT_SCHEMA = "ride_id long, start_us long, end_us long"
 
 
@@ -88,8 +77,7 @@ def _save(state, parts: dict[str, pd.DataFrame | None], timeout_us) -> None:
         state.setTimeoutTimestamp(int(timeout_us) // 1000)
 
 
-_INT_FIELDS = {"ride_id", "event_time", "passenger_cnt", "taxi_id", "driver_id", "ingest_time", "fare_taxi_id",
-               "fare_driver_id", "start_time", "fare_ingest_time", "start_us", "end_us"}
+_INT_FIELDS = {"ride_id", "start_us", "end_us"}
 
 
 def _nullable(df: pd.DataFrame) -> pd.DataFrame:
@@ -99,52 +87,11 @@ def _nullable(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         if c in _INT_FIELDS:
             df[c] = df[c].astype("Int64")
-        elif c == "is_start":
-            df[c] = df[c].astype("boolean")
         else:
             df[c] = df[c].astype(object).where(df[c].notna(), None)
     return df
 
 
-def pair_bucket(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """One waiting record per ride, for all rides of a bucket.
-
-    Per ride, the waiting record and the records the clock has passed are
-    ordered by arrival, START before fare on a tie.  A run starts wherever a
-    record has the same side as the one before it; inside a run sides
-    alternate and rows 0-1, 2-3, ... pair up.  A ride whose last record is
-    unpaired keeps it as its waiting record; other rides leave the state.
-    """
-    stored = _load(state)
-    pending = _concat(stored.get("held"), stored.get("slot"), _new_rows(frames))
-    if pending is None:
-        state.remove()
-        return
-    clock = _clock_us(state)
-    ready = pending[pending["ingest_us"] <= clock]
-    held = pending[pending["ingest_us"] > clock]
-    out, slots = None, None
-    if len(ready):
-        r = ready.sort_values(["key", "ingest_us", "side"], kind="mergesort").reset_index(drop=True)
-        new_key = ~r["key"].eq(r["key"].shift())
-        run = (new_key | r["side"].eq(r["side"].shift())).cumsum()
-        pos = r.groupby(run).cumcount()
-        with_next = ((pos % 2 == 0) & run.eq(run.shift(-1))).to_numpy()
-        first = r[with_next].reset_index(drop=True)
-        second = r.shift(-1)[with_next].reset_index(drop=True)
-        if len(first):
-            first_is_ride = first["side"].eq(0).to_numpy()
-            ride = first[RIDE_FIELDS].where(pd.Series(first_is_ride), second[RIDE_FIELDS], axis=0)
-            fare = first[FARE_FIELDS].where(pd.Series(~first_is_ride), second[FARE_FIELDS], axis=0)
-            out = pd.concat([ride, fare], axis=1)
-        last_of_key = ~r["key"].eq(r["key"].shift(-1))
-        slots = r[(last_of_key & (pos % 2 == 0)).to_numpy()]
-    timeout = held["ingest_us"].min() if len(held) else None
-    _save(state, {"held": held, "slot": slots}, timeout)
-    if out is not None and len(out):
-        yield _nullable(out)
-
-
 def long_ride_bucket(limit_us: int, open_us: int, retention_us: int):
     """Long-ride alerts for all rides of a bucket.
 
