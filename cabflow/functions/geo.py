@@ -18,6 +18,7 @@ results require).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -122,6 +123,15 @@ def cell_of(lon, lat, grid: Grid = CITY) -> Column:
     return F.when(_usable(lon_c.cast("double"), lat_c.cast("double")), cell)
 
 
+def curve_place(lon, lat, grid: Grid = CITY) -> Column:
+    """Place of a point's cell on a curve that fills the grid (Z-order): points
+    that lie together on it also lie together in the city."""
+    x, y = grid_x(lon, grid), grid_y(lat, grid)
+    bits = [F.shiftleft(F.shiftright(side, bit).bitwiseAND(F.lit(1)), 2 * bit + place)
+            for bit in range(10) for place, side in enumerate((x, y))]
+    return reduce(Column.bitwiseOR, bits)
+
+
 def cell_center_lon(cell, grid: Grid = CITY) -> Column:
     """Longitude of a cell's centre, stored as float."""
     x = _col(cell) % F.lit(grid.columns)

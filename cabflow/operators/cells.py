@@ -14,7 +14,9 @@ from pyspark.sql.window import Window
 
 from cabflow.functions import geo
 from cabflow.functions.geo import CITY, Grid
-from cabflow.operators.rides import cleanse, latest_starts, start_events
+from cabflow.functions.time import hour_start
+from cabflow.functions.zones import Zone
+from cabflow.operators.rides import cleanse, latest_starts, start_events, usable_coordinates
 from cabflow.session import ship_package
 
 
@@ -57,8 +59,8 @@ def _explode_route(trips: DataFrame, route) -> DataFrame:
         "ride_id", F.col("step").cast("int").alias("step"), "cell")
 
 
-def _route_columns(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
-    """One row per grid column crossed by each cleansed trip's corrected
+def _route_columns(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
+    """One row per grid column crossed by each trip's corrected
     route: ``ride_id, sx, sy, dy, i, lo, hi``.
 
     The chain runs west to east from the endpoint with the smaller column.
@@ -68,7 +70,7 @@ def _route_columns(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     for the last).  Plain expressions and ``explode``, all in generated code.
     """
     sx, sy, ex, ey = geo.walk_ends("start_lon", "start_lat", "end_lon", "end_lat", grid)
-    t = route_trips(rides, grid).select("ride_id", sx.alias("sx"), sy.alias("sy"), (ex - sx).alias("dx"),
+    t = trips.select("ride_id", sx.alias("sx"), sy.alias("sy"), (ex - sx).alias("dx"),
                                         (ey - sy).alias("dy"))
     m = F.abs("dy").cast("double") / (F.col("dx").cast("double") + F.lit(1e-8))
     cols = t.select("*", m.alias("m"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("dx").cast("long")))
@@ -93,7 +95,7 @@ def route_cells_corrected(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     per-ride aggregation already produced, so no extra shuffle) plus its
     offset inside its column.
     """
-    cols = _route_columns(rides, grid)
+    cols = _route_columns(route_trips(rides, grid), grid)
     before = Window.partitionBy("ride_id").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     cols = cols.withColumn("offset", F.coalesce(F.sum(F.col("hi") - F.col("lo") + 1).over(before), F.lit(0)))
     cells = cols.select("ride_id", "sx", "sy", "dy", "i", "lo", "offset",
@@ -117,8 +119,13 @@ def route_cell_traffic(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     so a plain count per cell is the distinct-ride count; it combines
     map-side, which matters because central cells are crossed by most trips.
     """
-    cells = _route_columns(rides, grid).select("sx", "sy", "dy", "i", F.explode(F.sequence("lo", "hi")).alias("k"))
-    return cells.groupBy(_cell(grid).alias("cell")).agg(F.count(F.lit(1)).alias("rides"))
+    return cells_on_route(route_trips(rides, grid), grid).groupBy("cell").agg(F.count(F.lit(1)).alias("rides"))
+
+
+def cells_on_route(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
+    """The cells of each trip's corrected route in no order: ``ride_id`` and ``cell``."""
+    return (_route_columns(trips, grid).select("ride_id", "sx", "sy", "dy", "i", F.explode(F.sequence("lo", "hi")).alias("k"))
+            .select("ride_id", _cell(grid).alias("cell")))
 
 
 def passenger_survey(rides: DataFrame, seed: int, draws: int = 3, grid: Grid = CITY) -> DataFrame:
@@ -136,3 +143,15 @@ def passenger_survey(rides: DataFrame, seed: int, draws: int = 3, grid: Grid = C
     order = Window.partitionBy("cell").orderBy("arrival", "ride_id")
     return (timed.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= draws)
             .select("cell", "draw", "ride_id", "passenger_cnt"))
+
+
+def zone_traffic(rides: DataFrame, zone: Zone) -> DataFrame:
+    """Rides into, out of and within a zone by UTC hour of their latest START;
+    rides without usable coordinates are left out."""
+    columns = ["event_time", "start_lon", "start_lat", "end_lon", "end_lat"]
+    starts = latest_starts(rides, columns).where(usable_coordinates())
+    ends = starts.select(hour_start("event_time").alias("hour_start"), zone.holds("start_lon", "start_lat").alias("from_zone"),
+                         zone.holds("end_lon", "end_lat").alias("to_zone"))
+    return ends.where("from_zone OR to_zone").groupBy("hour_start").agg(
+        F.count_if(~F.col("from_zone")).alias("entering"), F.count_if(~F.col("to_zone")).alias("leaving"),
+        F.count_if(F.col("from_zone") & F.col("to_zone")).alias("within"))

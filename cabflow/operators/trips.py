@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.time import seconds_between
+from cabflow.functions import geo
+from cabflow.functions.geo import CITY, Grid
+from cabflow.functions.time import seconds_between, utc_day
 from cabflow.operators.fares import latest_fares
 from cabflow.operators.rides import latest_events
 from cabflow.schemas import RIDE_COLUMNS
@@ -178,3 +180,22 @@ def late_events(rides: DataFrame, lateness_minutes: int = 10) -> DataFrame:
     return rides.where(delay_us > F.lit(lateness_minutes * 60 * 1_000_000)).select(
         "ride_id", "is_start", "event_time", "ingest_time",
         (delay_us.cast("double") / 1_000_000.0).alias("delay_seconds"))
+
+
+def trip_table(rides: DataFrame, fares: DataFrame, grid: Grid = CITY) -> DataFrame:
+    """Complete rides inside the box with their fare, duration, distance and
+    cells; ``start_lon`` and ``start_lat`` come last.
+
+    Each ride's latest START, END and fare count; all but the END's time and the
+    money come from the START.
+    """
+    ev = latest_events(rides, ["event_time", "taxi_id", "driver_id", "passenger_cnt", "start_lon", "start_lat", "end_lon", "end_lat"])
+    inside = geo.in_box("s.start_lon", "s.start_lat", grid) & geo.in_box("s.end_lon", "s.end_lat", grid)
+    paid = latest_fares(fares, ["payment_type", "tip", "tolls", "total_fare"])
+    return ev.where(F.col("e").isNotNull() & inside).join(paid, "ride_id").select(
+        "ride_id", utc_day("s.event_time").alias("day"), "s.driver_id", "s.taxi_id", "s.passenger_cnt",
+        F.col("s.event_time").alias("start_time"), F.col("e.event_time").alias("end_time"),
+        (seconds_between("s.event_time", "e.event_time") / 60).alias("minutes"),
+        geo.cell_of("s.start_lon", "s.start_lat", grid).alias("start_cell"), geo.cell_of("s.end_lon", "s.end_lat", grid).alias("end_cell"),
+        geo.distance_km("s.start_lon", "s.start_lat", "s.end_lon", "s.end_lat", corrected=True, grid=grid).alias("distance_km"),
+        "payment_type", "tip", "tolls", "total_fare", "s.start_lon", "s.start_lat")

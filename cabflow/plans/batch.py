@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators import cells, dispatch, fares as fare_ops, graph, joins, learn, records, reports, rides as ride_ops
-from cabflow.operators import sessions, trips
+from cabflow.operators import sessions, sharing, trips
 from cabflow.functions.text import fare_line, ride_line
-from cabflow.functions.geo import distance_km, heading, heading_corrected
+from cabflow.functions.geo import curve_place, distance_km, heading, heading_corrected
+from cabflow.functions.zones import Zone
 from cabflow.schemas import FARE_COLUMNS, PAIR_COLUMNS, RIDE_COLUMNS
 from cabflow.session import run_dir
 from cabflow.sources import sinks
+from cabflow.sources.lines import parse_ride_lines, read_lines
 from cabflow.sources.tables import (read_control_words, read_data_words, read_fares, read_persons,
                                     read_rides, read_text_lines, read_transactions)
 
@@ -30,6 +32,8 @@ FIXED_POINT = (-73.9947, 40.750626)
 FARES_ORIGIN = dt.datetime(2020, 1, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 FARES_SPAN = dt.timedelta(hours=24)
 SAMPLE_SEED = 42
+# Corners (lon, lat) of the zone whose traffic is counted.
+CHARGED_ZONE = [(-74.03125, 40.6875), (-73.96875, 40.71875), (-73.9375, 40.8125), (-73.96875, 40.78125), (-74.0, 40.8125)]
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -420,3 +424,40 @@ def fares_by_cab_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_survey(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """Three rides of each pick-up cell for a survey, drawn in proportion to their passengers."""
     return cells.passenger_survey(read_rides(spark, data_dir), seed)
+
+
+def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of rides that could have shared one cab, to judge a ride-sharing service."""
+    return sharing.shareable_rides(spark, read_rides(spark, data_dir))
+
+
+def zone_traffic(spark: SparkSession, data_dir: str, corners: list[tuple[float, float]] = CHARGED_ZONE) -> DataFrame:
+    """Rides into, out of and within a zone by hour, to plan a charge for entering it."""
+    return cells.zone_traffic(read_rides(spark, data_dir), Zone(corners))
+
+
+def import_ride_lines(spark: SparkSession, lines_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load ride events from text lines; lines that aren't rides go to a
+    quarantine table unchanged."""
+    out = _out(spark, "import_rides", out_dir)
+    parsed = parse_ride_lines(read_lines(spark, lines_path))
+    sinks.write_table(parsed.where("ride IS NULL").select("value"), f"{out}/quarantine")
+    return sinks.materialize(spark, parsed.where("ride IS NOT NULL").select("ride.*"), f"{out}/rides")
+
+
+def trip_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int | None = None) -> DataFrame:
+    """Write the trip table that analysts query: complete rides inside the city
+    with their fare, a folder per day, and trips from one area side by side.
+
+    The stored table also has the pick-up point, ``start_lon`` and ``start_lat``;
+    filters on these skip files without such trips.
+    """
+    out = _out(spark, "trip_table", out_dir)
+    table = trips.trip_table(read_rides(spark, data_dir), read_fares(spark, data_dir))
+    sinks.write_clustered(table, f"{out}/trips", "day", curve_place("start_lon", "start_lat"), files)
+    return spark.read.schema(table.schema).parquet(f"{out}/trips").select(*table.columns[:-2])
+
+
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how complete and clean the ride and fare feeds were."""
+    return reports.feed_quality(read_rides(spark, data_dir), read_fares(spark, data_dir))

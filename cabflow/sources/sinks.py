@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.session import run_dir
@@ -27,6 +27,20 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_clustered(df: DataFrame, path: str, partition: str, place: Column, files: int | None = None) -> None:
+    """Write ``df`` partitioned by ``partition`` and, within it, in files of rows
+    whose ``place`` is alike.  Queries for a few places then skip most files.
+
+    Partitions that ``df`` has rows of are replaced, others stay, so writing the
+    same rows again changes nothing.  ``files`` bounds the number of files written
+    at a time (default: the session's shuffle partitions).
+    """
+    order = [F.col(partition), place]
+    spread = df.repartitionByRange(files, *order) if files else df.repartitionByRange(*order)
+    (spread.sortWithinPartitions(*order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` once and return a reader of what was written.
 

@@ -352,6 +352,25 @@ def cell_activity_windows_late(spark: SparkSession, data_dir: str, out_dir: str
         *[F.sum(c).alias(c) for c in ("pickups", "dropoffs", "late_pickups", "late_dropoffs")])
 
 
+def cab_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, rides_folder: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A live board with a row per cab: ``occupied`` or free, ``since`` when and
+    where, from its newest event.
+
+    Newest is the latest in event time; at one time an END comes after a START, then
+    the greater ride and the later arrival.  Order of arrival doesn't matter.
+    """
+    out = out_dir or run_dir(spark, "cab_status_stream")
+    rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
+    own = [F.when(F.col("is_start"), F.col(f"start_{c}")).otherwise(F.col(f"end_{c}")).alias(c) for c in ("lon", "lat")]
+    rows = rides.select(F.col("taxi_id").alias("key"), F.struct(
+        F.col("event_time").alias("since"), (~F.col("is_start")).alias("free"), "ride_id", "ingest_time", "driver_id", *own).alias("event"))
+    tables.fold(spark, rows, out, {"result": schemas.ARRIVED, "board": rows.schema, "arrived": schemas.ARRIVED}, tables.newest_step, False)
+    return tables.latest(spark, out, "board", rows.schema).select(
+        F.col("key").alias("taxi_id"), (~F.col("event.free")).alias("occupied"), "event.since", "event.ride_id", "event.driver_id",
+        "event.lon", "event.lat")
+
+
 def hourly_tips_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        close: bool = True, fares_folder: str | None = None,
                        max_files_per_trigger: int | None = None,

@@ -84,6 +84,12 @@ def appended(spark: SparkSession, out: str, name: str, schema: T.StructType) ->
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{out}/{name}")
 
 
+def latest(spark: SparkSession, out: str, name: str, schema: T.StructType) -> DataFrame:
+    """The newest version of a stream's table ``name``."""
+    version = max((v for v in names_in(spark, f"{out}/state") if not v.startswith((".", "_"))), default=None)
+    return spark.read.schema(schema).parquet(f"{out}/state/{version}/{name}") if version else spark.createDataFrame([], schema)
+
+
 def _passed(rows: DataFrame, arrived: DataFrame, sides: tuple[int, ...]) -> tuple[DataFrame, object]:
     """How far each feed has got, and the time that all of ``sides`` have
     reached (None while one of them has not begun)."""
@@ -140,3 +146,9 @@ def window_step(seconds: int, lateness: int) -> Callable[[DataFrame, Tables, boo
         return {RESULT: counts, "open": seen.where(~done), ARRIVED: arrived, "late": rows.where(late).drop("side")}
 
     return step
+
+
+def newest_step(rows: DataFrame, state: Tables, closing: bool, store: Store) -> Tables:
+    """Keep the greatest ``event`` of every ``key``, in whatever order they come."""
+    both = state["board"].union(rows)
+    return {RESULT: state[ARRIVED], "board": both.groupBy("key").agg(F.max("event").alias("event")), ARRIVED: state[ARRIVED]}

@@ -24,6 +24,8 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("job,sql_name", [("cell_activity_windows", "cell_activity_windows"),
+                                          ("cell_activity_windows_late", "cell_activity_windows_late"),
+                                          ("cab_status_stream", "cab_status_stream"),
                                           ("fraud_alert_stream", "fraud_alert_stream"),
                                           ("long_ride_alerts_stream", "long_ride_alerts"),
                                           ("rides_and_fares_stream", "rides_and_fares_job"),
