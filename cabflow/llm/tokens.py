@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -34,20 +35,23 @@ from cabflow.sources.sinks import materialize
 KEYS_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 SEEK_ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 KEY_ENTRY = np.dtype([("key", "<i8"), ("missing", "u1")])
-CACHED, LONGEST = 300_000, 64       # chunks remembered by an encoder, and their longest
+CACHED, LONGEST = 200_000, 64       # chunks remembered by an encoder, and their longest
+MET = 1 << 21                       # slots that tell which chunks an encoder has met before
 BATCH_BYTES = 8 << 20               # ids handed to Spark at a time
 
 # White space as the byte-level tokenizer's pattern defines it.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+_CHUNK = re.compile(f"[{_SPACE}]*[{_LETTER}]+(?![^{_SPACE}{_MARK}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 class Encoder:
     """Encodes whole texts with a tokenizer of the ``tokenizers`` library.
 
-    A byte-level tokenizer never joins a character to white space after it, so
-    its texts are encoded chunk by chunk (white space and the run after it),
-    and frequent chunks are remembered.  Others get the whole text.
+    A byte-level tokenizer never joins a character to white space after it, nor
+    a letter to a punctuation mark.  Its texts are therefore encoded chunk by
+    chunk (white space and the word after it, or the rest of a run), and chunks
+    met again are remembered.  Others get the whole text.
     """
 
     def __init__(self, definition: str):
@@ -57,6 +61,7 @@ class Encoder:
         self.by_chunk = (type(before).__name__ == "ByteLevel" and not before.add_prefix_space
                          and self.tokenizer.normalizer is None)
         self.known: dict[str, bytes] = {}
+        self.met = bytearray(MET)
 
     def encode(self, text: str) -> bytes:
         chunks = _CHUNK.findall(text) if self.by_chunk else [text]
@@ -66,7 +71,10 @@ class Encoder:
         ids = b"".join(map(self.known.__getitem__, chunks))
         full = len(self.known) > CACHED
         for chunk in unseen:
-            if full or len(chunk) > LONGEST:
+            slot = hash(chunk) % MET
+            # Most chunks never come again, so one is only kept from its second time on.
+            if full or len(chunk) > LONGEST or not self.met[slot]:
+                self.met[slot] = 1
                 del self.known[chunk]
         return ids
 
@@ -141,6 +149,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_fi
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The worker may hold buffers of earlier jobs that it no longer needs.
+        pa.default_memory_pool().release_unused()
         encode = encoder(definition.value).encode
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}.zst"
