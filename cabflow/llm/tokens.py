@@ -35,7 +35,7 @@ from cabflow.sources.sinks import materialize
 KEYS_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 SEEK_ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 KEY_ENTRY = np.dtype([("key", "<i8"), ("missing", "u1")])
-CACHED, LONGEST = 200_000, 64       # chunks remembered by an encoder, and their longest
+CACHED, LONGEST = 400_000, 64       # chunks remembered by an encoder, and their longest
 MET = 1 << 21                       # slots that tell which chunks an encoder has met before
 BATCH_BYTES = 8 << 20               # ids handed to Spark at a time
 
