@@ -9,10 +9,12 @@ how many bytes of text a Python worker is handed at once.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm import decontaminate, language, mixing, simhash
+from cabflow.llm.phrases import Presence
 from cabflow.llm.queries import read, question_items, training_part, written_tokens
 from cabflow.session import configure, run_dir
 from cabflow.sources.sinks import materialize
@@ -33,15 +35,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Documents without an id stay, as no decision can name them.  The documents
-    to drop are looked up, not those to keep: they are fewer, so Spark can
-    broadcast them, and leave the texts where they are, for longer.
+    Documents without an id stay, as no decision can name them.  A table of bits
+    tells which ids may have to go.  Only documents with such an id are looked up,
+    so most texts stay where they are, however many documents there are.
     """
     configure(spark)
     groups = simhash.near_duplicates(spark, docs).where("doc_id IS NOT NULL")
     ids = groups.groupBy("doc_id").agg(F.count_if(F.expr("doc_id = component_id")).alias("kept"))
     ids = materialize(spark, ids, f"{run_dir(spark, 'kept')}/ids")
-    docs = docs.join(ids.where("kept = 0"), "doc_id", "left_anti").select(*docs.columns)
+    gone = ids.where("kept = 0").select("doc_id")
+    suspects = spark.sparkContext.broadcast(Presence(gone.select(F.xxhash64("doc_id").alias("mark"))))
+
+    @F.pandas_udf("boolean")
+    def suspect(marks: pd.Series) -> pd.Series:
+        return pd.Series(suspects.value.test(marks.to_numpy("int64").view("uint64")))
+
+    doubtful = suspect(F.xxhash64("doc_id"))
+    docs = docs.where(~doubtful).union(docs.where(doubtful).join(gone, "doc_id", "left_anti").select(*docs.columns))
     # Rows that repeat an id and its text are copies too; without any, no text is moved.
     if not ids.where("kept > 1").take(1):
         return docs
