@@ -29,11 +29,11 @@ from cabflow.sources.sinks import materialize
 
 LEAST = 2                   # uses that bring a word or a pair into the models
 BIGRAM = 0.7                # weight of the pair in the interpolation
-GROUP = 1 << 21             # words counted before counts are passed on
+GROUP = 1 << 20             # words counted before counts are passed on
 MEMO = 1 << 19              # words whose hash a task remembers
 FREQUENT = 4e-6             # share of all words from which a gain is sent to all tasks
-BUCKET_CHARS = 1 << 25      # text whose keys one bucket holds
-BUCKET_KEYS = 1 << 21       # keys of the models in one bucket
+BUCKET_CHARS = 1 << 23      # text whose pairs or keys one bucket holds
+BUCKET_KEYS = 1 << 20       # keys of the models in one bucket
 # What stands before a word: the start of its text; or, for counts that are
 # not of pairs, any word, and any word if the text ends with this one.
 START, ANY, LAST = 1, 2, 3
@@ -84,20 +84,37 @@ class ModelPair:
 
 
 def _count(rows: DataFrame) -> DataFrame:
-    """Uses of every word after every other: ``before``, ``word``, ``target``
-    and ``background``, summed within tasks."""
+    """Uses of every word after every other, as ``before``, ``word``, ``target``
+    and ``background``.  Pairs used less than ``LEAST`` times are left out.
+
+    Most pairs are used once, so they travel packed: a task sends each bucket
+    one row with all its pairs.  They are sorted by the word before, which
+    compresses well, and buckets grow in number with the text.
+    """
+    buckets = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS
+    # A frequent word's pairs are spread over a sixteenth of all buckets.
+    spread = 1 + buckets // 16
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, size = _Hashes(), 0
         held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
 
         def counted() -> Iterator[pd.DataFrame]:
             for wanted, parts in held.items():
-                if parts:
-                    before, words = (np.concatenate(side) for side in zip(*parts))
-                    _, at, uses = np.unique(_keys(before, words), return_index=True, return_counts=True)
-                    yield pd.DataFrame({"before": before[at], "word": words[at], "target": uses * wanted,
-                                        "background": uses})
-                    parts.clear()
+                if not parts:
+                    continue
+                before, words = (np.concatenate(side) for side in zip(*parts))
+                parts.clear()
+                known, place = np.unique(np.r_[before, words], return_inverse=True)
+                pairs, uses = np.unique(place[:len(words)] * len(known) + place[len(words):], return_counts=True)
+                before, words = known[pairs // len(known)], known[pairs % len(known)]
+                marked = (before >= START) & (before <= LAST)
+                bucket = np.where(marked, words, before % buckets + words % spread) % buckets
+                order = np.argsort(bucket, kind="stable")
+                ends = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+                before, words, uses = before[order], words[order], uses[order].astype(np.uint32)
+                yield pd.DataFrame([(n, wanted, before[i:j].tobytes(), words[i:j].tobytes(), uses[i:j].tobytes())
+                                    for n, (i, j) in enumerate(zip(ends, ends[1:])) if i < j], columns=columns)
 
         for batch in batches:
             for wanted, texts in batch.groupby("target")["text"]:
@@ -111,8 +128,21 @@ def _count(rows: DataFrame) -> DataFrame:
                 size = 0
         yield from counted()
 
-    return (rows.mapInPandas(count, "before long, word long, target long, background long").groupBy("before", "word")
-            .agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
+    def merge(packed: pd.DataFrame) -> pd.DataFrame:
+        before, words = (np.frombuffer(b"".join(packed[c]), np.int64) for c in ("before", "word"))
+        uses = np.frombuffer(b"".join(packed["uses"]), np.uint32)
+        wanted = np.repeat(packed["target"].to_numpy(bool), packed["uses"].str.len() // 4)
+        _, at, place = np.unique(_keys(before, words), return_index=True, return_inverse=True)
+        background = np.bincount(place, uses, len(at)).astype(np.int64)
+        target = np.bincount(place[wanted], uses[wanted], len(at)).astype(np.int64)
+        before, words = before[at], words[at]
+        kept = (background >= LEAST) | (before == ANY) | (before == LAST)
+        return pd.DataFrame({"before": before[kept], "word": words[kept], "target": target[kept],
+                             "background": background[kept]})
+
+    columns = ["bucket", "target", "before", "word", "uses"]
+    packed = rows.mapInPandas(count, "bucket long, target boolean, before binary, word binary, uses binary")
+    return packed.groupBy("bucket").applyInPandas(merge, "before long, word long, target long, background long")
 
 
 def train_models(spark: SparkSession, docs: DataFrame, text: str, target: Column) -> ModelPair:
@@ -120,8 +150,7 @@ def train_models(spark: SparkSession, docs: DataFrame, text: str, target: Column
     where ``target`` holds."""
     folder = run_dir(spark, "domain-score")
     counts = _count(docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target")))
-    counts = materialize(spark, counts.where((F.col("background") >= LEAST) | F.col("before").isin(ANY, LAST)),
-                         f"{folder}/counts")
+    counts = materialize(spark, counts, f"{folder}/counts")
     models = ("target", "background")
     known = F.col("background") >= LEAST
     single, last = F.col("before") == ANY, F.col("before") == LAST

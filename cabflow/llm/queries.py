@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cabflow.llm import (archives, close_vectors, decontaminate, domain_score, language, licenses, mixing,
                          neighbours, phrases, resampling, simhash, tokens)
 from cabflow.llm.urls import Rule, judge_urls
+from cabflow.operators.joins import checked_broadcast
 from cabflow.session import run_dir
 from cabflow.sources.sinks import materialize
 from cabflow.sources.tables import table_path
@@ -144,8 +145,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     good = (read(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
             .select("doc_id", F.lit(True).alias("good")).distinct())
-    models = domain_score.train_models(spark, docs.select("doc_id", "text").join(good, "doc_id", "left"), "text",
-                                       F.col("good"))
+    marked = docs.select("doc_id", "text").join(checked_broadcast(good), "doc_id", "left")
+    models = domain_score.train_models(spark, marked, "text", F.col("good"))
     return domain_score.score_texts(docs, models)
 
 
