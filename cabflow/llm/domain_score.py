@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ from cabflow.sources.sinks import materialize
 
 LEAST = 2                   # uses that bring a word or a pair into the models
 BIGRAM = 0.7                # weight of the pair in the interpolation
-GROUP = 1 << 20             # words counted before counts are passed on
-MEMO = 1 << 19              # words whose hash a task remembers
+GROUP = 1 << 19             # words counted before counts are passed on
+MEMO = 1 << 17              # words whose hash a task remembers
 FREQUENT = 4e-6             # share of all words from which a gain is sent to all tasks
+SLICE = 1 << 21             # text whose keys a task holds at a time
 BUCKET_CHARS = 1 << 23      # text whose pairs or keys one bucket holds
 BUCKET_KEYS = 1 << 20       # keys of the models in one bucket
 # What stands before a word: the start of its text; or, for counts that are
@@ -96,6 +98,8 @@ def _count(rows: DataFrame) -> DataFrame:
     spread = 1 + buckets // 16
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The worker may hold buffers of earlier jobs that it no longer needs.
+        pa.default_memory_pool().release_unused()
         hashes, size = _Hashes(), 0
         held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
 
@@ -168,7 +172,7 @@ def train_models(spark: SparkSession, docs: DataFrame, text: str, target: Column
     words = materialize(spark, words.where(F.col("uses_background") >= LEAST), f"{folder}/words")
     chance = {m: (F.col(f"uses_{m}") + 0.5) / total[m] for m in models}
     alone = words.select(_key(F.lit(ANY).cast("long"), F.col("word")).alias("key"), F.col("uses_background").alias("uses"),
-                         *[F.log(chance[m] / unknown[m]).alias(m) for m in models])
+                         *[F.log(chance[m] / unknown[m]).cast("float").alias(m) for m in models])
     # How often each word has another after it, and how many texts start.
     followed = words.select(F.col("word").alias("before"),
                             *[(F.col(f"uses_{m}") - F.col(f"last_{m}")).alias(f"followed_{m}") for m in models])
@@ -177,7 +181,7 @@ def train_models(spark: SparkSession, docs: DataFrame, text: str, target: Column
     pairs = counts.where(~single & ~last).join(followed, "before").join(words, "word")
     follow = {m: F.col(m) / F.greatest(F.lit(1), F.col(f"followed_{m}")) for m in models}
     paired = pairs.select(_key(F.col("before"), F.col("word")).alias("key"), F.col("background").alias("uses"),
-                          *[F.log1p(BIGRAM * follow[m] / ((1 - BIGRAM) * chance[m])).alias(m) for m in models])
+                          *[F.log1p(BIGRAM * follow[m] / ((1 - BIGRAM) * chance[m])).cast("float").alias(m) for m in models])
     gains = materialize(spark, alone.union(paired), f"{folder}/gains")
     often = gains.where(F.col("uses") >= FREQUENT * sums["all_background"]).orderBy("key").toPandas()
     return ModelPair(gains.drop("uses"), gains.count(), often["key"].to_numpy(np.int64),
@@ -194,6 +198,24 @@ def _look_up(keys: np.ndarray, gains: np.ndarray, sought: np.ndarray) -> tuple[n
     return found, gains[:, at[found]]
 
 
+def _pack(keys: np.ndarray) -> bytes:
+    """Keys without their low 16 bits, which their bucket all but implies."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    keys = np.zeros((len(packed) // 6, 8), np.uint8)
+    keys[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return keys.view(np.int64).ravel()
+
+
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches cut into runs of rows with about ``SLICE`` characters of text."""
+    pa.default_memory_pool().release_unused()
+    for batch in batches:
+        yield from (rows for _, rows in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // SLICE))
+
+
 def score_texts(docs: DataFrame, models: ModelPair, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's key, ``words``, ``target_loss``, ``background_loss``
     and ``difference``.  Texts without a word have 0 words and null losses.
@@ -208,25 +230,25 @@ def score_texts(docs: DataFrame, models: ModelPair, key: str = "doc_id", text: s
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each text's size and frequent gains, and its other keys by bucket."""
         hashes = _Hashes()
-        for batch in batches:
+        for batch in _slices(batches):
             words, before, sizes = _encode(batch["text"], hashes)
             ids = batch["id"].to_numpy(np.int64)
             owner = np.tile(np.repeat(np.arange(len(ids)), sizes), 2)
             keys = np.r_[_keys(before, words), _keys(ANY, words)]
             found, gains = _look_up(*shared.value, keys)
             sums = [np.bincount(owner[found], g, len(ids)) for g in gains]
-            rows = [(int(ids[0] % buckets), ids.tobytes(), None, np.array([sizes, *sums], float).tobytes())] if len(ids) else []
+            rows = [(int(ids[0] % buckets), ids.tobytes(), None, np.array([sizes, *sums], float).tobytes())]
             owner, keys = owner[~found], keys[~found]
             bucket = keys % buckets
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
             owner, keys = ids[owner[order]], keys[order]
-            rows += [(b, owner[i:j].tobytes(), keys[i:j].tobytes(), None)
+            rows += [(b, owner[i:j].tobytes(), _pack(keys[i:j]), None)
                      for b, (i, j) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if i < j]
             yield pd.DataFrame(rows, columns=["bucket", "ids", "keys", "sums"])
 
     def meet(dealt: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        table = table.sort_values("key")
+        table = table.assign(key=table["key"] & -(1 << 16)).sort_values("key")
         stored, gains = table["key"].to_numpy(np.int64), table[["target", "background"]].to_numpy(float).T
         parts, owners = [np.empty((4, 0))], [np.empty(0, np.int64)]
         for ids, keys, sums in zip(dealt["ids"], dealt["keys"], dealt["sums"]):
@@ -235,7 +257,7 @@ def score_texts(docs: DataFrame, models: ModelPair, key: str = "doc_id", text: s
                 own = np.frombuffer(sums, float).reshape(3, -1)
                 parts.append(np.vstack([np.ones(len(ids)), own]))
             else:
-                found, gained = _look_up(stored, gains, np.frombuffer(keys, np.int64))
+                found, gained = _look_up(stored, gains, _unpack(keys))
                 ids, place = np.unique(ids[found], return_inverse=True)
                 parts.append(np.vstack([np.zeros((2, len(ids))), *[np.bincount(place, g, len(ids)) for g in gained]]))
             owners.append(ids)
