@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators import cells, dispatch, fares as fare_ops, graph, joins, learn, records, reports, rides as ride_ops
-from cabflow.operators import sessions, sharing, trips
+from cabflow.operators import cells, dispatch, fares as fare_ops, forecast, graph, joins, learn, records
+from cabflow.operators import reports, rides as ride_ops, sessions, sharing, trips
 from cabflow.functions.text import fare_line, ride_line
 from cabflow.functions.geo import curve_place, distance_km, heading, heading_corrected
 from cabflow.functions.zones import Zone
@@ -40,14 +40,21 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or run_dir(spark, name)
 
 
+def _written_with_lines(spark: SparkSession, rows: DataFrame, line, out: str) -> DataFrame:
+    """Store ``rows`` once and write ``line``, a column or its name, as text
+    lines from what was stored."""
+    table = sinks.materialize(spark, rows, f"{out}/rows")
+    sinks.write_lines(table.select((F.col(line) if isinstance(line, str) else line).alias("line")), "line", f"{out}/lines")
+    return table
+
+
 # ---------------------------------------------------------------- jobs with outputs
 
 def ride_cleansing_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep ride events with both endpoints in the city box; write them as text lines."""
     out = _out(spark, "ride_cleansing", out_dir)
     kept = ride_ops.with_ride_line(ride_ops.cleanse(read_rides(spark, data_dir)))
-    sinks.write_lines(kept, "line", f"{out}/lines")
-    return kept
+    return _written_with_lines(spark, kept, "line", out)
 
 
 def rides_and_fares_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,32 +73,28 @@ def control_suppression_job(spark: SparkSession, data_dir: str, out_dir: str | N
     """Pass data keys unless the control stream blocked them earlier; write survivors."""
     out = _out(spark, "control_suppression", out_dir)
     survivors = joins.suppress_blocked(read_data_words(spark, data_dir), read_control_words(spark, data_dir))
-    sinks.write_lines(survivors.select(F.coalesce("value", F.lit("null")).alias("line")), "line", f"{out}/lines")
-    return survivors
+    return _written_with_lines(spark, survivors, F.coalesce("value", F.lit("null")), out)
 
 
 def adult_filter_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep persons aged 18 or more; write each as ``Person{age=.., name='..'}``."""
     out = _out(spark, "adult_filter", out_dir)
     adults = records.filter_adults(read_persons(spark, data_dir))
-    sinks.write_lines(adults, "line", f"{out}/lines")
-    return adults
+    return _written_with_lines(spark, adults, "line", out)
 
 
 def word_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split every line into space-separated tokens; write one token per line."""
     out = _out(spark, "word_split", out_dir)
     tokens = records.tokenize(read_text_lines(spark, data_dir))
-    sinks.write_lines(tokens, "token", f"{out}/lines")
-    return tokens
+    return _written_with_lines(spark, tokens, "token", out)
 
 
 def export_fare_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every fare as one comma-separated text line."""
     out = _out(spark, "fare_lines", out_dir)
     lines = fare_ops.fare_lines(read_fares(spark, data_dir))
-    sinks.write_lines(lines, "line", f"{out}/lines")
-    return lines
+    return _written_with_lines(spark, lines, "line", out)
 
 
 def ingest_ride_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -411,6 +414,11 @@ def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.duration_model(read_rides(spark, data_dir), read_fares(spark, data_dir))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's pick-ups per hour and area, to send cabs where they will be needed."""
+    return forecast.demand_forecast(read_rides(spark, data_dir))
+
+
 def nearest_free_cab(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pick-up the nearest cab that had just become free, to judge dispatching."""
     return dispatch.nearest_free_cab(spark, read_rides(spark, data_dir))
