@@ -15,6 +15,7 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm.storage import new_file, open_file
-from cabflow.sources.sinks import materialize
+from cabflow.sources.sinks import materialize, write_table
 
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
+PIECE = 1 << 14             # compressed bytes unpacked at a time
 
 RECORD = ("record_id string, url string, ip string, date string, media_type string, rank long, digest string, "
           "payload_bytes long, head binary, payload binary")
@@ -63,6 +65,24 @@ def arc_records(content: bytes) -> Iterator[dict]:
         position = end + 1 + len(block)
 
 
+def unpacked(content: bytes) -> tuple[bytes, str | None]:
+    """A file's plain bytes, up to where its gzip members are damaged, and the
+    damage.  Files that aren't compressed come back as they are."""
+    if not content.startswith(b"\x1f\x8b"):
+        return content, None
+    parts, position, member = [], 0, None
+    try:
+        while position < len(content):
+            member = member or zlib.decompressobj(31)
+            piece = content[position:position + PIECE]
+            parts.append(member.decompress(piece))
+            position += len(piece) - len(member.unused_data)
+            member = None if member.eof else member
+    except zlib.error as found:
+        return b"".join(parts), str(found)
+    return b"".join(parts), "the compressed data is cut off" if member else None
+
+
 def split_http(block: bytes) -> tuple[bytes, bytes]:
     """HTTP head (with its empty line) and payload of a record's block; a
     block that is no HTTP response is all payload."""
@@ -78,12 +98,29 @@ def http_field(head: bytes, name: str) -> str | None:
 
 
 def parse_arc(archives: DataFrame, rank_field: str | None, payloads: bool = True) -> DataFrame:
-    """One row per record of ARC files given as ``path`` and ``content``."""
+    """One row per record of ARC files given as ``path`` and ``content``,
+    which may be compressed with gzip, as a whole or record by record.
+
+    A damaged file gives the records before the damage and then a row without
+    ``record_id``, whose ``url`` is the file's path and ``head`` the reason.
+    """
+    def readable(content: bytes | None) -> Iterator[dict | str]:
+        content, damage = unpacked(content or b"")
+        try:
+            yield from arc_records(content)
+        except ValueError as found:
+            damage = damage or str(found)
+        if damage:
+            yield damage
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 rows, held = [], 0
-                for record in arc_records(content or b""):
+                for record in readable(content):
+                    if isinstance(record, str):
+                        rows.append((None, path, None, None, None, None, None, None, record.encode(), None))
+                        continue
                     head, payload = split_http(record["block"])
                     date = re.sub(r"\D", "", record["archive-date"])[:14].ljust(14, "0")
                     rank = http_field(head, rank_field) if rank_field else None
@@ -94,11 +131,12 @@ def parse_arc(archives: DataFrame, rank_field: str | None, payloads: bool = True
                                  head if payloads else None, payload if payloads else None))
                     held += len(record["block"])
                     if held >= BATCH_BYTES:
-                        yield pd.DataFrame(rows, columns=columns)
+                        yield pd.DataFrame(rows, columns=columns).astype(whole)
                         rows, held = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=columns)
+                    yield pd.DataFrame(rows, columns=columns).astype(whole)
 
+    whole = {"rank": "Int64", "payload_bytes": "Int64"}
     columns = [field.split()[0] for field in RECORD.split(", ")]
     return archives.select("path", "content").mapInPandas(parse, RECORD)
 
@@ -139,15 +177,22 @@ def convert_archives(spark: SparkSession, archives: DataFrame, folder: str, rank
     is kept as the response and the others refer to it.  Shorter and empty
     payloads are always kept.  Only identifiers and digests are compared; each
     payload is moved once.  No record gives no file.
+
+    Damaged files don't end the conversion: their records up to the damage are
+    converted, and the table ``damaged`` in ``folder`` has their ``path`` and the ``reason``.
     """
-    keys = parse_arc(archives, rank_field, payloads=False).where(F.col("payload_bytes") >= least_bytes)
-    keys = materialize(spark, keys.drop("head", "payload"), f"{folder}/keys")
+    keys = parse_arc(archives, rank_field, payloads=False).where(
+        (F.col("payload_bytes") >= least_bytes) | F.col("record_id").isNull())
+    keys = materialize(spark, keys.drop("payload"), f"{folder}/keys")
+    damaged = keys.where("record_id IS NULL").select(F.col("url").alias("path"), F.decode("head", "UTF-8").alias("reason"))
+    write_table(damaged, f"{folder}/damaged")
+    keys = keys.where("record_id IS NOT NULL").drop("head")
     chosen = keys.groupBy("digest").agg(F.max(F.struct("rank", "record_id", "url", "date")).alias("to"),
                                         F.count("*").alias("copies")).where("copies > 1")
     revisits = (keys.select("record_id", "digest").join(chosen, "digest").where("record_id <> to.record_id")
                 .select("record_id", F.col("to.record_id").alias("to_id"), F.col("to.url").alias("to_url"),
                         F.col("to.date").alias("to_date")))
-    records = parse_arc(archives, rank_field).join(revisits, "record_id", "left")
+    records = parse_arc(archives, rank_field).where("record_id IS NOT NULL").join(revisits, "record_id", "left")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))

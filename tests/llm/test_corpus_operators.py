@@ -3,12 +3,14 @@
 All texts are made up for the tests.
 """
 
+import gzip
 import hashlib
 import os
 import pickle
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -395,6 +397,23 @@ def test_archives_are_converted_and_read_back(spark):
             assert r["payload_bytes"] == len(pages[number])
 
 
+def test_compressed_and_damaged_archives(spark, tmp_path):
+    # Made-up archives, some of them deliberately cut off or overwritten.
+    records = [(f"http://h/{i}", b"HTTP/1.1 200 OK\n\n" + random.Random(i).randbytes(2000)) for i in range(4)]
+    plain = arc(1, records)
+    half = len(plain) // 2
+    members = gzip.compress(plain[:half]) + gzip.compress(plain[half:])
+    files = {"whole.arc.gz": members, "cut.arc.gz": members[:-40], "cut.arc": plain[:-5], "junk.arc.gz": members + b"junk",
+             "other.arc": b"no archive", "none.arc": None}
+    table = spark.createDataFrame([(p, c) for p, c in files.items()], "path string, content binary")
+    folder = str(tmp_path / "warc")
+    archives.convert_archives(spark, table, folder)
+    damaged = {r["path"]: r["reason"] for r in spark.read.parquet(f"{folder}/damaged").collect()}
+    assert set(damaged) == {"cut.arc.gz", "cut.arc", "junk.arc.gz", "other.arc"} and all(damaged.values())
+    urls = Counter(r["url"] for r in archives.read_archives(spark, folder).collect())
+    assert urls == {"http://h/0": 4, "http://h/1": 4, "http://h/2": 4, "http://h/3": 2}
+
+
 def test_broken_archives_are_refused():
     good = arc(1, [("http://h/", b"HTTP/1.1 200 OK\n\nbody")])
     assert len(list(archives.arc_records(good))) == 1 and list(archives.arc_records(b"")) == []
