@@ -80,6 +80,21 @@ def test_shared_rides_equal_all_pairs(spark):
     assert {tuple(r) for r in sharing.shareable_rides(spark, rides).collect()} == expected
 
 
+def test_shared_rides_are_settled_where_they_meet(spark, capsys):
+    rides = crowd(spark, 200, 0.004, seed=4)
+    # Short spans have many time slots, whose borders must not part or repeat a pair.
+    near, wide = sharing.shareable_rides(spark, rides, 3), sharing.shareable_rides(spark, rides, 30)
+    begun = rides.where("is_start").select("ride_id", "event_time").distinct()
+    a, b = (begun.toDF(f"ride_{side}", f"t_{side}") for side in "ab")
+    apart = F.abs(F.unix_micros("t_a") - F.unix_micros("t_b"))
+    expected = wide.join(a, "ride_a").join(b, "ride_b").where(apart <= 180_000_000).select(*near.columns)
+    assert expected.count() > 20
+    _same(near, expected)
+    near.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+
+
 CORNERS = [(0.0, 0.0), (4.0, 1.0), (8.0, 0.0), (6.0, 3.0), (8.0, 8.0), (4.0, 4.5), (0.0, 8.0), (2.0, 4.0)]
 
 
