@@ -35,9 +35,9 @@ from cabflow.functions import geo
 from cabflow.functions.text import ride_line
 from cabflow.functions.time import floor_to, hour_start
 from cabflow.operators import joins, records, rides as ride_ops
-from cabflow.session import run_dir, ship_package
+from cabflow.session import run_dir
 from cabflow.sources.tables import is_folder, stream_files, stream_table, table_path
-from cabflow.streaming import markers, stateful, tables
+from cabflow.streaming import markers, tables
 
 HOUR_US = 3_600_000_000
 # Longer than any feed, and short enough for the end-of-input marker to pass.
@@ -247,36 +247,25 @@ def control_suppression_stream(spark: SparkSession, data_dir: str, out_dir: str
 def long_ride_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             close: bool = True, limit_minutes: int = 120, open_hours: int | None = None,
                             retention_days: int | None = None, rides_folder: str | None = None,
-                            buckets: int | None = None, max_files_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously alert on rides longer than ``limit_minutes`` or with no END.
 
     A ride with both events is decided as soon as both have arrived; a ride
     with no END alerts at the end of input (``close=True``).  Two settings bound
     the state at the price of a wrong alert where an event comes later still:
     ``open_hours`` after its start a ride alerts as never ended, and after
-    ``retention_days`` it is forgotten.
+    ``retention_days`` it is forgotten.  The state is a table with a row per ride.
     """
-    out = out_dir or run_dir(spark, "long_ride_alerts_stream")
-    ship_package(spark)  # the state machine runs in Python workers
-
-    def result(out: str, closing: bool) -> DataFrame:
-        rides = _source(spark, data_dir, "taxi_rides", rides_folder, None if closing else max_files_per_trigger)
-        rides = _arrival_clock(_marked(spark, rides, out, "rides", "ingest_time", closing))
-        events = markers.keep(rides, "ingest_time", F.col("ride_id").isNotNull()).select(
-            "ride_id", F.unix_micros("ingest_time").alias("ingest_us"), "is_start",
-            F.unix_micros("event_time").alias("event_us"), F.col("ingest_time").alias("clock"))
-        machine = stateful.long_ride_bucket(limit_minutes * 60_000_000, (open_hours or FOREVER_HOURS) * HOUR_US,
-                                            (retention_days or FOREVER_HOURS // 24) * 24 * HOUR_US)
-        n = buckets or 4 * (state_partitions or state_partitions_default(spark))
-        alerts = events.withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(n))).groupBy(
-            "bucket").applyInPandasWithState(
-            machine, stateful.LONG_OUTPUT_SCHEMA, stateful.STATE_SCHEMA, "append", "EventTimeTimeout"
-        ).select("ride_id", F.timestamp_micros("start_us").alias("start_time"),
-                 F.timestamp_micros("end_us").alias("end_time"))
-        return alerts
-
-    return _process(spark, data_dir, out, "alerts", close, {"taxi_rides": rides_folder}, result, state_partitions)
+    rides = _source(spark, data_dir, "taxi_rides", rides_folder, max_files_per_trigger)
+    event = F.struct("ingest_time", "event_time")
+    rows = rides.where("ride_id IS NOT NULL AND ingest_time IS NOT NULL AND event_time IS NOT NULL").select(
+        "ride_id", F.when(F.col("is_start"), event).alias("s"), F.when(~F.coalesce("is_start", F.lit(False)), event).alias("e"),
+        F.lit(False).alias("done"))
+    alert = T.StructType([T.StructField("ride_id", T.LongType()), T.StructField("start_time", T.TimestampType()),
+                          T.StructField("end_time", T.TimestampType())])
+    return tables.fold(spark, rows, out_dir or run_dir(spark, "long_ride_alerts_stream"),
+                       {"result": alert, "rides": rows.schema, "arrived": schemas.ARRIVED},
+                       tables.long_ride_step(limit_minutes, open_hours, retention_days), close)
 
 
 # ------------------------------------------------------------------ event-time windows

@@ -148,6 +148,30 @@ def window_step(seconds: int, lateness: int) -> Callable[[DataFrame, Tables, boo
     return step
 
 
+def long_ride_step(limit_minutes: int, open_hours: int | None,
+                   retention_days: int | None) -> Callable[[DataFrame, Tables, bool, Store], Tables]:
+    """Alert once on every ride that took longer than ``limit_minutes`` or has no
+    END; ``rides`` holds each ride's latest START and END and whether it is decided."""
+    def since(hours: int, passed: object):
+        start = F.coalesce("s.event_time", "e.event_time")
+        return start + F.make_dt_interval(hours=F.lit(hours)) <= F.lit(passed)
+
+    def step(rows: DataFrame, state: Tables, closing: bool, store: Store) -> Tables:
+        times = rows.select(F.lit(0).alias("side"), F.coalesce("s.ingest_time", "e.ingest_time").alias("ingest_time"))
+        arrived, passed = _passed(times, state[ARRIVED], (0,))
+        seen = store(state["rides"].union(rows).groupBy("ride_id").agg(
+            F.max("s").alias("s"), F.max("e").alias("e"), F.bool_or("done").alias("done")))
+        both, begun = F.col("s").isNotNull() & F.col("e").isNotNull(), F.col("s").isNotNull() & F.col("e").isNull()
+        over = F.lit(True) if closing else since(open_hours, passed) if open_hours and passed else F.lit(False)
+        long = F.col("e.event_time") - F.col("s.event_time") > F.make_dt_interval(mins=F.lit(limit_minutes))
+        alerts = seen.where(~F.col("done") & ((both & long) | (begun & over))).select(
+            "ride_id", F.col("s.event_time").alias("start_time"), F.col("e.event_time").alias("end_time"))
+        kept = seen.where(~since(24 * retention_days, passed)) if retention_days and passed else seen
+        return {RESULT: alerts, "rides": kept.withColumn("done", F.col("done") | both | (begun & over)), ARRIVED: arrived}
+
+    return step
+
+
 def newest_step(rows: DataFrame, state: Tables, closing: bool, store: Store) -> Tables:
     """Keep the greatest ``event`` of every ``key``, in whatever order they come."""
     both = state["board"].union(rows)

@@ -207,6 +207,21 @@ def test_events_that_come_days_late_still_count(spark):
     _same(jobs.cell_activity_windows(spark, data, max_files_per_trigger=1), _cell_windows_batch(spark, data))
 
 
+def test_long_rides_alert_once_and_keep_a_row_per_ride(spark):
+    data, out = tempfile.mkdtemp(prefix="long-"), tempfile.mkdtemp(prefix="out-")
+
+    def alerts(**settings):
+        found = jobs.long_ride_alerts_stream(spark, data, out_dir=out, close=False, **settings)
+        return sorted((r["ride_id"], r["end_time"] is None) for r in found.collect())
+
+    _table(spark, data, "taxi_rides", [_ride(1, True, 0, 0), _ride(1, False, 121, 3), _ride(2, True, 0, 0), _ride(3, True, 0, 0)])
+    assert alerts() == [(1, False)]
+    _table(spark, data, "taxi_rides", [_ride(1, False, 130, 4), _ride(2, False, 120, 5), _ride(4, True, 280, 5)])
+    assert alerts(open_hours=4) == [(1, False), (3, True)]
+    state = spark.read.parquet(f"{out}/state/{max(os.listdir(f'{out}/state'))}/rides")
+    assert sorted((r["ride_id"], r["done"]) for r in state.collect()) == [(1, True), (2, True), (3, True), (4, False)]
+
+
 def test_a_fare_corrected_into_another_hour_counts_once(spark):
     data, at = tempfile.mkdtemp(prefix="late-"), dt.datetime(2020, 1, 5, 9, 59, tzinfo=dt.timezone.utc)
     fare = {"ride_id": 1, "taxi_id": 1, "driver_id": 1, "payment_type": "CARD", "tolls": 0.0, "total_fare": 9.0}
