@@ -46,6 +46,14 @@ def test_free_cabs_are_the_same_however_wide_the_search_begins(spark, monkeypatc
     _same(dispatch.nearest_free_cab(spark, rides), wide)
 
 
+def test_the_search_for_cabs_begins_as_narrow_as_they_stand(spark, monkeypatch):
+    sides, search = [], dispatch._nearest_within
+    monkeypatch.setattr(dispatch, "_nearest_within", lambda *args: sides.append(args[2]) or search(*args))
+    # All cabs of the city stand in a hundredth of it.
+    dispatch.nearest_free_cab(spark, crowd(spark, 300, 0.004))
+    assert sides[0] < 0.02 and sides == sorted(sides)
+
+
 def test_nothing_comes_from_no_rides(spark):
     none, paid = spark.createDataFrame([], schemas.TAXI_RIDES), spark.createDataFrame([], schemas.TAXI_FARES)
     assert dispatch.nearest_free_cab(spark, none).count() == 0
