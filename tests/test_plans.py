@@ -47,9 +47,12 @@ def test_cleansing_is_one_stage_and_reads_only_needed_columns(spark, sf_tiny):
     assert "passenger_cnt" not in schema and "driver_id" not in schema
 
 
-def test_control_registry_is_broadcast_after_its_size_check(spark, sf_tiny):
-    text = plan(batch.control_suppression_job(spark, sf_tiny))
-    assert "BroadcastHashJoin" in text
+def test_control_registry_is_broadcast_after_its_size_check(spark, sf_tiny, monkeypatch):
+    # The job returns what it stored, so the plan is that of the rows it stores.
+    plans, store = [], batch.sinks.materialize
+    monkeypatch.setattr(batch.sinks, "materialize", lambda spark, rows, path: plans.append(plan(rows)) or store(spark, rows, path))
+    batch.control_suppression_job(spark, sf_tiny)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0]
 
 
 def test_counts_combine_map_side(spark, sf_tiny):
