@@ -9,10 +9,12 @@ import os
 import pickle
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -562,6 +564,22 @@ def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
     assert max(found[i]["background_loss"] for i in range(20)) < found[29]["background_loss"] - 1
 
 
+def test_counting_holds_little_of_a_large_batch():
+    draw = np.random.default_rng(1)
+    texts = [" ".join(map(str, draw.integers(0, 50_000, 1000))) for _ in range(3000)]
+    batch = pd.DataFrame({"text": texts, "target": [i % 3 == 0 for i in range(3000)]})
+    tracemalloc.start()
+    uses = [0, 0]
+    for packed in domain_score._count_task(iter([batch]), 50):
+        for before, *counts in zip(packed["before"], packed["background"], packed["target"]):
+            single = np.frombuffer(before, np.int64) == domain_score.ANY
+            uses = [n + int(np.frombuffer(c, np.uint32)[single].sum()) for n, c in zip(uses, counts)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert uses == [3_000_000, 1_000_000]
+    assert peak < 250e6
+
+
 def test_odd_documents_are_scored(spark):
     docs = odd_documents(spark)
     models = domain_score.train_models(spark, docs, "text", F.lit(None).cast("boolean"))
