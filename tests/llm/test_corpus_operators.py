@@ -445,6 +445,15 @@ def test_chunks_encode_like_whole_texts(tokenizer):
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_plain_words_go_straight_to_the_model(tokenizer):
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = tokens.Encoder(file.read())
+    text = "Quiet rivers über the Straße façade Žižek unquietlyriver ǅ"
+    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer = None
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+
+
 def test_token_files_hold_every_document_in_order(spark, tokenizer):
     docs = odd_documents(spark).union(odd_documents(spark).withColumn("doc_id", F.col("doc_id") + 100)).repartition(5)
     folder = run_dir(spark, "test")
